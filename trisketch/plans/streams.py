@@ -339,3 +339,67 @@ def stream_top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
     written as a table."""
     _, table = _report(spark, data_dir, "stream_top_k_report")
     return write_table(table, f"{job_dir(spark, 'stream_top_k_report')}/top_items")
+
+
+def stream_statistics_job(
+    spark: SparkSession,
+    stream: DataFrame,
+    hash_draws: DataFrame,
+    out_dir: str,
+    depth: int = DEPTH,
+    width: int = WIDTH,
+    left: int = LEFT,
+    right: int = RIGHT,
+    k: int = TOP_K,
+    threshold: int = THRESHOLD,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The whole stream report over any source of ``batch_id, received_at,
+    line`` rows: check parameters, ingest until ``threshold`` items or the end
+    of the source (rows without an item are quarantined), admit whole
+    receiver batches, and write the summary and top-K tables under
+    ``out_dir``.  Running it again with the same ``out_dir`` resumes from its
+    checkpoint without counting a micro-batch twice."""
+    check_stream_parameters(depth, width, left, right, k)
+    draws = load_draws(spark, hash_draws, depth)
+    tables = f"{out_dir}/tables"
+    ingest_items(
+        spark, stream, tables, f"{out_dir}/checkpoint", ("counts", "batch_rows", "quarantine"), threshold,
+        available_now=available_now, processing_time=processing_time,
+    )
+    counts = read_output(spark, tables, "counts").groupBy("batch_id", "item").agg(F.sum("freq").alias("freq"))
+    summary, top = stream_statistics(fq.stream_prefix(counts, threshold), draws, width, left, right, k)
+    run = job_dir(spark, "stream_statistics")
+    return write_table(summary, f"{run}/summary"), write_table(top, f"{run}/top_items")
+
+
+def socket_stream_statistics_job(
+    spark: SparkSession, host: str, port: int, hash_draws: DataFrame, out_dir: str, depth: int = DEPTH, width: int = WIDTH,
+    left: int = LEFT, right: int = RIGHT, k: int = TOP_K, threshold: int = THRESHOLD,
+) -> tuple[DataFrame, DataFrame]:
+    """Stream statistics over integers arriving on a TCP socket in 100 ms
+    micro-batches, stopping after ``threshold`` items.  Each micro-batch is
+    one receiver batch (its id fills ``batch_id``).  A socket cannot replay
+    lines, so a restart continues with what arrives next."""
+    from trisketch.sources.item_lines import socket_item_source
+
+    return stream_statistics_job(
+        spark, socket_item_source(spark, host, port), hash_draws, out_dir, depth, width, left, right, k, threshold,
+        available_now=False, processing_time="100 milliseconds",
+    )
+
+
+def socket_stream_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The socket report's computation with the stored ``item_stream`` table
+    replayed as its source: parameters and summary in one row."""
+    out = job_dir(spark, "socket_stream_statistics")
+    summary, _ = stream_statistics_job(spark, _source(spark, data_dir), read_table(spark, data_dir, "hash_draws"), out)
+    params = [
+        F.lit(DEPTH).cast("int").alias("d"),
+        F.lit(WIDTH).cast("int").alias("w"),
+        F.lit(LEFT).cast("bigint").alias("left"),
+        F.lit(RIGHT).cast("bigint").alias("right"),
+        F.lit(TOP_K).cast("int").alias("k"),
+    ]
+    return summary.select(*params, "*")
