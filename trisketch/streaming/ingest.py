@@ -105,6 +105,10 @@ def ingest_items(
         progress.items = int(done or 0)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        if progress.reached():
+            # the cut-off was reached by an earlier micro-batch: this one is
+            # not read, whatever the stop request's timing
+            return
         lines = batch.select(
             F.coalesce(F.col("batch_id"), F.lit(epoch_id).cast("bigint")).alias("batch_id"), "received_at", "line"
         )
