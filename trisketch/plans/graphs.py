@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, load_draws
 from trisketch.functions.medians import upper_median
-from trisketch.operators import coloring, graph, partition, triangles
+from trisketch.operators import coloring, estimates, graph, partition, triangles
 from trisketch.plans.output import job_dir, write_table
 from trisketch.sources.tables import read_table
 
@@ -260,26 +260,18 @@ def triangle_results(
     canon = graph.canonical_edges(edges, by)
     counts = graph.edge_count(edges, by).select(*by, "n_edges")
     graphs = counts.select(*by)
-    parts = []
-    if "colors" in methods:
-        runs = _run_list(load_draws(edges.sparkSession, hash_draws, repetitions), colors)
-        med = coloring.median_estimates(coloring.color_run_estimates(canon, graphs, runs, by), by)
-        parts.append(med.select(*by, F.lit("colors").alias("method"), F.lit(repetitions).alias("repetitions"), F.col("estimate").alias("triangles")))
-    if "partitions" in methods:
-        est = partition.approx_triangles_by_partition(canon, graphs, colors, seed, by)
-        parts.append(est.select(*by, F.lit("partitions").alias("method"), F.lit(1).alias("repetitions"), F.col("estimate").alias("triangles")))
-    if "exact" in methods:
-        ex = graphs.join(triangles.count_triangles(canon, by), by, "left")
-        parts.append(ex.select(*by, F.lit("exact").alias("method"), F.lit(1).alias("repetitions"), F.coalesce("triangles", F.lit(0)).alias("triangles")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.join(counts, by).select(
+    runs = _run_list(load_draws(edges.sparkSession, hash_draws, repetitions), colors) if "colors" in methods else []
+    parts = colors if "partitions" in methods else None
+    est = estimates.triangle_estimates(canon, graphs, runs, parts, "exact" in methods, seed, by)
+    per_method = est.groupBy(*by, "method").agg(
+        F.count(F.lit(1)).cast("int").alias("repetitions"), upper_median(F.collect_list("estimate")).alias("triangles")
+    )
+    return per_method.join(counts, by).select(
         *by,
         "method",
         "n_edges",
         F.lit(colors).cast("int").alias("colors"),
-        F.col("repetitions").cast("int").alias("repetitions"),
+        "repetitions",
         F.col("triangles").cast("bigint").alias("triangles"),
     )
 
@@ -300,16 +292,15 @@ def triangle_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour (run 0), median-of-five and partition estimates against the
     exact count, with relative errors (NULL when there is no triangle)."""
     edges, canon = _canon(spark, data_dir)
-    graphs = graph.graph_ids(edges)
     runs = _run_list(_draws(spark, data_dir, RUNS), COLORS)
-    run_est = coloring.color_run_estimates(canon, graphs, runs)
-    color = run_est.groupBy("graph_id").agg(
-        F.max(F.when(F.col("run") == 0, F.col("estimate"))).alias("color_estimate"),
+    est = estimates.triangle_estimates(canon, graph.graph_ids(edges), runs, PARTS, exact=True)
+    wide = est.groupBy("graph_id").agg(
+        F.max(F.when(F.col("method") == "exact", F.col("estimate"))).alias("triangles"),
+        F.max(F.when((F.col("method") == "colors") & (F.col("run") == 0), F.col("estimate"))).alias("color_estimate"),
+        upper_median(F.collect_list(F.when(F.col("method") == "colors", F.col("estimate")))).alias("median_estimate"),
+        F.max(F.when(F.col("method") == "partitions", F.col("estimate"))).alias("partition_estimate"),
     )
-    med = coloring.median_estimates(run_est).select("graph_id", F.col("estimate").alias("median_estimate"))
-    part = partition.approx_triangles_by_partition(canon, graphs, PARTS).withColumnRenamed("estimate", "partition_estimate")
-    out = _exact(edges, canon).join(color, "graph_id").join(med, "graph_id").join(part, "graph_id")
-    return out.select(
+    return wide.select(
         "graph_id",
         "triangles",
         "color_estimate",
