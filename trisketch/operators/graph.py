@@ -38,15 +38,20 @@ def graph_ids(edges: DataFrame, by: Sequence[str] = GRAPH) -> DataFrame:
 def canonical_edges(edges: DataFrame, by: Sequence[str] = GRAPH) -> DataFrame:
     """The simple undirected graph: distinct ``(src, dst)`` with ``src < dst``.
 
-    Records with a NULL end and self-loops are dropped before the shuffle, and
+    Records with a NULL end, a NULL graph key or a self-loop are dropped
+    before the shuffle (which also tells the optimizer that no key is NULL,
+    so the sub-plans built on these edges stay identical and are computed
+    once), and
     the partial aggregate of ``distinct`` removes repeats map-side, so the
     shuffle carries at most one copy of each pair per input partition.
     """
-    return (
-        edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-        .select(*by, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-    )
+    keep = F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
+    for k in by:
+        keep = keep & F.col(k).isNotNull()
+    pairs = edges.where(keep).select(*by, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    # restated on the ordered ends so that every join on them infers nothing new
+    known = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    return pairs.where(known).distinct()
 
 
 def edge_ends(canon: DataFrame, by: Sequence[str] = GRAPH) -> DataFrame:

@@ -42,7 +42,7 @@ def orient_edges(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
     d_dst = deg.select(*keys, F.col("vertex").alias("dst"), F.col("degree").alias("d_dst"))
     ranked = canon.join(d_src, [*keys, "src"]).join(d_dst, [*keys, "dst"])
     src_low = (F.col("d_src") < F.col("d_dst")) | ((F.col("d_src") == F.col("d_dst")) & (F.col("src") < F.col("dst")))
-    return ranked.select(
+    oriented = ranked.select(
         *keys,
         F.when(src_low, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_low, F.col("dst")).otherwise(F.col("src")).alias("v"),
@@ -50,6 +50,9 @@ def orient_edges(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
         .otherwise(F.struct(F.col("d_src").alias("d"), F.col("src").alias("id")))
         .alias("rank_v"),
     )
+    # stated explicitly so that the joins on u and v infer no extra filter
+    # and both uses of the forward lists share one computation
+    return oriented.where(F.col("u").isNotNull() & F.col("v").isNotNull())
 
 
 def forward_lists(oriented: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.parsing import strict_long, trim_ws
+from trisketch.functions.parsing import evaluate_once, strict_long, trim_ws
 
 ON_BAD = ("fail", "drop")
 
@@ -24,19 +24,18 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     NULL.  ``split`` stops after the second comma, so a multi-kilobyte
     attribute list or binary junk after it is never split."""
     fields = F.split(F.col("line"), ",", 3)
-    u = strict_long(fields[0])
-    v = strict_long(F.try_element_at(fields, F.lit(2)))
-    is_edge = u.isNotNull() & v.isNotNull()
+    parsed = evaluate_once(lines, _u=strict_long(fields[0]), _v=strict_long(F.try_element_at(fields, F.lit(2))))
+    is_edge = F.col("_u").isNotNull() & F.col("_v").isNotNull()
     reason = (
         F.when(is_edge, F.lit(None).cast("string"))
         .when(trim_ws(F.col("line")) == "", F.lit("blank"))
         .when(~F.col("line").contains(","), F.lit("fields"))
         .otherwise(F.lit("number"))
     )
-    return lines.select(
-        "*",
-        F.when(is_edge, u).alias("src"),
-        F.when(is_edge, v).alias("dst"),
+    return parsed.select(
+        *lines.columns,
+        F.when(is_edge, F.col("_u")).alias("src"),
+        F.when(is_edge, F.col("_v")).alias("dst"),
         reason.alias("reason"),
     )
 

@@ -12,21 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.parsing import strict_long, trim_ws
+from trisketch.functions.parsing import evaluate_once, strict_long, trim_ws
 from trisketch.sources.tables import ITEM_STREAM
 
 
 def parse_item_lines(lines: DataFrame) -> DataFrame:
     """Add ``item`` (BIGINT or NULL) and ``reason`` (NULL when there is an
     item).  Works on batch and streaming DataFrames alike."""
-    item = strict_long(F.col("line"))
+    parsed = evaluate_once(lines, item=strict_long(F.col("line")))
     reason = (
-        F.when(item.isNotNull(), F.lit(None).cast("string"))
+        F.when(F.col("item").isNotNull(), F.lit(None).cast("string"))
         .when(F.col("line").isNull(), F.lit("null"))
         .when(trim_ws(F.col("line")) == "", F.lit("blank"))
         .otherwise(F.lit("not_integer"))
     )
-    return lines.select("*", item.alias("item"), reason.alias("reason"))
+    return parsed.select(*lines.columns, "item", reason.alias("reason"))
 
 
 def _as_glob(path: str) -> str:
