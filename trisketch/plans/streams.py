@@ -89,9 +89,11 @@ def batch_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _admitted(spark: SparkSession, data_dir: str, name: str, threshold: int) -> DataFrame:
+    """Ingest up to the cut-off and store the admitted per-batch counts as a
+    table, which every later statistic reads instead of re-deriving it."""
     tables = _ingest(spark, data_dir, name, ("counts", "batch_rows"), threshold=threshold)
     counts = read_output(spark, tables, "counts").groupBy("batch_id", "item").agg(F.sum("freq").alias("freq"))
-    return fq.stream_prefix(counts, threshold)
+    return write_table(fq.stream_prefix(counts, threshold), f"{tables}/admitted")
 
 
 def stream_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +371,8 @@ def stream_statistics_job(
         available_now=available_now, processing_time=processing_time,
     )
     counts = read_output(spark, tables, "counts").groupBy("batch_id", "item").agg(F.sum("freq").alias("freq"))
-    summary, top = stream_statistics(fq.stream_prefix(counts, threshold), draws, width, left, right, k)
+    admitted = write_table(fq.stream_prefix(counts, threshold), f"{tables}/admitted")
+    summary, top = stream_statistics(admitted, draws, width, left, right, k)
     run = job_dir(spark, "stream_statistics")
     return write_table(summary, f"{run}/summary"), write_table(top, f"{run}/top_items")
 
