@@ -51,7 +51,16 @@ def labelled_edges(
     out = pieces[0]
     for piece in pieces[1:]:
         out = out.unionByName(piece)
-    return out.select(*by, "method", F.col("run").cast("int").alias("run"), F.col("colors").cast("int").alias("colors"), F.col("label").cast("int").alias("label"), "src", "dst")
+    # labels are never NULL (both ends are present); coalesce says so to the
+    # optimizer, which then adds no NULL filter that would differ per branch
+    # and split the shared scan of the canonical edges
+    return out.select(
+        *by,
+        "method",
+        *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in ("run", "colors", "label")],
+        "src",
+        "dst",
+    )
 
 
 def triangle_estimates(

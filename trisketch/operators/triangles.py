@@ -37,6 +37,12 @@ def orient_edges(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
     ``rank_v`` is ``v``'s rank as a sortable struct.
     """
     keys = list(keys)
+    # every key is stated non-NULL up front, so the degree side and the join
+    # side carry the same filters and share one computation of ``canon``
+    present = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    canon = canon.where(present)
     deg = vertex_degrees(canon, keys)
     d_src = deg.select(*keys, F.col("vertex").alias("src"), F.col("degree").alias("d_src"))
     d_dst = deg.select(*keys, F.col("vertex").alias("dst"), F.col("degree").alias("d_dst"))

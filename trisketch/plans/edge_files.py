@@ -24,15 +24,35 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_edge_lines(read_table(spark, data_dir, "edge_lines"))
 
 
+def load_edge_files(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and store three tables under ``out``:
+    ``quarantine`` (bad lines with file, line number and reason), ``edges``
+    (typed edge records) and ``files`` (per-file line counts).  Returns the
+    stored edge and file tables; later work reads these, not the raw text.
+
+    Only a slim projection of the parsed lines is kept between the writes
+    (a bad line's text, never a good one's), so long attribute lists and
+    binary junk are read once."""
+    parsed = _parsed(spark, data_dir).select(
+        "file_name", "line_no", "src", "dst", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    )
+    slim = parsed.persist()
+    try:
+        write_table(bad_lines(slim), f"{out}/quarantine")
+        edges = write_table(edge_records(slim), f"{out}/edges")
+        files = write_table(file_line_stats(slim), f"{out}/files")
+    finally:
+        slim.unpersist()
+    return edges, files
+
+
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed edge records ``file_name, line_no, src, dst`` of every edge line.
 
     Bad lines go to a quarantine table next to the edge table; both are
     written, and the stored edge table is returned."""
-    parsed = _parsed(spark, data_dir)
-    out = job_dir(spark, "read_edges")
-    write_table(bad_lines(parsed), f"{out}/quarantine")
-    return write_table(edge_records(parsed), f"{out}/edges")
+    edges, _ = load_edge_files(spark, data_dir, job_dir(spark, "read_edges"))
+    return edges
 
 
 def edge_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +91,15 @@ def edge_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_results(spark: SparkSession, data_dir: str, name: str, methods, colors: int, repetitions: int) -> DataFrame:
-    """Check parameters, parse, quarantine bad lines, and compute the chosen
-    triangle results per file (every file gets a row, even one with no edge)."""
+    """Check parameters, parse once (quarantining bad lines), and compute the
+    chosen triangle results per file; every file gets a row, even one
+    without a single edge."""
     check_report_parameters(methods, colors, repetitions)
-    parsed = _parsed(spark, data_dir)
     out = job_dir(spark, name)
-    write_table(bad_lines(parsed), f"{out}/quarantine")
-    edges = edge_records(parsed, keep=FILE)
-    files = file_line_stats(parsed).select("file_name", "n_edges")
-    results = triangle_results(edges, read_table(spark, data_dir, "hash_draws"), methods, colors, repetitions, by=FILE)
+    edges, files = load_edge_files(spark, data_dir, out)
+    results = triangle_results(edges.select("file_name", "src", "dst"), read_table(spark, data_dir, "hash_draws"), methods, colors, repetitions, by=FILE)
     wide = results.groupBy(*FILE).pivot("method", list(methods)).agg(F.first("triangles"))
-    return files.join(wide, "file_name", "left"), out
+    return files.select("file_name", "n_edges").join(wide, "file_name", "left"), out
 
 
 def edge_file_triangle_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are written for: adaptive execution (coalescing small
 #: shuffle partitions, splitting skewed join partitions) and UTC timestamps.
+#: Triangle work is CPU-heavy per shuffled byte (each row carries a list to
+#: intersect), so coalesced partitions are kept small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
