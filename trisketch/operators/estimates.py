@@ -1,11 +1,17 @@
 """All triangle results of a report in one counting pass.
 
 Exact counts, colour estimates (any number of colour counts and draws) and
-edge-partition estimates all count triangles inside labelled sub-graphs of
-the same canonical edges.  Labelling the edges of every sub-graph and
-counting them together, keyed by the labels, runs one orientation, one
-forward-list build and one intersection join for the whole report instead of
-one per method.
+edge-partition estimates all count triangles inside sub-graphs of the same
+canonical edges.  Two plans, both a single pass:
+
+* Without the exact count, the edges of every sparsified sub-graph are
+  labelled and counted together, keyed by the labels: one orientation, one
+  forward-list build and one intersection join for the whole report.
+* With the exact count, every triangle is found anyway, and whether it is
+  monochromatic under a colouring, or lies inside one edge part, depends only
+  on its three vertices.  The estimates are then counted on the exact pass's
+  triangles, which costs a few hash evaluations per triangle instead of
+  further passes over the edges.
 """
 
 from __future__ import annotations
@@ -15,11 +21,11 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, DEFAULT_PRIME, HashDraw
+from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, DEFAULT_PRIME, HashDraw, edge_part, mod_hash
 from trisketch.operators.coloring import _run_table, monochrome_runs
 from trisketch.operators.graph import GRAPH
 from trisketch.operators.partition import partitioned_edges
-from trisketch.operators.triangles import count_triangles
+from trisketch.operators.triangles import closing_sets, count_triangles
 
 LABELS = ["method", "run", "colors", "label"]
 
@@ -78,8 +84,11 @@ def triangle_estimates(
     triangle.  Estimates are scaled by ``colors²`` (parts² for partitions);
     the exact count is unscaled."""
     by = list(by)
-    per_label = count_triangles(labelled_edges(canon, runs, parts, exact, seed, by, p), [*by, *LABELS])
-    sums = per_label.groupBy(*by, "method", "run", "colors").agg(F.sum("triangles").alias("t"))
+    if exact:
+        sums = _counts_on_exact_pass(canon, runs, parts, seed, by, p)
+    else:
+        per_label = count_triangles(labelled_edges(canon, runs, parts, exact, seed, by, p), [*by, *LABELS])
+        sums = per_label.groupBy(*by, "method", "run", "colors").agg(F.sum("triangles").alias("t"))
     grid_rows = []
     if exact:
         grid_rows.append(("exact", 0, 1))
@@ -92,3 +101,30 @@ def triangle_estimates(
     return expected.join(sums, [*by, "method", "run", "colors"], "left").select(
         *by, "method", "run", "colors", (F.coalesce(F.col("t"), F.lit(0)) * scale).cast("bigint").alias("estimate")
     )
+
+
+def _counts_on_exact_pass(canon: DataFrame, runs, parts, seed: int, by: list, p: int) -> DataFrame:
+    """``by…, method, run, colors, t`` from one exact pass: each closing row
+    ``u -> v`` with third vertices ``common`` contributes ``|common|`` to the
+    exact count, the ``w`` sharing the colour of ``u`` and ``v`` to each
+    colouring, and the ``w`` whose edges to ``u`` and ``v`` lie in the part of
+    ``{u, v}`` to the partition count."""
+    sets = closing_sets(canon, by)
+    terms = [F.struct(F.lit("exact").alias("method"), F.lit(0).alias("run"), F.lit(1).alias("colors"), F.size("common").cast("bigint").alias("n"))]
+    for c, r, d in runs:
+        cu = mod_hash(F.col("u"), d.a1, d.b1, c, p)
+        cv = mod_hash(F.col("v"), d.a1, d.b1, c, p)
+        same = F.size(F.filter("common", lambda w: mod_hash(w, d.a1, d.b1, c, p) == cu))
+        terms.append(F.struct(F.lit("colors").alias("method"), F.lit(r).alias("run"), F.lit(c).alias("colors"), F.when(cu == cv, same).otherwise(0).cast("bigint").alias("n")))
+    if parts is not None:
+        puv = edge_part(F.least("u", "v"), F.greatest("u", "v"), parts, seed)
+        inside = F.size(
+            F.filter(
+                "common",
+                lambda w: (edge_part(F.least(F.col("u"), w), F.greatest(F.col("u"), w), parts, seed) == puv)
+                & (edge_part(F.least(F.col("v"), w), F.greatest(F.col("v"), w), parts, seed) == puv),
+            )
+        )
+        terms.append(F.struct(F.lit("partitions").alias("method"), F.lit(0).alias("run"), F.lit(parts).alias("colors"), inside.cast("bigint").alias("n")))
+    rows = sets.select(*by, F.inline(F.array(*terms)))
+    return rows.groupBy(*by, "method", F.col("run").cast("int").alias("run"), F.col("colors").cast("int").alias("colors")).agg(F.sum("n").alias("t"))

@@ -91,7 +91,7 @@ def batch_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _admitted(spark: SparkSession, data_dir: str, name: str, threshold: int) -> DataFrame:
     """Ingest up to the cut-off and store the admitted per-batch counts as a
     table, which every later statistic reads instead of re-deriving it."""
-    tables = _ingest(spark, data_dir, name, ("counts", "batch_rows"), threshold=threshold)
+    tables = _ingest(spark, data_dir, name, ("counts", "batch_rows", "quarantine"), threshold=threshold)
     counts = read_output(spark, tables, "counts").groupBy("batch_id", "item").agg(F.sum("freq").alias("freq"))
     return write_table(fq.stream_prefix(counts, threshold), f"{tables}/admitted")
 
