@@ -159,3 +159,20 @@ def test_graphs_are_kept_apart(spark):
     e = spark.createDataFrame([(g, u, v) for g in (1, 2) for u, v in tri] + [(3, 1, 2)], SCHEMA)
     counts = {r["graph_id"]: r["triangles"] for r in triangles.count_triangles(graph.canonical_edges(e)).collect()}
     assert counts == {1: 1, 2: 1, 3: 0}
+
+
+TINY_LIMITS = triangles.SkewLimits(hot_degree=3, max_hot=2, split_rows=2, max_splits=5)
+
+
+@pytest.mark.parametrize("seed", [1, 4])
+def test_hub_splitting_changes_no_result(spark, seed):
+    # a wheel with a large hub plus random edges; tiny limits make several
+    # vertices hot, only some of them broadcast, and split their edges
+    pairs = [(0, i) for i in range(1, 41)] + [(i, i % 40 + 1) for i in range(1, 41)] + random_pairs(seed)
+    want = brute_force(pairs)
+    canon = graph.canonical_edges(edges_df(spark, pairs))
+    assert total(triangles.count_triangles(canon, limits=TINY_LIMITS)) == want
+    assert triangles.list_triangles(canon, limits=TINY_LIMITS).distinct().count() == want
+    assert total(triangles.vertex_triangle_counts(canon, limits=TINY_LIMITS)) == 3 * want
+    sets = triangles.closing_sets(canon, limits=TINY_LIMITS)
+    assert sets.count() == canon.count()

@@ -11,8 +11,14 @@ Plan (one Spark job, no driver-side data):
    edge are ``N+(u) ∩ N+(v)``.  Only the part of ``N+(u)`` ranked above ``v``
    can be in ``N+(v)``, so each row ships just that suffix: half the volume of
    shipping the whole list.  The edge rows are joined to ``N+(v)`` on
-   ``(group, v)``; a hub ``v`` is one skewed key on the big side, which
-   adaptive execution splits.
+   ``(group, v)``.
+
+Skew: a hub may hold a large share of all edges.  Degree counts are
+combined map-side; a hub's degree is looked up from a broadcast table of the
+highest-degree vertices (bounded by ``max_hot`` rows), so its edges never
+meet in one task for that lookup; and the edge rows pointing at a
+high-degree vertex are split over ``ceil(degree / split_rows)`` tasks, with
+that vertex's (short) forward list copied to each split.
 
 Each triangle ``{u, v, w}`` is found exactly once, at its lowest-ranked edge.
 Everything is keyed by ``keys`` (graph columns plus any sub-graph label such
@@ -22,19 +28,59 @@ one pass and never mixed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph import GRAPH, vertex_degrees
 
 
-def orient_edges(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
+@dataclass(frozen=True)
+class SkewLimits:
+    """When a vertex counts as hot, and how its work is split.
+
+    ``hot_degree``: vertices with more edges have their degree broadcast
+    (at most ``max_hot`` of them, the highest degrees).  ``split_rows``: the
+    edges pointing at one vertex are split into groups of about this many
+    rows, at most ``max_splits`` groups per vertex."""
+
+    hot_degree: int = 1 << 15
+    max_hot: int = 1 << 20
+    split_rows: int = 1 << 15
+    max_splits: int = 1 << 14
+
+
+DEFAULT_LIMITS = SkewLimits()
+
+
+def _with_degree(edges: DataFrame, deg: DataFrame, hot: DataFrame, keys: list, end: str, other: str, name: str) -> DataFrame:
+    """Add the degree of vertex ``end`` as ``name``.
+
+    Hot vertices get it from the broadcast table, map-side.  All other rows
+    are joined to the degree table by ``(keys, end)``; the hot rows take part
+    in that join under a key that is spread by their other end and cannot
+    match, so no task receives all edges of a hub."""
+    hot_d = F.broadcast(hot.select(*keys, F.col("vertex").alias(end), F.col("degree").alias("_hot")))
+    tagged = edges.join(hot_d, [*keys, end], "left")
+    is_hot = F.col("_hot").isNotNull()
+    probe = tagged.select(
+        "*",
+        F.when(is_hot, F.xxhash64(F.col(other))).otherwise(F.col(end)).alias("_key"),
+        is_hot.alias("_spread"),
+    )
+    table = deg.select(*keys, F.col("vertex").alias("_key"), F.lit(False).alias("_spread"), F.col("degree").alias("_cold"))
+    joined = probe.join(table, [*keys, "_key", "_spread"], "left")
+    return joined.select(*edges.columns, F.coalesce(F.col("_hot"), F.col("_cold")).alias(name))
+
+
+def orient_edges(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Orient canonical edges by rank ``(degree, id)``.
 
-    Returns ``keys…, u, v, rank_v`` where ``u`` ranks below ``v`` and
-    ``rank_v`` is ``v``'s rank as a sortable struct.
+    Returns ``keys…, u, v, d_u, rank_v`` where ``u`` ranks below ``v``,
+    ``d_u`` is ``u``'s degree and ``rank_v`` is ``v``'s rank as a sortable
+    struct ``(d, id)``.
     """
     keys = list(keys)
     # every key is stated non-NULL up front, so the degree side and the join
@@ -44,14 +90,14 @@ def orient_edges(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
         present = present & F.col(k).isNotNull()
     canon = canon.where(present)
     deg = vertex_degrees(canon, keys)
-    d_src = deg.select(*keys, F.col("vertex").alias("src"), F.col("degree").alias("d_src"))
-    d_dst = deg.select(*keys, F.col("vertex").alias("dst"), F.col("degree").alias("d_dst"))
-    ranked = canon.join(d_src, [*keys, "src"]).join(d_dst, [*keys, "dst"])
+    hot = deg.where(F.col("degree") > limits.hot_degree).orderBy(F.col("degree").desc()).limit(limits.max_hot)
+    ranked = _with_degree(_with_degree(canon, deg, hot, keys, "src", "dst", "d_src"), deg, hot, keys, "dst", "src", "d_dst")
     src_low = (F.col("d_src") < F.col("d_dst")) | ((F.col("d_src") == F.col("d_dst")) & (F.col("src") < F.col("dst")))
     oriented = ranked.select(
         *keys,
         F.when(src_low, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_low, F.col("dst")).otherwise(F.col("src")).alias("v"),
+        F.when(src_low, F.col("d_src")).otherwise(F.col("d_dst")).alias("d_u"),
         F.when(src_low, F.struct(F.col("d_dst").alias("d"), F.col("dst").alias("id")))
         .otherwise(F.struct(F.col("d_src").alias("d"), F.col("src").alias("id")))
         .alias("rank_v"),
@@ -62,57 +108,68 @@ def orient_edges(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
 
 
 def forward_lists(oriented: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
-    """``keys…, u, out``: the higher-ranked neighbours of ``u``, in rank order."""
+    """``keys…, u, d_u, out_r``: ``u``'s degree and its higher-ranked
+    neighbours as ``(d, id)`` structs in rank order."""
     return oriented.groupBy(*keys, "u").agg(
-        F.transform(F.array_sort(F.collect_list("rank_v")), lambda r: r["id"]).alias("out")
+        F.max("d_u").alias("d_u"), F.sort_array(F.collect_list("rank_v")).alias("out_r")
     )
 
 
-def closing_sets(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
+def _splits(degree: Column, limits: SkewLimits) -> Column:
+    return F.greatest(F.lit(1), F.least(F.lit(limits.max_splits), F.ceil(degree / F.lit(limits.split_rows)))).cast("int")
+
+
+def closing_sets(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """One row per canonical edge, oriented: ``keys…, u, v, common``.
 
     ``common`` lists the third vertices ``w`` of the triangles for which
     ``u -> v`` is the lowest edge, so ``Σ size(common)`` is the triangle count
-    and every triangle ``{u, v, w}`` appears in exactly one row.
+    and every triangle ``{u, v, w}`` appears in exactly one row.  Rows aimed
+    at a high-degree ``v`` are salted by ``u`` and meet one of several
+    copies of ``N+(v)``; all other rows join on ``(keys, v)`` directly.
     """
     keys = list(keys)
-    fwd = forward_lists(orient_edges(canon, keys), keys)
-    edges = fwd.select(*keys, "u", F.posexplode("out").alias("pos", "v"), "out").select(
+    fwd = forward_lists(orient_edges(canon, keys, limits), keys)
+    rows = fwd.select(*keys, "u", F.posexplode("out_r").alias("pos", "r"), F.col("out_r")["id"].alias("out")).select(
         *keys,
         "u",
-        "v",
+        F.col("r")["id"].alias("v"),
+        _splits(F.col("r")["d"], limits).alias("splits"),
         F.slice("out", F.col("pos") + 2, F.size("out") - F.col("pos") - 1).alias("later"),
     )
-    targets = fwd.select(*keys, F.col("u").alias("v"), F.col("out").alias("out_v"))
-    return edges.join(targets, [*keys, "v"], "left").select(
-        *keys,
-        "u",
-        "v",
-        F.array_intersect("later", F.coalesce("out_v", F.array().cast("array<bigint>"))).alias("common"),
+    targets = fwd.select(*keys, F.col("u").alias("v"), F.col("out_r")["id"].alias("out_v"), _splits(F.col("d_u"), limits).alias("splits"))
+    empty = F.array().cast("array<bigint>")
+    cold = rows.where(F.col("splits") == 1).join(targets.select(*keys, "v", "out_v"), [*keys, "v"], "left")
+    hot_rows = rows.where(F.col("splits") > 1).withColumn("salt", F.pmod(F.xxhash64("u"), F.col("splits")).cast("int"))
+    hot_targets = targets.where(F.col("splits") > 1).select(
+        *keys, "v", "out_v", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("salt")
     )
+    hot = hot_rows.join(hot_targets, [*keys, "v", "salt"], "left")
+    both = cold.select(*keys, "u", "v", "later", "out_v").unionByName(hot.select(*keys, "u", "v", "later", "out_v"))
+    return both.select(*keys, "u", "v", F.array_intersect("later", F.coalesce("out_v", empty)).alias("common"))
 
 
-def count_triangles(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
+def count_triangles(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Exact triangles per group: ``keys…, triangles``, one row per group that
     has a canonical edge (0 allowed)."""
-    return closing_sets(canon, keys).groupBy(*keys).agg(F.sum(F.size("common")).cast("bigint").alias("triangles"))
+    return closing_sets(canon, keys, limits).groupBy(*keys).agg(F.sum(F.size("common")).cast("bigint").alias("triangles"))
 
 
-def list_triangles(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
+def list_triangles(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Every triangle once: ``keys…, v1, v2, v3`` with ``v1 < v2 < v3``."""
-    thirds = closing_sets(canon, keys).select(*keys, "u", "v", F.explode("common").alias("w"))
+    thirds = closing_sets(canon, keys, limits).select(*keys, "u", "v", F.explode("common").alias("w"))
     rows = thirds.select(*keys, F.array_sort(F.array("u", "v", "w")).alias("t"))
     return rows.select(*keys, F.col("t")[0].alias("v1"), F.col("t")[1].alias("v2"), F.col("t")[2].alias("v3"))
 
 
-def vertex_triangle_counts(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
+def vertex_triangle_counts(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Triangles through every vertex: ``keys…, vertex, triangles`` (0 allowed).
 
     Each closing row credits ``u`` and ``v`` with ``|common|`` and each ``w``
     with 1; the partial aggregate sums credits map-side before the shuffle.
     """
     keys = list(keys)
-    sets = closing_sets(canon, keys)
+    sets = closing_sets(canon, keys, limits)
     ends = sets.select(
         *keys,
         F.explode(F.array(F.col("u"), F.col("v"))).alias("vertex"),
@@ -122,14 +179,14 @@ def vertex_triangle_counts(canon: DataFrame, keys: Sequence[str] = GRAPH) -> Dat
     return ends.unionByName(thirds).groupBy(*keys, "vertex").agg(F.sum("n").alias("triangles"))
 
 
-def edge_triangle_support(canon: DataFrame, keys: Sequence[str] = GRAPH) -> DataFrame:
+def edge_triangle_support(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Triangles containing each canonical edge: ``keys…, src, dst, support``.
 
     A closing row gives ``|common|`` to its own edge and 1 to each edge
     ``{u, w}`` and ``{v, w}``; edges without triangles keep their own row with 0.
     """
     keys = list(keys)
-    sets = closing_sets(canon, keys)
+    sets = closing_sets(canon, keys, limits)
     own = sets.select(
         *keys,
         F.least("u", "v").alias("src"),
