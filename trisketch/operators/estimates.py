@@ -104,27 +104,30 @@ def triangle_estimates(
 
 
 def _counts_on_exact_pass(canon: DataFrame, runs, parts, seed: int, by: list, p: int) -> DataFrame:
-    """``by…, method, run, colors, t`` from one exact pass: each closing row
-    ``u -> v`` with third vertices ``common`` contributes ``|common|`` to the
-    exact count, the ``w`` sharing the colour of ``u`` and ``v`` to each
-    colouring, and the ``w`` whose edges to ``u`` and ``v`` lie in the part of
-    ``{u, v}`` to the partition count."""
-    sets = closing_sets(canon, by)
-    terms = [F.struct(F.lit("exact").alias("method"), F.lit(0).alias("run"), F.lit(1).alias("colors"), F.size("common").cast("bigint").alias("n"))]
+    """``by…, method, run, colors, t`` from one exact pass.  Every triangle
+    ``(u, v, w)`` of the exact pass is one row; it counts once for the exact
+    total, for each colouring under which its three vertices share a colour,
+    and for the partition when its three edges share a part.  The tests are
+    plain arithmetic on the three ids, summed per graph in one aggregate."""
+    tri = closing_sets(canon, by).select(*by, "u", "v", F.explode("common").alias("w"))
+    terms = [("exact", 0, 1, F.lit(1))]
     for c, r, d in runs:
-        cu = mod_hash(F.col("u"), d.a1, d.b1, c, p)
-        cv = mod_hash(F.col("v"), d.a1, d.b1, c, p)
-        same = F.size(F.filter("common", lambda w: mod_hash(w, d.a1, d.b1, c, p) == cu))
-        terms.append(F.struct(F.lit("colors").alias("method"), F.lit(r).alias("run"), F.lit(c).alias("colors"), F.when(cu == cv, same).otherwise(0).cast("bigint").alias("n")))
+        cu, cv, cw = (mod_hash(F.col(x), d.a1, d.b1, c, p) for x in ("u", "v", "w"))
+        terms.append(("colors", r, c, F.when((cu == cv) & (cv == cw), 1).otherwise(0)))
     if parts is not None:
-        puv = edge_part(F.least("u", "v"), F.greatest("u", "v"), parts, seed)
-        inside = F.size(
-            F.filter(
-                "common",
-                lambda w: (edge_part(F.least(F.col("u"), w), F.greatest(F.col("u"), w), parts, seed) == puv)
-                & (edge_part(F.least(F.col("v"), w), F.greatest(F.col("v"), w), parts, seed) == puv),
-            )
-        )
-        terms.append(F.struct(F.lit("partitions").alias("method"), F.lit(0).alias("run"), F.lit(parts).alias("colors"), inside.cast("bigint").alias("n")))
-    rows = sets.select(*by, F.inline(F.array(*terms)))
-    return rows.groupBy(*by, "method", F.col("run").cast("int").alias("run"), F.col("colors").cast("int").alias("colors")).agg(F.sum("n").alias("t"))
+        def part(a: str, b: str):
+            return edge_part(F.least(a, b), F.greatest(a, b), parts, seed)
+
+        puv = part("u", "v")
+        terms.append(("partitions", 0, parts, F.when((part("u", "w") == puv) & (part("v", "w") == puv), 1).otherwise(0)))
+    # one sum per term, then one row per term: far fewer rows to aggregate
+    # than expanding every edge into a row per term
+    sums = tri.groupBy(*by).agg(*[F.sum(n.cast("bigint")).alias(f"_t{i}") for i, (_, _, _, n) in enumerate(terms)])
+    per_term = F.array(
+        *[
+            F.struct(F.lit(m).alias("method"), F.lit(r).alias("run"), F.lit(c).alias("colors"), F.col(f"_t{i}").alias("t"))
+            for i, (m, r, c, _) in enumerate(terms)
+        ]
+    )
+    labelled = sums.select(*by, F.inline(per_term))
+    return labelled.select(*by, "method", F.col("run").cast("int").alias("run"), F.col("colors").cast("int").alias("colors"), "t")

@@ -47,7 +47,7 @@ class SkewLimits:
     rows, at most ``max_splits`` groups per vertex."""
 
     hot_degree: int = 1 << 15
-    max_hot: int = 1 << 20
+    max_hot: int = 1 << 18
     split_rows: int = 1 << 15
     max_splits: int = 1 << 14
 

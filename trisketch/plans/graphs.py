@@ -315,16 +315,17 @@ def triangle_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def color_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run-0 and median-of-five colour estimates for 1, 2, 4, 8 and 16 colours.
 
-    With one colour every draw colours all vertices alike, so that case runs
-    once and stands for all five draws."""
+    One colour keeps every edge, so that estimate is the exact count; since
+    the exact pass enumerates every triangle anyway, all twenty colourings
+    with more colours are counted on its triangles in the same pass."""
     edges, canon = _canon(spark, data_dir)
-    graphs = graph.graph_ids(edges)
     draws = _draws(spark, data_dir, RUNS)
-    runs = [(c, j, d) for c in SWEEP_COLORS for j, d in enumerate(draws) if c > 1 or j == 0]
-    est = coloring.color_run_estimates(canon, graphs, runs)
+    runs = [(c, j, d) for c in SWEEP_COLORS if c > 1 for j, d in enumerate(draws)]
+    est = estimates.triangle_estimates(canon, graph.graph_ids(edges), runs, exact=True)
+    est = est.select("graph_id", F.when(F.col("method") == "exact", F.lit(1)).otherwise(F.col("colors")).alias("colors"), "run", "estimate")
     summary = est.groupBy("graph_id", "colors").agg(
         F.max(F.when(F.col("run") == 0, F.col("estimate"))).alias("estimate"),
-        upper_median(F.collect_list("estimate")).alias("median_estimate"),
+        F.when(F.col("colors") == 1, F.max("estimate")).otherwise(upper_median(F.collect_list("estimate"))).alias("median_estimate"),
     )
     return summary.select("graph_id", F.col("colors").cast("int").alias("colors"), "estimate", "median_estimate")
 
