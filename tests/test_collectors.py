@@ -13,6 +13,7 @@ SCHEMA = "collector_id BIGINT, interval_start TIMESTAMP, width INT, row_idx INT,
 
 
 def deltas(spark):
+    # made-up sketch deltas for the test, with a repeat and two corrupt rows
     rows = [
         (1, T0, 4, 0, 1, 3, 3),
         (1, T0, 4, 0, 1, 3, 3),  # delivered twice

@@ -7,6 +7,7 @@ from trisketch.functions.parsing import strict_long
 from trisketch.sources.edge_text import parse_edge_lines, read_edge_text
 from trisketch.sources.item_lines import parse_item_lines
 
+# made-up field texts for the test, including deliberately malformed ones
 CASES = [
     ("12", 12),
     (" \t+0007\r\n", 7),
@@ -32,6 +33,7 @@ def test_strict_long(spark):
 
 
 def test_edge_line_reasons(spark):
+    # made-up edge-list lines for the test, most of them deliberately bad
     rows = [("f", 1, "1,2"), ("f", 2, " 3 , 4 ,junk"), ("f", 3, "   "), ("f", 4, "# comment"), ("f", 5, "src,dst"), ("f", 6, "5;6"), ("f", 7, "3.0,7"), ("f", 8, "1,")]
     df = parse_edge_lines(spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING"))
     got = {r["line_no"]: (r["src"], r["dst"], r["reason"]) for r in df.collect()}
@@ -48,6 +50,7 @@ def test_edge_line_reasons(spark):
 
 
 def test_item_line_reasons(spark):
+    # made-up received lines for the test, most of them deliberately bad
     rows = [(0, "42"), (0, None), (1, " \r"), (1, "12.0"), (2, "-0"), (2, "99999999999999999999")]
     df = parse_item_lines(spark.createDataFrame(rows, "batch_id BIGINT, line STRING"))
     got = [(r["item"], r["reason"]) for r in df.orderBy("batch_id", "line").collect()]
