@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, DEFAULT_PRIME, HashDraw, edge_part, mod_hash
-from trisketch.operators.coloring import _run_table, monochrome_runs
+from trisketch.operators.coloring import monochrome_runs
 from trisketch.operators.graph import GRAPH
 from trisketch.operators.partition import partitioned_edges
 from trisketch.operators.triangles import closing_sets, count_triangles
