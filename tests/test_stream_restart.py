@@ -63,3 +63,23 @@ def test_threshold_stops_between_micro_batches(spark, tmp_path):
     progress = ingest_items(spark, item_stream_source(spark, src, max_files_per_trigger=1), out, ck, ("counts",), threshold=15)
     assert progress.items >= 15
     assert len(progress.batches) == 2
+
+
+def test_streamed_sketch_equals_batch_sketch(spark, tmp_path):
+    from trisketch.functions.hashing import HashDraw
+    from trisketch.operators.sketch import count_sketch
+    from trisketch.streaming.state import snapshot_aggregate
+
+    draws = [HashDraw(1237, 17, 4421, 97), HashDraw(4099, 2741, 3571, 1009), HashDraw(6007, 5003, 769, 6101)]
+    src = str(tmp_path / "src")
+    parts = [[(i, T0, str(v)) for v in range(i, 40, 3)] + [(i, T0, "oops")] for i in range(3)]
+    for i, rows in enumerate(parts):
+        write_rows(spark, src, f"part{i}", rows)
+    stream = parse_item_lines(item_stream_source(spark, src, max_files_per_trigger=1)).where(F.col("item").between(5, 30))
+    streamed = snapshot_aggregate(
+        spark, count_sketch(stream.select("item"), draws, 8), str(tmp_path / "out"), str(tmp_path / "ck"),
+        "row_idx INT, bucket INT, counter BIGINT, mass BIGINT",
+    )
+    everything = spark.createDataFrame([r for rows in parts for r in rows], "batch_id BIGINT, received_at TIMESTAMP, line STRING")
+    batch = count_sketch(parse_item_lines(everything).where(F.col("item").between(5, 30)).select("item"), draws, 8)
+    assert sorted(streamed.collect()) == sorted(batch.collect())
