@@ -46,7 +46,7 @@ def monochrome_edges(canon: DataFrame, draw: HashDraw, colors: int, by: Sequence
     return canon.where(cs == cd).select(*by, cs.alias("color"), "src", "dst")
 
 
-def _run_table(runs: Sequence[tuple[int, int, HashDraw]]) -> Column:
+def run_table(runs: Sequence[tuple[int, int, HashDraw]]) -> Column:
     return F.array(
         *[
             F.struct(
@@ -70,7 +70,7 @@ def monochrome_runs(canon: DataFrame, runs: Sequence[tuple[int, int, HashDraw]],
     """
     for c, _, _ in runs:
         _check_colors(c, p)
-    expanded = canon.select(*by, "src", "dst", F.inline(_run_table(runs)))
+    expanded = canon.select(*by, "src", "dst", F.inline(run_table(runs)))
     cs = column_hash(F.col("src"), F.col("a1"), F.col("b1"), F.col("colors"), p).cast("int")
     cd = column_hash(F.col("dst"), F.col("a1"), F.col("b1"), F.col("colors"), p).cast("int")
     return expanded.where(cs == cd).select(*by, "colors", "run", cs.alias("color"), "src", "dst")
@@ -97,7 +97,7 @@ def color_run_estimates(
     """
     per_class = count_triangles(monochrome_runs(canon, runs, by, p), [*by, "colors", "run", "color"])
     sums = per_class.groupBy(*by, "colors", "run").agg(F.sum("triangles").alias("t"))
-    grid = graphs.select(*by, F.inline(_run_table(runs))).drop("a1", "b1")
+    grid = graphs.select(*by, F.inline(run_table(runs))).drop("a1", "b1")
     return grid.join(sums, [*by, "colors", "run"], "left").select(
         *by,
         "colors",

@@ -4,9 +4,10 @@ Exact counts, colour estimates (any number of colour counts and draws) and
 edge-partition estimates all count triangles inside sub-graphs of the same
 canonical edges.  Two plans, both a single pass:
 
-* Without the exact count, the edges of every sparsified sub-graph are
-  labelled and counted together, keyed by the labels: one orientation, one
-  forward-list build and one intersection join for the whole report.
+* Without the exact count, the whole graph is oriented once, the oriented
+  edges of every sparsified sub-graph are labelled, and all are counted
+  together, keyed by the labels: one orientation, one forward-list build and
+  one intersection join for the whole report.
 * With the exact count, every triangle is found anyway, and whether it is
   monochromatic under a colouring, or lies inside one edge part, depends only
   on its three vertices.  The estimates are then counted on the exact pass's
@@ -21,11 +22,10 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, DEFAULT_PRIME, HashDraw, edge_part, mod_hash
-from trisketch.operators.coloring import monochrome_runs
+from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, DEFAULT_PRIME, HashDraw, column_hash, edge_part, mod_hash
+from trisketch.operators.coloring import run_table
 from trisketch.operators.graph import GRAPH
-from trisketch.operators.partition import partitioned_edges
-from trisketch.operators.triangles import closing_sets, count_triangles
+from trisketch.operators.triangles import closing_sets, closing_sets_oriented, orient_edges
 
 LABELS = ["method", "run", "colors", "label"]
 
@@ -39,19 +39,30 @@ def labelled_edges(
     by: Sequence[str] = GRAPH,
     p: int = DEFAULT_PRIME,
 ) -> DataFrame:
-    """``by…, method, run, colors, label, src, dst``: the edges of every
-    sub-graph a report needs.  ``exact`` is the whole graph; each colour run
-    contributes its monochromatic edges labelled by colour; ``parts`` splits
-    the edges into that many labelled parts."""
+    """``by…, method, run, colors, label, u, v, d_u, rank_v``: the oriented
+    edges of every sub-graph a report needs.  The whole graph is oriented
+    once and each sub-graph keeps that orientation, so no sub-graph repeats
+    the degree count and its lookups.  ``exact`` is the whole graph; each
+    colour run contributes its monochromatic edges labelled by colour;
+    ``parts`` splits the edges into that many labelled parts."""
+    by = list(by)
+    oriented = orient_edges(canon, by)
     pieces = []
     if exact:
-        pieces.append(canon.select(*by, F.lit("exact").alias("method"), F.lit(0).alias("run"), F.lit(1).alias("colors"), F.lit(0).alias("label"), "src", "dst"))
+        pieces.append(oriented.select(*by, F.lit("exact").alias("method"), F.lit(0).alias("run"), F.lit(1).alias("colors"), F.lit(0).alias("label"), "u", "v", "d_u", "rank_v"))
     if runs:
-        mono = monochrome_runs(canon, runs, by, p)
-        pieces.append(mono.select(*by, F.lit("colors").alias("method"), "run", "colors", F.col("color").alias("label"), "src", "dst"))
+        for c, _, _ in runs:
+            if not 1 <= c <= p:
+                raise ValueError(f"the number of colours must lie in [1, {p}]")
+        expanded = oriented.select(*by, "u", "v", "d_u", "rank_v", F.inline(run_table(runs)))
+        cu = column_hash(F.col("u"), F.col("a1"), F.col("b1"), F.col("colors"), p).cast("int")
+        cv = column_hash(F.col("v"), F.col("a1"), F.col("b1"), F.col("colors"), p).cast("int")
+        pieces.append(
+            expanded.where(cu == cv).select(*by, F.lit("colors").alias("method"), "run", "colors", cu.alias("label"), "u", "v", "d_u", "rank_v")
+        )
     if parts is not None:
-        pe = partitioned_edges(canon, parts, seed, by)
-        pieces.append(pe.select(*by, F.lit("partitions").alias("method"), F.lit(0).alias("run"), F.lit(parts).alias("colors"), F.col("part").alias("label"), "src", "dst"))
+        part = edge_part(F.least("u", "v"), F.greatest("u", "v"), parts, seed)
+        pieces.append(oriented.select(*by, F.lit("partitions").alias("method"), F.lit(0).alias("run"), F.lit(parts).alias("colors"), part.alias("label"), "u", "v", "d_u", "rank_v"))
     if not pieces:
         raise ValueError("no triangle method chosen")
     out = pieces[0]
@@ -59,13 +70,14 @@ def labelled_edges(
         out = out.unionByName(piece)
     # labels are never NULL (both ends are present); coalesce says so to the
     # optimizer, which then adds no NULL filter that would differ per branch
-    # and split the shared scan of the canonical edges
     return out.select(
         *by,
         "method",
         *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in ("run", "colors", "label")],
-        "src",
-        "dst",
+        "u",
+        "v",
+        "d_u",
+        "rank_v",
     )
 
 
@@ -87,8 +99,8 @@ def triangle_estimates(
     if exact:
         sums = _counts_on_exact_pass(canon, runs, parts, seed, by, p)
     else:
-        per_label = count_triangles(labelled_edges(canon, runs, parts, exact, seed, by, p), [*by, *LABELS])
-        sums = per_label.groupBy(*by, "method", "run", "colors").agg(F.sum("triangles").alias("t"))
+        sets = closing_sets_oriented(labelled_edges(canon, runs, parts, exact, seed, by, p), [*by, *LABELS])
+        sums = sets.groupBy(*by, "method", "run", "colors").agg(F.sum(F.size("common")).alias("t"))
     grid_rows = []
     if exact:
         grid_rows.append(("exact", 0, 1))

@@ -128,8 +128,16 @@ def closing_sets(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimi
     at a high-degree ``v`` are salted by ``u`` and meet one of several
     copies of ``N+(v)``; all other rows join on ``(keys, v)`` directly.
     """
+    return closing_sets_oriented(orient_edges(canon, keys, limits), keys, limits)
+
+
+def closing_sets_oriented(oriented: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
+    """:func:`closing_sets` of edges already oriented by :func:`orient_edges`
+    (``keys…, u, v, d_u, rank_v``).  Any fixed ranking counts correctly, so
+    sub-graphs may keep the orientation of the whole graph: their forward
+    lists are subsets of the whole graph's, and as short."""
     keys = list(keys)
-    fwd = forward_lists(orient_edges(canon, keys, limits), keys)
+    fwd = forward_lists(oriented, keys)
     rows = fwd.select(*keys, "u", F.posexplode("out_r").alias("pos", "r"), F.col("out_r")["id"].alias("out")).select(
         *keys,
         "u",

@@ -173,25 +173,28 @@ def approx_triangles_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """16 × the draw-0 monochromatic triangles, per graph."""
     edges, canon = _canon(spark, data_dir)
     (draw,) = _draws(spark, data_dir, 1)
-    return coloring.approx_triangles_by_color(canon, graph.graph_ids(edges), draw, COLORS)
+    est = estimates.triangle_estimates(canon, graph.graph_ids(edges), [(COLORS, 0, draw)])
+    return est.select("graph_id", "estimate")
 
 
 def _run_list(draws, colors: int) -> list:
     return [(colors, j, d) for j, d in enumerate(draws)]
 
 
-def color_estimate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The colour estimate of every graph under each of five draws."""
+def _color_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, canon = _canon(spark, data_dir)
     runs = _run_list(_draws(spark, data_dir, RUNS), COLORS)
-    return coloring.color_run_estimates(canon, graph.graph_ids(edges), runs).select("graph_id", "run", "estimate")
+    return estimates.triangle_estimates(canon, graph.graph_ids(edges), runs)
+
+
+def color_estimate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The colour estimate of every graph under each of five draws."""
+    return _color_runs(spark, data_dir).select("graph_id", "run", "estimate")
 
 
 def median_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper median of the five colour estimates: ``graph_id, runs, estimate``."""
-    edges, canon = _canon(spark, data_dir)
-    runs = _run_list(_draws(spark, data_dir, RUNS), COLORS)
-    return coloring.median_estimates(coloring.color_run_estimates(canon, graph.graph_ids(edges), runs))
+    return coloring.median_estimates(_color_runs(spark, data_dir))
 
 
 def triangles_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +206,8 @@ def triangles_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_triangles_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """16 × the triangles inside parts, per graph."""
     edges, canon = _canon(spark, data_dir)
-    return partition.approx_triangles_by_partition(canon, graph.graph_ids(edges), PARTS, DEFAULT_PARTITION_SEED)
+    est = estimates.triangle_estimates(canon, graph.graph_ids(edges), parts=PARTS, seed=DEFAULT_PARTITION_SEED)
+    return est.select("graph_id", "estimate")
 
 
 def edges_by_color_triple(spark: SparkSession, data_dir: str) -> DataFrame:
