@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trisketch.llm.common import stored
+
 #: Leading tokens on the path to a leaf, and regions below it.
 LEADING_TOKENS = 2
 REGIONS = 3
@@ -26,7 +28,7 @@ SHORT_MIN_DOCS = 10
 
 def template_keys(line: Column) -> Column:
     """Keys of the templates that a line fits; a blank line has none."""
-    tokens = F.array_remove(F.split(F.regexp_replace(line, r"\S*[0-9]\S*", "<*>"), r"\s+"), "")
+    tokens = F.array_remove(F.split(F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>"), r"\s+"), "")
 
     def of_tokens(t: Column) -> Column:
         n = F.size(t)
@@ -54,9 +56,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     though their lines count.
     """
     lines = F.split(F.col(text_col), "\n")
-    keys = docs.select(
-        F.col(id_col).alias("line_doc"), F.explode(F.array_distinct(F.flatten(F.transform(lines, template_keys)))).alias("template")
-    )
+    templates = F.array_distinct(F.flatten(F.transform(lines, template_keys)))
+    keys = stored(docs.sparkSession, docs.select(F.col(id_col).alias("line_doc"), F.explode(templates).alias("template")), "line_templates")
     is_short = F.col("template").bitwiseAND(F.lit(1)) == 1
     recurring = (
         keys.groupBy("template")
