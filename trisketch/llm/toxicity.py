@@ -77,8 +77,8 @@ def propose_terms(docs: DataFrame, labels: DataFrame) -> list[str]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 found[toxic].update(text_terms(text))
-        terms = list(found[0].keys() | found[1].keys())
-        yield pd.DataFrame({"term": terms, "clean": [found[0][t] for t in terms], "bad": [found[1][t] for t in terms]})
+        if terms := list(found[0].keys() | found[1].keys()):
+            yield pd.DataFrame({"term": terms, "clean": [found[0][t] for t in terms], "bad": [found[1][t] for t in terms]})
 
     totals = sample.groupBy("toxic").count().collect()
     n_bad = sum(r["count"] for r in totals if r["toxic"] == 1)
