@@ -60,7 +60,8 @@ class Automaton:
         self.failure: dict[int, int] = {}
         self.backoff: dict[int, float] = {}
         self.history = dict(enumerate(self.counts.tolist(), start=1))
-        self.longest_from, self.next_state = 1, len(self.hashes) + 1
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.next_state = len(self.hashes) + 1
         self.known: dict[bytes, int] = {}
         self.end = self.word_ids([END])[0]
         self.start = self.end + 1
@@ -96,13 +97,23 @@ class Automaton:
             state = self.failure.get(state, 0)
         return total
 
+    def longest_histories(self, ids: np.ndarray) -> np.ndarray:
+        """After each word, its state among those with the longest histories,
+        or 0 if there is none."""
+        state = ids + 1
+        for arcs, after in self.levels:
+            wanted = np.concatenate(([0], state[:-1])) << _BITS | np.maximum(ids, 0)
+            at = np.minimum(np.searchsorted(arcs, wanted), max(len(arcs) - 1, 0))
+            state = np.where((ids >= 0) & (arcs[at] == wanted), after[at], 0) if len(arcs) else np.zeros_like(ids)
+        return state
+
     def extend(self, counts: pd.DataFrame, last: bool) -> None:
         """Adds arcs for n-grams one word longer than the longest so far, from
         their counts (arc, n)."""
         kept: dict[int, float] = {}
         shorter: dict[int, float] = {}
         arcs, history = {}, {}
-        self.longest_from = self.next_state
+        counts, first_new = counts.sort_values("arc"), self.next_state
         for arc, n in zip(counts["arc"].tolist(), counts["n"].tolist()):
             state, word = arc >> _BITS, arc & ((1 << _BITS) - 1)
             share = (n - DISCOUNT) / self.history[state]
@@ -115,6 +126,8 @@ class Automaton:
                 self.next_state += 1
             arcs[arc] = after, log10(share)
         self.arcs |= arcs
+        after = np.array([a for a, _ in arcs.values()], np.int64)
+        self.levels.append((counts["arc"].to_numpy(), np.where(after >= first_new, after, 0)))
         self.history = history
         self.backoff |= {s: log10(max(1 - kept[s], 1e-9) / max(1 - shorter[s], 1e-9)) for s in kept}
 
@@ -146,19 +159,15 @@ def longer_ngrams(docs: DataFrame, automaton: Automaton) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = shared.value
-        step, longest = own.step, own.longest_from
         for batch in batches:
-            found = []
+            words = [END]
             for text in batch["text"]:
-                state = own.start
-                for word in own.word_ids([*spaced_words(text), END]):
-                    if word < 0:
-                        state = 0
-                        continue
-                    if state >= longest:
-                        found.append(state << _BITS | word)
-                    state = step(state, word)[0]
-            arcs, n = np.unique(np.array(found, np.int64), return_counts=True)
+                words += spaced_words(text)
+                words.append(END)
+            ids = np.array(own.word_ids(words), np.int64)
+            before = own.longest_histories(ids)[:-1]
+            found = (before > 0) & (ids[1:] >= 0)
+            arcs, n = np.unique(before[found] << _BITS | ids[1:][found], return_counts=True)
             yield pd.DataFrame({"arc": arcs, "n": n})
 
     return docs.select("text").mapInPandas(counted, "arc bigint, n bigint").groupBy("arc").agg(F.sum("n").alias("n"))
@@ -188,22 +197,33 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> Da
 
     def traversed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = shared.value
-        step, plain = own.step, own.log_plain
+        arc_of, log_word = own.arcs.get, own.log_word
+        fall = {s: (own.backoff.get(s, 0.0), own.failure.get(s, 0)) for s in own.backoff.keys() | own.failure.keys()}.get
+        plain = np.array([*own.log_plain, 0.0])  # the last is for words outside
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                split = [*spaced_words(text), END]
-                state, score, base, rare = own.start, 0.0, 0.0, []
-                for place, word in enumerate(own.word_ids(split)):
+                words = [*spaced_words(text), END]
+                ids = own.word_ids(words)
+                state, score, rare = own.start, 0.0, []
+                for place, word in enumerate(ids):
                     if word < 0:
-                        score += own.leave(state)
-                        state = 0
-                        rare.append(word_hash(split[place]))
+                        if state:
+                            score += own.leave(state)
+                            state = 0
+                        rare.append(word_hash(words[place]))
+                        continue
+                    while state:
+                        if arc := arc_of(state << _BITS | word):
+                            state, log_p = arc
+                            score += log_p
+                            break
+                        cost, state = fall(state, (0.0, 0))
+                        score += cost
                     else:
-                        state, log_p = step(state, word)
-                        score += log_p
-                        base += plain[word]
-                rows.append((len(split), base, score, rare))
+                        state = word + 1
+                        score += log_word[word]
+                rows.append((len(ids), float(plain[ids].sum()), score, rare))
             found = pd.DataFrame(rows, columns=["n_tokens", "base", "partial", "rare"])
             found.insert(0, "doc_id", batch["doc_id"].array)
             yield found
