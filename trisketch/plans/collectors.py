@@ -25,14 +25,11 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged sketch per width (``width, row_idx, bucket, counter,
     mass``), written as a table; invalid rows go to a quarantine table."""
-    classified = _classified(spark, data_dir).persist()
-    try:
-        out = job_dir(spark, "merge_sketches")
-        write_table(classified.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-        merged = co.merged_sketch(classified.where(F.col("reason").isNull()), ("width",))
-        return write_table(merged, f"{out}/sketch")
-    finally:
-        classified.unpersist()
+    out = job_dir(spark, "merge_sketches")
+    classified = write_table(_classified(spark, data_dir), f"{out}/classified")
+    write_table(classified.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    merged = co.merged_sketch(classified.where(F.col("reason").isNull()), ("width",))
+    return write_table(merged, f"{out}/sketch")
 
 
 def merged_sketch_f2(spark: SparkSession, data_dir: str) -> DataFrame:

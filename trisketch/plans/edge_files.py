@@ -30,19 +30,16 @@ def load_edge_files(spark: SparkSession, data_dir: str, out: str) -> tuple[DataF
     (typed edge records) and ``files`` (per-file line counts).  Returns the
     stored edge and file tables; later work reads these, not the raw text.
 
-    Only a slim projection of the parsed lines is kept between the writes
+    Only a slim projection of the parsed lines is stored between the writes
     (a bad line's text, never a good one's), so long attribute lists and
     binary junk are read once."""
     parsed = _parsed(spark, data_dir).select(
         "file_name", "line_no", "src", "dst", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
     )
-    slim = parsed.persist()
-    try:
-        write_table(bad_lines(slim), f"{out}/quarantine")
-        edges = write_table(edge_records(slim), f"{out}/edges")
-        files = write_table(file_line_stats(slim), f"{out}/files")
-    finally:
-        slim.unpersist()
+    slim = write_table(parsed, f"{out}/parsed")
+    write_table(bad_lines(slim), f"{out}/quarantine")
+    edges = write_table(edge_records(slim), f"{out}/edges")
+    files = write_table(file_line_stats(slim), f"{out}/files")
     return edges, files
 
 

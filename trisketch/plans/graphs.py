@@ -132,7 +132,7 @@ def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each vertex's neighbour pairs that are joined; NULL below degree 2."""
     _, canon = _canon(spark, data_dir)
     v = _vertex_counts(canon)
-    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    pairs = F.col("degree").cast("double") * (F.col("degree") - 1) / 2
     return v.select(
         "graph_id",
         "vertex",
@@ -146,7 +146,7 @@ def graph_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed wedges over all wedges: ``graph_id, triangles, wedges, transitivity``."""
     edges, canon = _canon(spark, data_dir)
     wedges = graph.vertex_degrees(canon).groupBy("graph_id").agg(
-        F.sum(F.expr("degree * (degree - 1) div 2")).cast("bigint").alias("wedges")
+        F.sum(F.expr("CAST(degree AS DECIMAL(19, 0)) * (degree - 1) / 2")).cast("bigint").alias("wedges")
     )
     return _exact(edges, canon).join(wedges, "graph_id", "left").select(
         "graph_id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.session import run_dir
+from trisketch.session import run_dir, shared_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -19,6 +19,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """Fresh output folder for one run of job ``name``."""
-    return run_dir(spark, name)
+def job_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
+    """Output folder of job ``name``: a fresh one, or that of the named run,
+    which a later call with the same name continues."""
+    return f"{shared_dir(spark)}/{name}/{run}" if run else run_dir(spark, name)

@@ -3,9 +3,9 @@
 ``item_stream`` holds received text lines (``batch_id, received_at, line``).
 Every job reads it with Structured Streaming from the start to the end of
 what is available, parses lines into 64-bit items (rows without an item are
-set aside), and stores per-micro-batch tables under a fresh folder of the
-session's shared folder, so a restart from the checkpoint counts no row
-twice.  Exact statistics are then computed from the stored counts; bounded
+set aside), and stores per-micro-batch tables in the session's shared folder:
+in a fresh folder, or with ``run`` in the folder of that name, where a later
+call goes on from the checkpoint and counts no row twice.  Exact statistics are then computed from the stored counts; bounded
 ones (counts, sketches, distinct estimates, frequent items) keep their state
 inside the streaming query.
 
@@ -16,6 +16,8 @@ and heavy hitters at 1% of the in-range items.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ DEPTH, WIDTH = 5, 64
 TOP_K = 10
 THRESHOLD = 10_000_000
 HEAVY_SHARE = 0.01
+#: Input files that one micro-batch reads at most.
+FILES_PER_BATCH = 64
 SWEEP_DEPTHS = (1, 3, 5)
 SWEEP_WIDTHS = (16, 64, 256, 1024)
 
@@ -46,18 +50,18 @@ def check_stream_parameters(depth: int, width: int, left: int, right: int, k: in
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_stream_source(spark, table_path(data_dir, "item_stream"))
+    return item_stream_source(spark, table_path(data_dir, "item_stream"), FILES_PER_BATCH)
 
 
-def _ingest(spark: SparkSession, data_dir: str, name: str, outputs, threshold: int | None = None, range_filter=None) -> str:
-    out = job_dir(spark, name)
+def _ingest(spark: SparkSession, data_dir: str, name: str, outputs, threshold: int | None = None, range_filter=None, run: str | None = None) -> str:
+    out = job_dir(spark, name, run)
     ingest_items(spark, _source(spark, data_dir), f"{out}/tables", f"{out}/checkpoint", outputs, threshold, range_filter=range_filter)
     return f"{out}/tables"
 
 
-def _counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _counts(spark: SparkSession, data_dir: str, name: str, run: str | None = None) -> DataFrame:
     """Per-micro-batch counts ``batch_id, item, freq, epoch_id`` of the whole stream."""
-    return read_output(spark, _ingest(spark, data_dir, name, ("counts",)), "counts")
+    return read_output(spark, _ingest(spark, data_dir, name, ("counts",), run=run), "counts")
 
 
 def _range_freqs(counts: DataFrame) -> DataFrame:
@@ -68,81 +72,81 @@ def _draws(spark: SparkSession, data_dir: str, depth: int = DEPTH):
     return load_draws(spark, read_table(spark, data_dir, "hash_draws"), depth)
 
 
-def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_item_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Typed items ``batch_id, received_at, item``; rows without an item go to
     the quarantine table written alongside."""
-    tables = _ingest(spark, data_dir, "read_item_stream", ("items", "quarantine"))
+    tables = _ingest(spark, data_dir, "read_item_stream", ("items", "quarantine"), run=run)
     return read_output(spark, tables, "items").drop("epoch_id")
 
 
-def item_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_line_quarantine(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Rows without an item: ``batch_id, received_at, line, reason``."""
-    tables = _ingest(spark, data_dir, "item_line_quarantine", ("quarantine",))
+    tables = _ingest(spark, data_dir, "item_line_quarantine", ("quarantine",), run=run)
     return read_output(spark, tables, "quarantine").drop("epoch_id")
 
 
-def batch_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_item_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``batch_id, item, freq``: item counts per receiver batch, stored per
     micro-batch (a replay overwrites its folder) and summed over them."""
-    counts = _counts(spark, data_dir, "batch_item_counts")
+    counts = _counts(spark, data_dir, "batch_item_counts", run)
     return counts.groupBy("batch_id", "item").agg(F.sum("freq").alias("freq"))
 
 
-def _admitted(spark: SparkSession, data_dir: str, name: str, threshold: int) -> DataFrame:
+def _admitted(spark: SparkSession, data_dir: str, name: str, threshold: int, run: str | None = None) -> DataFrame:
     """Ingest up to the cut-off and store the admitted per-batch counts as a
     table, which every later statistic reads instead of re-deriving it."""
-    tables = _ingest(spark, data_dir, name, ("counts", "batch_rows", "quarantine"), threshold=threshold)
+    tables = _ingest(spark, data_dir, name, ("counts", "batch_rows", "quarantine"), threshold=threshold, run=run)
     counts = read_output(spark, tables, "counts").groupBy("batch_id", "item").agg(F.sum("freq").alias("freq"))
-    return write_table(fq.stream_prefix(counts, threshold), f"{tables}/admitted")
+    return write_table(fq.stream_prefix(counts, threshold), job_dir(spark, "admitted"))
 
 
-def stream_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prefix(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Item counts of the receiver batches admitted before the ten-million
     item cut-off (a batch is taken whole); reading stops once the cut-off is
     reached or the source ends."""
-    return _admitted(spark, data_dir, "stream_prefix", THRESHOLD)
+    return _admitted(spark, data_dir, "stream_prefix", THRESHOLD, run)
 
 
-def stream_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_length(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``n_items``: running number of items, a one-group streaming count."""
-    out = job_dir(spark, "stream_length")
+    out = job_dir(spark, "stream_length", run)
     items = parse_item_lines(_source(spark, data_dir)).where(F.col("item").isNotNull())
     agg = items.agg(F.count(F.lit(1)).alias("n_items"))
     return snapshot_aggregate(spark, agg, f"{out}/result", f"{out}/checkpoint", "n_items BIGINT")
 
 
-def filter_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_range(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``batch_id, item`` of every row whose item lies in [5, 200]."""
-    tables = _ingest(spark, data_dir, "filter_range", ("items",), range_filter=(LEFT, RIGHT))
+    tables = _ingest(spark, data_dir, "filter_range", ("items",), range_filter=(LEFT, RIGHT), run=run)
     return read_output(spark, tables, "items").select("batch_id", "item")
 
 
-def item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_frequencies(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``item, freq`` for every distinct item."""
-    return fq.item_frequencies(_counts(spark, data_dir, "item_frequencies"), weight="freq")
+    return fq.item_frequencies(_counts(spark, data_dir, "item_frequencies", run), weight="freq")
 
 
-def range_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_frequencies(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``item, freq`` for every distinct item in [5, 200]."""
-    return _range_freqs(_counts(spark, data_dir, "range_frequencies"))
+    return _range_freqs(_counts(spark, data_dir, "range_frequencies", run))
 
 
-def range_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_item_count(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``n_range``: items in [5, 200], a one-group streaming count."""
-    out = job_dir(spark, "range_item_count")
+    out = job_dir(spark, "range_item_count", run)
     items = parse_item_lines(_source(spark, data_dir)).where(fq.in_range(LEFT, RIGHT))
     agg = items.agg(F.count(F.lit(1)).alias("n_range"))
     return snapshot_aggregate(spark, agg, f"{out}/result", f"{out}/checkpoint", "n_range BIGINT")
 
 
-def range_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_distinct_count(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``n_distinct``: exact number of distinct values in [5, 200]."""
-    return fq.distinct_count(_range_freqs(_counts(spark, data_dir, "range_distinct_count")))
+    return fq.distinct_count(_range_freqs(_counts(spark, data_dir, "range_distinct_count", run)))
 
 
-def batch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_statistics(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Per receiver batch: rows, items, items in range, distinct in range."""
-    tables = _ingest(spark, data_dir, "batch_statistics", ("counts", "batch_rows"))
+    tables = _ingest(spark, data_dir, "batch_statistics", ("counts", "batch_rows"), run=run)
     rows = read_output(spark, tables, "batch_rows").groupBy("batch_id").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_items").alias("n_items")
     )
@@ -163,17 +167,17 @@ def batch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_sketch(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The 5 × 64 Count Sketch of the in-range items, kept as streaming state
     of at most 320 cells and written as a table."""
     draws = _draws(spark, data_dir)
-    out = job_dir(spark, "count_sketch")
+    out = job_dir(spark, "count_sketch", run)
     items = parse_item_lines(_source(spark, data_dir)).where(fq.in_range(LEFT, RIGHT)).select("item")
     agg = sk.count_sketch(items, draws, WIDTH)
     sketch = snapshot_aggregate(
         spark, agg, f"{out}/state", f"{out}/checkpoint", "row_idx INT, bucket INT, counter BIGINT, mass BIGINT"
     )
-    return write_table(sketch, f"{out}/sketch")
+    return write_table(sketch, f"{job_dir(spark, 'count_sketch')}/sketch")
 
 
 def exact_f2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,21 +284,21 @@ def sketch_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         sketches.unpersist()
 
 
-def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_items(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``item, est_freq`` of the frequent in-range values, from a streaming
     Misra-Gries summary of 1,000 counters: every value with at least 2% of
     the in-range items is reported, none below 0.5%, each estimate within
     0.1% of n_range."""
-    out = job_dir(spark, "approx_frequent_items")
+    out = job_dir(spark, "approx_frequent_items", run)
     items = parse_item_lines(_source(spark, data_dir)).where(fq.in_range(LEFT, RIGHT)).select("item")
     frequent_items_stream(spark, items, f"{out}/state", f"{out}/checkpoint")
     return frequent_items_result(spark, f"{out}/state")
 
 
-def approx_range_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_range_distinct_count(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``n_distinct_estimate``: HyperLogLog estimate (1% relative standard
     deviation) of the distinct in-range values, as fixed-size streaming state."""
-    out = job_dir(spark, "approx_range_distinct_count")
+    out = job_dir(spark, "approx_range_distinct_count", run)
     items = parse_item_lines(_source(spark, data_dir)).where(fq.in_range(LEFT, RIGHT))
     agg = items.agg(F.approx_count_distinct("item", rsd=0.01).cast("bigint").alias("n_distinct_estimate"))
     return snapshot_aggregate(spark, agg, f"{out}/result", f"{out}/checkpoint", "n_distinct_estimate BIGINT")
@@ -323,23 +327,23 @@ def stream_statistics(counts: DataFrame, draws, width: int, left: int, right: in
     return summary, table
 
 
-def _report(spark: SparkSession, data_dir: str, name: str):
+def _report(spark: SparkSession, data_dir: str, name: str, run: str | None = None):
     check_stream_parameters(DEPTH, WIDTH, LEFT, RIGHT, TOP_K)
     draws = _draws(spark, data_dir)
-    counts = _admitted(spark, data_dir, name, THRESHOLD)
+    counts = _admitted(spark, data_dir, name, THRESHOLD, run)
     return stream_statistics(counts, draws, WIDTH, LEFT, RIGHT, TOP_K)
 
 
-def stream_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_statistics_report(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Summary of the admitted prefix of the stream, written as a table."""
-    summary, _ = _report(spark, data_dir, "stream_statistics_report")
+    summary, _ = _report(spark, data_dir, "stream_statistics_report", run)
     return write_table(summary, f"{job_dir(spark, 'stream_statistics_report')}/summary")
 
 
-def stream_top_k_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_k_report(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Top ten in-range items of the admitted prefix with sketch estimates,
     written as a table."""
-    _, table = _report(spark, data_dir, "stream_top_k_report")
+    _, table = _report(spark, data_dir, "stream_top_k_report", run)
     return write_table(table, f"{job_dir(spark, 'stream_top_k_report')}/top_items")
 
 
@@ -371,10 +375,10 @@ def stream_statistics_job(
         available_now=available_now, processing_time=processing_time,
     )
     counts = read_output(spark, tables, "counts").groupBy("batch_id", "item").agg(F.sum("freq").alias("freq"))
-    admitted = write_table(fq.stream_prefix(counts, threshold), f"{tables}/admitted")
+    admitted = write_table(fq.stream_prefix(counts, threshold), job_dir(spark, "admitted"))
     summary, top = stream_statistics(admitted, draws, width, left, right, k)
-    run = job_dir(spark, "stream_statistics")
-    return write_table(summary, f"{run}/summary"), write_table(top, f"{run}/top_items")
+    report = f"{out_dir}/reports/{uuid.uuid4().hex}"
+    return write_table(summary, f"{report}/summary"), write_table(top, f"{report}/top_items")
 
 
 def socket_stream_statistics_job(

@@ -22,7 +22,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from trisketch.operators.frequency import admitted_batches
 from trisketch.sources.item_lines import parse_item_lines
 from trisketch.streaming.runner import run_until_done
 
@@ -60,11 +62,15 @@ def _create_empty(spark: SparkSession, out_dir: str, name: str) -> None:
 
 @dataclass
 class IngestProgress:
-    """Items seen so far, kept for the length cut-off."""
+    """Items seen by each micro-batch, kept for the length cut-off.  A replayed
+    micro-batch replaces its own number, so none counts twice."""
 
-    items: int = 0
     threshold: int | None = None
-    batches: list[int] = field(default_factory=list)
+    items_by_epoch: dict[int, int] = field(default_factory=dict)
+
+    @property
+    def items(self) -> int:
+        return sum(self.items_by_epoch.values())
 
     def reached(self) -> bool:
         return self.threshold is not None and self.items >= self.threshold
@@ -87,10 +93,14 @@ def ingest_items(
     before any range filter.  ``range_filter`` keeps only items in
     ``[left, right]`` in the ``items`` table.
 
-    The stop rule is checked between micro-batches, so the last batch is
-    taken whole; exact admission by receiver batch is decided later from the
-    stored tables.  Resuming with the same ``checkpoint`` and ``out_dir``
-    continues where a stopped or failed run ended."""
+    Once the threshold is reached, the receiver batch that crosses it is the
+    last one to be admitted; more rows can only move that point forward in
+    time, never back.  The query then goes on from its checkpoint with just
+    the rows up to that batch, so late rows of admitted batches are all read
+    and the rest of the source is pruned.  A live source (not
+    ``available_now``) has no end and stops at once.  Resuming with the same
+    ``checkpoint`` and ``out_dir`` continues where a stopped or failed run
+    ended."""
     outputs = tuple(outputs)
     if threshold is not None and "batch_rows" not in outputs:
         outputs = outputs + ("batch_rows",)
@@ -101,18 +111,24 @@ def ingest_items(
         _create_empty(spark, out_dir, name)
     progress = IngestProgress(threshold=threshold)
     if threshold is not None and "batch_rows" in outputs:
-        done = read_output(spark, out_dir, "batch_rows").agg(F.sum("n_items")).first()[0]
-        progress.items = int(done or 0)
+        done = read_output(spark, out_dir, "batch_rows").groupBy(EPOCH).agg(F.sum("n_items").alias("n"))
+        progress.items_by_epoch = {r[EPOCH]: r["n"] for r in done.collect()}
+
+    def last_admitted() -> int:
+        totals = read_output(spark, out_dir, "batch_rows").groupBy("batch_id").agg(F.sum("n_items").alias("n_items"))
+        return admitted_batches(totals, threshold).agg(F.max("batch_id")).first()[0]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        if progress.reached():
-            # the cut-off was reached by an earlier micro-batch: this one is
-            # not read, whatever the stop request's timing
-            return
         lines = batch.select(
             F.coalesce(F.col("batch_id"), F.lit(epoch_id).cast("bigint")).alias("batch_id"), "received_at", "line"
         )
-        parsed = parse_item_lines(lines).persist()
+        if progress.reached():
+            lines = lines.where(F.col("batch_id") <= last_admitted())
+        parsed = parse_item_lines(lines)
+        reused = len(outputs) > 1
+        if reused:
+            # the text of a row with an item is not needed again
+            parsed = parsed.withColumn("line", F.when(F.col("item").isNull(), F.col("line"))).persist()
         try:
             has_item = F.col("item").isNotNull()
             if "items" in outputs:
@@ -130,16 +146,21 @@ def ingest_items(
                 write_epoch(rows, f"{out_dir}/batch_rows", epoch_id)
                 if threshold is not None:
                     n = read_output(spark, out_dir, "batch_rows").where(F.col(EPOCH) == epoch_id).agg(F.sum("n_items")).first()[0]
-                    progress.items += int(n or 0)
-            progress.batches.append(epoch_id)
+                    progress.items_by_epoch[epoch_id] = int(n or 0)
         finally:
-            parsed.unpersist()
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    run_until_done(query, progress.reached)
+            if reused:
+                parsed.unpersist()
+
+    def start(rows: DataFrame) -> StreamingQuery:
+        writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        return writer.start()
+
+    if not progress.reached():
+        run_until_done(start(stream), progress.reached)
+    if progress.reached() and available_now:
+        run_until_done(start(stream.where(F.col("batch_id") <= last_admitted())))
     return progress

@@ -13,30 +13,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.streaming.ingest import EPOCH, write_epoch
+from trisketch.streaming.ingest import EPOCH
 from trisketch.streaming.runner import run_until_done
 
 
+#: States are kept in two folders, by the micro-batch's number modulo 2.
+SLOT = "slot"
+
+
+def write_state(df: DataFrame, path: str, epoch_id: int) -> None:
+    """Write a micro-batch's whole state over that of the one before last.
+    Readers select by ``epoch_id``, as an empty state replaces nothing."""
+    (
+        df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
+        .withColumn(SLOT, F.lit(epoch_id % 2))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SLOT)
+        .parquet(path)
+    )
+
+
 def latest_epoch(table: DataFrame) -> DataFrame:
     """Rows of the last micro-batch written to a complete-mode table."""
     last = table.agg(F.max(EPOCH)).scalar()
-    return table.where(F.col(EPOCH) == last).drop(EPOCH)
+    return table.where(F.col(EPOCH) == last).drop(EPOCH, SLOT)
 
 
 def snapshot_aggregate(spark: SparkSession, aggregate: DataFrame, out_dir: str, checkpoint: str, schema: str) -> DataFrame:
     """Run a bounded streaming aggregate to the end of its source and return
-    its final result.  Each micro-batch replaces its own folder of the
-    complete result, so a replayed batch rewrites the same rows."""
-    spark.createDataFrame([], f"{schema}, {EPOCH} BIGINT").write.mode("ignore").partitionBy(EPOCH).parquet(out_dir)
+    its final result.  Each micro-batch writes the complete result, so a
+    replayed one rewrites the same rows."""
+    spark.createDataFrame([], f"{schema}, {EPOCH} BIGINT, {SLOT} INT").write.mode("ignore").partitionBy(SLOT).parquet(out_dir)
     query = (
         aggregate.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, epoch_id: write_epoch(df, out_dir, epoch_id))
+        .foreachBatch(lambda df, epoch_id: write_state(df, out_dir, epoch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_until_done(query)
-    return latest_epoch(spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(out_dir))
+    return latest_epoch(spark.read.schema(f"{schema}, {EPOCH} BIGINT, {SLOT} INT").parquet(out_dir))
 
 
 def misra_gries_threshold(support: float, noise: float, counters: int) -> float:
@@ -70,14 +87,14 @@ def frequent_items_stream(
     if counters < 1:
         raise ValueError("counters must be at least 1")
     summary_dir, total_dir = f"{out_dir}/summary", f"{out_dir}/total"
-    spark.createDataFrame([], f"item BIGINT, cnt BIGINT, {EPOCH} BIGINT").write.mode("ignore").partitionBy(EPOCH).parquet(summary_dir)
-    spark.createDataFrame([], f"n BIGINT, {EPOCH} BIGINT").write.mode("ignore").partitionBy(EPOCH).parquet(total_dir)
+    spark.createDataFrame([], f"item BIGINT, cnt BIGINT, {EPOCH} BIGINT, {SLOT} INT").write.mode("ignore").partitionBy(SLOT).parquet(summary_dir)
+    spark.createDataFrame([], f"n BIGINT, {EPOCH} BIGINT, {SLOT} INT").write.mode("ignore").partitionBy(SLOT).parquet(total_dir)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        totals = spark.read.schema(f"n BIGINT, {EPOCH} BIGINT").parquet(total_dir).where(F.col(EPOCH) < epoch_id)
+        totals = spark.read.schema(f"n BIGINT, {EPOCH} BIGINT, {SLOT} INT").parquet(total_dir).where(F.col(EPOCH) < epoch_id)
         prev = totals.orderBy(F.col(EPOCH).desc()).limit(1).collect()
         prev_epoch, prev_n = (int(prev[0][EPOCH]), int(prev[0]["n"])) if prev else (None, 0)
-        state = spark.read.schema(f"item BIGINT, cnt BIGINT, {EPOCH} BIGINT").parquet(summary_dir)
+        state = spark.read.schema(f"item BIGINT, cnt BIGINT, {EPOCH} BIGINT, {SLOT} INT").parquet(summary_dir)
         state = state.where(F.col(EPOCH) == F.lit(prev_epoch)) if prev_epoch is not None else state.limit(0)
         batch_counts = batch.groupBy("item").agg(F.count(F.lit(1)).alias("cnt")).persist()
         try:
@@ -87,8 +104,8 @@ def frequent_items_stream(
             if cut:
                 c = int(cut[0]["cnt"])
                 merged = merged.where(F.col("cnt") > c).select("item", (F.col("cnt") - c).alias("cnt"))
-            write_epoch(merged, summary_dir, epoch_id)
-            write_epoch(spark.createDataFrame([(prev_n + int(n_batch),)], "n BIGINT"), total_dir, epoch_id)
+            write_state(merged, summary_dir, epoch_id)
+            write_state(spark.createDataFrame([(prev_n + int(n_batch),)], "n BIGINT"), total_dir, epoch_id)
         finally:
             batch_counts.unpersist()
 
@@ -102,8 +119,8 @@ def frequent_items_result(spark: SparkSession, out_dir: str, support: float = 0.
     """``item, est_freq`` from the latest summary: entries at or above the
     Misra-Gries report threshold."""
     tau = misra_gries_threshold(support, noise, counters)
-    totals = spark.read.schema(f"n BIGINT, {EPOCH} BIGINT").parquet(f"{out_dir}/total")
-    summary = spark.read.schema(f"item BIGINT, cnt BIGINT, {EPOCH} BIGINT").parquet(f"{out_dir}/summary")
+    totals = spark.read.schema(f"n BIGINT, {EPOCH} BIGINT, {SLOT} INT").parquet(f"{out_dir}/total")
+    summary = spark.read.schema(f"item BIGINT, cnt BIGINT, {EPOCH} BIGINT, {SLOT} INT").parquet(f"{out_dir}/summary")
     last = totals.agg(F.max(EPOCH)).scalar()
     n = totals.where(F.col(EPOCH) == last).agg(F.max("n")).scalar()
     return summary.where((F.col(EPOCH) == last) & (F.col("cnt") >= F.lit(tau) * n)).select(
