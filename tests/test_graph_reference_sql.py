@@ -21,7 +21,7 @@ GRAPH_JOBS = [
     "vertex_triangle_counts",
     "local_clustering",
     "graph_transitivity",
-    "edge_triangle_support",
+    "edge_triangle_support", "triangle_count_by_degree_bucket",
     "triangles_per_color",
     "approx_triangles_by_color",
     "color_estimate_runs",

@@ -156,6 +156,28 @@ def graph_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def triangle_count_by_degree_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where hub skew puts the work: ``graph_id, min_degree, n_vertices,
+    wedges, triangles`` by the degree band (a power of two) of the
+    lowest-ranked vertex of each wedge and triangle."""
+    _, canon = _canon(spark, data_dir)
+    own = triangles.closing_sets(canon).groupBy("graph_id", F.col("u").alias("vertex")).agg(
+        F.count(F.lit(1)).alias("n_up"), F.sum(F.coalesce(F.greatest(F.size("common"), F.lit(0)), F.lit(0))).alias("triangles")
+    )
+    pairs = F.expr("CAST(CAST(n_up AS DECIMAL(19, 0)) * (n_up - 1) / 2 AS DECIMAL(38, 0))")
+    band = F.expr("shiftleft(CAST(1 AS BIGINT), length(bin(degree)) - 1)")
+    return (
+        graph.vertex_degrees(canon)
+        .join(own, ["graph_id", "vertex"], "left")
+        .groupBy("graph_id", band.alias("min_degree"))
+        .agg(
+            F.count(F.lit(1)).alias("n_vertices"),
+            F.coalesce(F.sum(pairs), F.lit(0)).cast("bigint").alias("wedges"),
+            F.coalesce(F.sum("triangles"), F.lit(0)).cast("bigint").alias("triangles"),
+        )
+    )
+
+
 def edge_triangle_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles containing each canonical edge (0 allowed)."""
     _, canon = _canon(spark, data_dir)
