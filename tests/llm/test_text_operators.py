@@ -132,6 +132,21 @@ def test_recurring_lines_go_and_own_lines_stay(spark):
     assert all(found[i] == rows[i][1].split("\n")[0] for i in range(1, 8))
 
 
+def test_recurring_passages_go_from_inside_long_lines(spark):
+    rng = random.Random(8)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) + "." * (k % 11 == 10) for k in range(n))
+
+    passage = "Opening words here. " + prose(77)
+    own = [(prose(33), prose(44)) for _ in range(6)]
+    rows = [(i, f"title\n{a} {passage} {b}\nend") for i, (a, b) in enumerate(own)]
+    alone = [(50, prose(60) + "  \t"), (51, "x" * 400), (52, "a b " + "y" * 300 + " c "), (53, "q. " * 90)]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows + alone, DOCS)).collect()}
+    assert found[0] == rows[0][1] and all(found[i] == text for i, text in alone)
+    assert all(found[i] == f"title\n{a} {b}\nend" for i, (a, b) in list(enumerate(own))[1:])
+
+
 def test_licence_templates():
     def labels(text):
         return {a for a, _, _ in licences.licence_spans(licences.plain_words(text))}

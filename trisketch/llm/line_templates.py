@@ -4,9 +4,10 @@ As in log parsing, a line descends a tree of fixed depth: its number of tokens,
 then its leading tokens.  Tokens holding a digit are variable fields.  Below
 the leaf a template fixes the remaining tokens except for one region (a third
 of them), which is variable too, so lines that differ in a name, a date or a
-number still share a template.  Each document after the first loses the lines
-whose template recurs; the first one, by id, keeps them, so no wording is lost
-from the corpus.
+number still share a template.  A long line is a paragraph, and passages recur inside
+it: there every sentence counts as a line, and its template fixes all tokens.
+Each document after the first loses the lines whose template recurs; the first
+one, by id, keeps them, so no wording is lost from the corpus.
 """
 
 from __future__ import annotations
@@ -24,9 +25,17 @@ REGIONS = 3
 SHORT_TOKENS = 8
 MIN_DOCS = 2
 SHORT_MIN_DOCS = 10
+#: Characters from which on a line is taken sentence by sentence.
+LONG_LINE = 200
+#: A sentence together with shorter ones than SHORT_TOKENS words before it and,
+#: at the end of the line, after it; these parts make up the whole line.
+SENTENCE = (
+    rf"(?s)\s*+(?:\S++\s++){{{SHORT_TOKENS - 1}}}.*?(?:[.!?](?=\s|\z)\s*+|\z)"
+    rf"(?:(?:\S++\s++){{0,{SHORT_TOKENS - 2}}}\S*+\z)?|.+"
+)
 
 
-def template_keys(line: Column) -> Column:
+def template_keys(line: Column, is_sentence: bool = False) -> Column:
     """Keys of the templates that a line fits; a blank line has none."""
     tokens = F.array_remove(F.split(F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>"), r"\s+"), "")
 
@@ -40,13 +49,32 @@ def template_keys(line: Column) -> Column:
             after = F.slice(t, width * (region + 1) + LEADING_TOKENS + 1, n)
             return F.xxhash64(n, F.lit(region), head, before, after)
 
-        whole = F.array(F.xxhash64(n, t).bitwiseOR(F.lit(1)))
-        parts = F.array(*[F.shiftleft(F.shiftright(without(r), 1), 1) for r in range(REGIONS)])
-        return F.when(n == 0, F.array().cast("array<bigint>")).when(n < SHORT_TOKENS, whole).otherwise(parts)
+        whole = F.xxhash64(n, t)
+        fixed = [whole] if is_sentence else [without(r) for r in range(REGIONS)]
+        parts = F.array(*[F.shiftleft(F.shiftright(key, 1), 1) for key in fixed])
+        return F.when(n == 0, F.array().cast("array<bigint>")).when(n < SHORT_TOKENS, F.array(whole.bitwiseOR(F.lit(1)))).otherwise(parts)
 
     return F.flatten(F.transform(F.array(tokens), of_tokens))
 
 
+def sentences(line: Column) -> Column:
+    """Parts of a long line that count as lines of their own."""
+    return F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0))
+
+
+def line_keys(line: Column) -> Column:
+    """Keys of a line's templates, or of those of its sentences."""
+    by_sentence = F.flatten(F.transform(sentences(line), lambda part: template_keys(part, is_sentence=True)))
+    return F.when(F.length(line) > LONG_LINE, by_sentence).otherwise(template_keys(line))
+
+
+def without_templates(line: Column, dropped: Column) -> Column:
+    """What a line keeps when the ``dropped`` templates go; NULL for nothing."""
+    kept = F.filter(sentences(line), lambda part: ~F.arrays_overlap(template_keys(part, is_sentence=True), dropped))
+    short = F.when(~F.arrays_overlap(template_keys(line), dropped), line)
+    return F.when(F.length(line) > LONG_LINE, F.nullif(F.array_join(kept, ""), F.lit(""))).otherwise(short)
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with recurring lines taken out of ``text_col``; every row and
     every other column stays.
@@ -56,7 +84,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     though their lines count.
     """
     lines = F.split(F.col(text_col), "\n")
-    templates = F.array_distinct(F.flatten(F.transform(lines, template_keys)))
+    templates = F.array_distinct(F.flatten(F.transform(lines, line_keys)))
     keys = stored(docs.sparkSession, docs.select(F.col(id_col).alias("line_doc"), F.explode(templates).alias("template")), "line_templates")
     is_short = F.col("template").bitwiseAND(F.lit(1)) == 1
     recurring = (
@@ -66,7 +94,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     repeated = keys.join(recurring, "template").where(F.col("line_doc") > F.col("first_doc"))
     dropped = repeated.groupBy("line_doc").agg(F.collect_set("template").alias("dropped_templates"))
-    kept = F.filter(lines, lambda line: ~F.arrays_overlap(template_keys(line), F.col("dropped_templates")))
+    kept = F.filter(F.transform(lines, lambda line: without_templates(line, F.col("dropped_templates"))), F.isnotnull)
     text = F.when(F.col("dropped_templates").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(dropped, docs[id_col] == dropped["line_doc"], "left")
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
