@@ -30,14 +30,19 @@ LONG_LINE = 200
 #: A sentence together with shorter ones than SHORT_TOKENS words before it and,
 #: at the end of the line, after it; these parts make up the whole line.
 SENTENCE = (
-    rf"(?s)\s*+(?:\S++\s++){{{SHORT_TOKENS - 1}}}.*?(?:[.!?](?=\s|\z)\s*+|\z)"
+    rf"(?s)\s*+(?:\S++\s++){{{SHORT_TOKENS - 1}}}[^.!?]*+(?:[.!?]++(?!\s|\z)[^.!?]*+)*+(?:[.!?]++\s*+|\z)"
     rf"(?:(?:\S++\s++){{0,{SHORT_TOKENS - 2}}}\S*+\z)?|.+"
 )
 
 
-def template_keys(line: Column, is_sentence: bool = False) -> Column:
+def generalised(line: Column) -> Column:
+    """A line with its variable fields blanked out."""
+    return F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
+
+
+def template_keys(line: Column) -> Column:
     """Keys of the templates that a line fits; a blank line has none."""
-    tokens = F.array_remove(F.split(F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>"), r"\s+"), "")
+    tokens = F.array_remove(F.split(generalised(line), r"\s+"), "")
 
     def of_tokens(t: Column) -> Column:
         n = F.size(t)
@@ -49,10 +54,9 @@ def template_keys(line: Column, is_sentence: bool = False) -> Column:
             after = F.slice(t, width * (region + 1) + LEADING_TOKENS + 1, n)
             return F.xxhash64(n, F.lit(region), head, before, after)
 
-        whole = F.xxhash64(n, t)
-        fixed = [whole] if is_sentence else [without(r) for r in range(REGIONS)]
-        parts = F.array(*[F.shiftleft(F.shiftright(key, 1), 1) for key in fixed])
-        return F.when(n == 0, F.array().cast("array<bigint>")).when(n < SHORT_TOKENS, F.array(whole.bitwiseOR(F.lit(1)))).otherwise(parts)
+        whole = F.array(F.xxhash64(n, t).bitwiseOR(F.lit(1)))
+        parts = F.array(*[F.shiftleft(F.shiftright(without(r), 1), 1) for r in range(REGIONS)])
+        return F.when(n == 0, F.array().cast("array<bigint>")).when(n < SHORT_TOKENS, whole).otherwise(parts)
 
     return F.flatten(F.transform(F.array(tokens), of_tokens))
 
@@ -62,15 +66,19 @@ def sentences(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0))
 
 
+def sentence_key(part: Column) -> Column:
+    """Key of the one template that a sentence fits."""
+    return F.shiftleft(F.shiftright(F.xxhash64(generalised(F.btrim(part, F.lit(" \t\r")))), 1), 1)
+
+
 def line_keys(line: Column) -> Column:
     """Keys of a line's templates, or of those of its sentences."""
-    by_sentence = F.flatten(F.transform(sentences(line), lambda part: template_keys(part, is_sentence=True)))
-    return F.when(F.length(line) > LONG_LINE, by_sentence).otherwise(template_keys(line))
+    return F.when(F.length(line) > LONG_LINE, F.transform(sentences(line), sentence_key)).otherwise(template_keys(line))
 
 
 def without_templates(line: Column, dropped: Column) -> Column:
     """What a line keeps when the ``dropped`` templates go; NULL for nothing."""
-    kept = F.filter(sentences(line), lambda part: ~F.arrays_overlap(template_keys(part, is_sentence=True), dropped))
+    kept = F.filter(sentences(line), lambda part: ~F.array_contains(dropped, sentence_key(part)))
     short = F.when(~F.arrays_overlap(template_keys(line), dropped), line)
     return F.when(F.length(line) > LONG_LINE, F.nullif(F.array_join(kept, ""), F.lit(""))).otherwise(short)
 
