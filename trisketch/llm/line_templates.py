@@ -37,7 +37,8 @@ SENTENCE = (
 
 def generalised(line: Column) -> Column:
     """A line with its variable fields blanked out."""
-    return F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
+    blanked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
+    return F.when(line.rlike("[0-9]"), blanked).otherwise(line)
 
 
 def template_keys(line: Column) -> Column:
@@ -77,10 +78,12 @@ def line_keys(line: Column) -> Column:
 
 
 def without_templates(line: Column, dropped: Column) -> Column:
-    """What a line keeps when the ``dropped`` templates go; NULL for nothing."""
-    kept = F.filter(sentences(line), lambda part: ~F.array_contains(dropped, sentence_key(part)))
-    short = F.when(~F.arrays_overlap(template_keys(line), dropped), line)
-    return F.when(F.length(line) > LONG_LINE, F.nullif(F.array_join(kept, ""), F.lit(""))).otherwise(short)
+    """What a line keeps when the ``dropped`` templates go: an array of one
+    text, or of none."""
+    parts = F.filter(sentences(line), lambda part: ~F.array_contains(dropped, sentence_key(part)))
+    long = F.filter(F.array(F.array_join(parts, "")), lambda rest: rest != "")
+    short = F.filter(F.array(line), lambda whole: ~F.arrays_overlap(template_keys(whole), dropped))
+    return F.when(F.length(line) > LONG_LINE, long).otherwise(short)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,7 +105,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     repeated = keys.join(recurring, "template").where(F.col("line_doc") > F.col("first_doc"))
     dropped = repeated.groupBy("line_doc").agg(F.collect_set("template").alias("dropped_templates"))
-    kept = F.filter(F.transform(lines, lambda line: without_templates(line, F.col("dropped_templates"))), F.isnotnull)
+    kept = F.flatten(F.transform(lines, lambda line: without_templates(line, F.col("dropped_templates"))))
     text = F.when(F.col("dropped_templates").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(dropped, docs[id_col] == dropped["line_doc"], "left")
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
