@@ -69,14 +69,17 @@ class Automaton:
     def word_ids(self, words: list[bytes]) -> list[int]:
         """Places of the words in the vocabulary, -1 for words outside."""
         known = self.known
-        if new := [w for w in set(words) if w not in known]:
+        ids = list(map(known.get, words))
+        if None in ids:
             if len(known) > 500_000:
                 known.clear()
-                new = list(set(words))
+            new = list({w for w, i in zip(words, ids) if i is None})
             hashed = np.fromiter(map(word_hash, new), np.int64, len(new))
             at = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
-            known.update(zip(new, np.where(self.hashes[at] == hashed, at, -1).tolist()))
-        return [known[w] for w in words]
+            found = dict(zip(new, np.where(self.hashes[at] == hashed, at, -1).tolist()))
+            known.update(found)
+            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
+        return ids
 
     def step(self, state: int, word: int) -> tuple[int, float]:
         """Next state and log10 probability of a word of the vocabulary."""
@@ -131,6 +134,20 @@ class Automaton:
         self.history = history
         self.backoff |= {s: log10(max(1 - kept[s], 1e-9) / max(1 - shorter[s], 1e-9)) for s in kept}
 
+    def skip_idle_states(self) -> None:
+        """A state without arcs only passes on to its failure state, at no
+        cost: arcs now lead past such states.  Comes after the last level."""
+
+        def past(state: int) -> int:
+            while state and state not in self.backoff:
+                state = self.failure.get(state, 0)
+            return state
+
+        self.arcs = {arc: (past(after), log_p) for arc, (after, log_p) in self.arcs.items()}
+        self.falls = {s: (cost, past(self.failure.get(s, 0))) for s, cost in self.backoff.items()}
+        self.after_word = [past(word + 1) for word in range(len(self.log_word))]
+        self.start = past(self.start)
+
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n): how often each word's hash occurs; a text's end is a word."""
@@ -192,13 +209,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> Da
     for order in range(2, ORDER + 1):
         longer = longer_ngrams(training, automaton).where(F.col("n") >= max(2.0, NGRAM_SHARE * tokens))
         automaton.extend(longer.toPandas(), last=order == ORDER)
+    automaton.skip_idle_states()
     automaton.known.clear()
     shared = spark.sparkContext.broadcast(automaton)
 
     def traversed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = shared.value
-        arc_of, log_word = own.arcs.get, own.log_word
-        fall = {s: (own.backoff.get(s, 0.0), own.failure.get(s, 0)) for s in own.backoff.keys() | own.failure.keys()}.get
+        arc_of, falls, log_word, after_word = own.arcs.get, own.falls, own.log_word, own.after_word
         plain = np.array([*own.log_plain, 0.0])  # the last is for words outside
         for batch in batches:
             rows = []
@@ -218,10 +235,10 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> Da
                             state, log_p = arc
                             score += log_p
                             break
-                        cost, state = fall(state, (0.0, 0))
+                        cost, state = falls[state]
                         score += cost
                     else:
-                        state = word + 1
+                        state = after_word[word]
                         score += log_word[word]
                 rows.append((len(ids), float(plain[ids].sum()), score, rare))
             found = pd.DataFrame(rows, columns=["n_tokens", "base", "partial", "rare"])
