@@ -6,7 +6,7 @@ from tests.helpers import assert_same, duck, duck_rows, sf_dir, spark_rows
 from trisketch.plans import collectors
 from trisketch.plans.reference_sql import reference_sql
 
-JOBS = ["merge_sketches", "merged_sketch_f2", "collector_f2_by_interval", "collector_sketch_audit"]
+JOBS = ["merge_sketches", "merged_sketch_f2", "collector_f2_by_interval", "collector_sketch_audit", "collector_similarity"]
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -11,9 +11,10 @@ coefficients) are added together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.functions.medians import upper_median
 from trisketch.operators.sketch import CELL
 
 DELTA_KEY = ["collector_id", "interval_start", "width", "row_idx", "bucket"]
@@ -49,6 +50,33 @@ def merged_sketch(valid: DataFrame, keys=("width",)) -> DataFrame:
     )
 
 
+def collector_similarity(valid: DataFrame) -> DataFrame:
+    """How much each collector's traffic resembles everyone else's: ``width,
+    collector_id, depth, similarity``.
+
+    The similarity is the upper median over sketch rows of the cosine between
+    the collector's cells and the summed cells of all other collectors of its
+    width; rows where either side is all zero are left out.  The others' cells
+    are the total minus the collector's own, so its own cells suffice."""
+    cell = ["width", *CELL]
+    own = valid.groupBy(*cell, "collector_id").agg(F.sum("counter").alias("c"))
+    total = own.groupBy(*cell).agg(F.sum("c").alias("t"))
+
+    def dot(a: str, b: str) -> Column:
+        return F.sum(F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)"))
+
+    row_totals = total.groupBy("width", "row_idx").agg(dot("t", "t").alias("tt"))
+    per_row = own.join(total, cell).groupBy("width", "row_idx", "collector_id").agg(dot("c", "c").alias("cc"), dot("c", "t").alias("ct"))
+    others = F.col("tt") - F.col("ct") - F.col("ct") + F.col("cc")
+    cosine = (F.col("ct") - F.col("cc")).cast("double") / F.sqrt(F.col("cc").cast("double") * others.cast("double"))
+    rows = per_row.join(row_totals, ["width", "row_idx"]).select(
+        "width", "collector_id", F.when((F.col("cc") > 0) & (others > 0), cosine).alias("s")
+    )
+    return rows.groupBy("width", "collector_id").agg(
+        F.count("s").cast("int").alias("depth"), upper_median(F.collect_list("s")).alias("similarity")
+    )
+
+
 def collector_audit(deltas: DataFrame) -> DataFrame:
     """Per collector: ``widths`` (ascending), ``n_intervals``, ``n_rows``,
     ``n_repeated_rows`` (rows minus distinct rows) and ``n_corrupt`` (distinct

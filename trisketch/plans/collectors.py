@@ -48,6 +48,12 @@ def collector_f2_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return f2.join(senders, list(keys)).select("width", "interval_start", "collectors", "depth", "f2_estimate")
 
 
+def collector_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spots collectors with unusual traffic: how closely each one's sketch
+    resembles the merged sketch of all others of its width."""
+    return co.collector_similarity(_classified(spark, data_dir).where(F.col("reason").isNull()))
+
+
 def collector_sketch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector: widths used, intervals covered, rows, repeated rows and
     corrupt cells."""
