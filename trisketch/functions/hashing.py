@@ -10,6 +10,7 @@ inside 64 bits for any 64-bit ``x``, which gives the exact value of the formula.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from random import Random
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +73,14 @@ def load_draws(spark: SparkSession, hash_draws: DataFrame | str, count: int, fir
     return draws
 
 
+def random_draws(spark: SparkSession, count: int, seed: int, p: int = DEFAULT_PRIME) -> DataFrame:
+    """A hash-coefficient table of ``count`` draws from ``seed``, for use where
+    no stored table fixes them: the same seed gives the same table."""
+    rng = Random(seed)
+    rows = [(j, rng.randrange(1, p), rng.randrange(p), rng.randrange(1, p), rng.randrange(p)) for j in range(count)]
+    return spark.createDataFrame(rows, "draw_id INT, a1 BIGINT, b1 BIGINT, a2 BIGINT, b2 BIGINT")
+
+
 def mod_hash(x: Column, a: int, b: int, m: int, p: int = DEFAULT_PRIME) -> Column:
     """``((a*x + b) mod p) mod m`` with non-negative mod, as a BIGINT column."""
     check_prime(p)

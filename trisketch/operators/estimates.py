@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, DEFAULT_PRIME, HashDraw, column_hash, edge_part, mod_hash
 from trisketch.operators.coloring import run_table
 from trisketch.operators.graph import GRAPH
-from trisketch.operators.triangles import closing_sets, closing_sets_oriented, orient_edges
+from trisketch.operators.triangles import closing_sets, closing_sets_oriented, count_triangles, orient_edges
 
 LABELS = ["method", "run", "colors", "label"]
 
@@ -120,7 +120,12 @@ def _counts_on_exact_pass(canon: DataFrame, runs, parts, seed: int, by: list, p:
     ``(u, v, w)`` of the exact pass is one row; it counts once for the exact
     total, for each colouring under which its three vertices share a colour,
     and for the partition when its three edges share a part.  The tests are
-    plain arithmetic on the three ids, summed per graph in one aggregate."""
+    plain arithmetic on the three ids, summed per graph in one aggregate.
+    The exact total alone needs no row per triangle."""
+    if not runs and parts is None:
+        return count_triangles(canon, by).select(
+            *by, F.lit("exact").alias("method"), F.lit(0).alias("run"), F.lit(1).alias("colors"), F.col("triangles").alias("t")
+        )
     tri = closing_sets(canon, by).select(*by, "u", "v", F.explode("common").alias("w"))
     terms = [("exact", 0, 1, F.lit(1))]
     for c, r, d in runs:

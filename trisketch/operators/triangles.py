@@ -177,14 +177,11 @@ def vertex_triangle_counts(canon: DataFrame, keys: Sequence[str] = GRAPH, limits
     with 1; the partial aggregate sums credits map-side before the shuffle.
     """
     keys = list(keys)
-    sets = closing_sets(canon, keys, limits)
-    ends = sets.select(
-        *keys,
-        F.explode(F.array(F.col("u"), F.col("v"))).alias("vertex"),
-        F.size("common").cast("bigint").alias("n"),
-    )
-    thirds = sets.select(*keys, F.explode("common").alias("vertex"), F.lit(1).cast("bigint").alias("n"))
-    return ends.unionByName(thirds).groupBy(*keys, "vertex").agg(F.sum("n").alias("triangles"))
+    closed = F.size("common").cast("bigint")
+    ends = F.transform(F.array("u", "v"), lambda x: F.struct(x.alias("vertex"), closed.alias("n")))
+    thirds = F.transform("common", lambda w: F.struct(w.alias("vertex"), F.lit(1).cast("bigint").alias("n")))
+    credits = closing_sets(canon, keys, limits).select(*keys, F.inline(F.concat(ends, thirds)))
+    return credits.groupBy(*keys, "vertex").agg(F.sum("n").alias("triangles"))
 
 
 def edge_triangle_support(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -194,20 +191,12 @@ def edge_triangle_support(canon: DataFrame, keys: Sequence[str] = GRAPH, limits:
     ``{u, w}`` and ``{v, w}``; edges without triangles keep their own row with 0.
     """
     keys = list(keys)
-    sets = closing_sets(canon, keys, limits)
-    own = sets.select(
-        *keys,
-        F.least("u", "v").alias("src"),
-        F.greatest("u", "v").alias("dst"),
-        F.size("common").cast("bigint").alias("n"),
-    )
-    sides = sets.select(*keys, "u", "v", F.explode("common").alias("w")).select(
-        *keys,
-        F.explode(
-            F.array(
-                F.struct(F.least("u", "w").alias("src"), F.greatest("u", "w").alias("dst")),
-                F.struct(F.least("v", "w").alias("src"), F.greatest("v", "w").alias("dst")),
-            )
-        ).alias("e"),
-    ).select(*keys, "e.src", "e.dst", F.lit(1).cast("bigint").alias("n"))
-    return own.unionByName(sides).groupBy(*keys, "src", "dst").agg(F.sum("n").alias("support"))
+
+    def credit(a: Column, b: Column, n: Column) -> Column:
+        return F.struct(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"), n.cast("bigint").alias("n"))
+
+    u, v = F.col("u"), F.col("v")
+    own = F.array(credit(u, v, F.size("common")))
+    sides = F.flatten(F.transform("common", lambda w: F.array(credit(u, w, F.lit(1)), credit(v, w, F.lit(1)))))
+    credits = closing_sets(canon, keys, limits).select(*keys, F.inline(F.concat(own, sides)))
+    return credits.groupBy(*keys, "src", "dst").agg(F.sum("n").alias("support"))

@@ -8,11 +8,13 @@ with their file, line number and reason, and the edges are counted per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.operators import graph
-from trisketch.plans.graphs import COLORS, RUNS, check_report_parameters, triangle_results
+from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, load_draws, random_draws
+from trisketch.functions.medians import upper_median
+from trisketch.operators import estimates, graph
+from trisketch.plans.graphs import COLORS, REPORT_METHODS, RUNS, check_report_parameters, triangle_results
 from trisketch.plans.output import job_dir, write_table
 from trisketch.sources.edge_text import bad_lines, edge_records, file_line_stats, parse_edge_lines
 from trisketch.sources.tables import read_table
@@ -125,6 +127,45 @@ def edge_file_color_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, f"{out}/report")
 
 
+def edge_text_triangles(spark: SparkSession, path: str, colors: int = COLORS, repetitions: int = RUNS, seed: int = DEFAULT_PARTITION_SEED) -> DataFrame:
+    """Triangles of one graph kept as edge-list text, a file or a folder of
+    files: one row with ``n_edges`` (edge lines), the ``draws`` of the vertex
+    colourings, their ``estimates``, the upper median of these, the estimate by
+    edge parts and the exact count.
+
+    ``seed`` fixes the draws and the parts.  Bad lines go to a quarantine table
+    beside the stored report; text without any edge gives zeros."""
+    check_report_parameters(REPORT_METHODS, colors, repetitions)
+    draws = load_draws(spark, random_draws(spark, repetitions, seed), repetitions)
+    out = job_dir(spark, "edge_text_triangles")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    parsed = parse_edge_lines(lines)
+    write_table(bad_lines(parsed, keep=("file_name",)), f"{out}/quarantine")
+    edges = write_table(edge_records(parsed, keep=()).select(F.lit(0).cast("bigint").alias("graph_id"), "src", "dst"), f"{out}/edges")
+
+    runs = [(colors, j, d) for j, d in enumerate(draws)]
+    whole = spark.range(1).select(F.col("id").alias("graph_id"))
+    found = estimates.triangle_estimates(graph.canonical_edges(edges), whole, runs, colors, True, seed)
+
+    def of(method: str) -> Column:
+        return F.max(F.when(F.col("method") == method, F.col("estimate")))
+
+    by_run = F.array_sort(F.collect_list(F.when(F.col("method") == "colors", F.struct("run", "estimate"))))
+    report = found.agg(
+        F.transform(by_run, lambda r: r["estimate"]).alias("estimates"),
+        of("partitions").alias("partition_estimate"),
+        of("exact").alias("triangles"),
+    ).select(
+        edges.agg(F.count(F.lit(1))).scalar().alias("n_edges"),
+        F.array(*[F.struct(F.lit(d.a1).cast("bigint").alias("a"), F.lit(d.b1).cast("bigint").alias("b")) for d in draws]).alias("draws"),
+        "estimates",
+        upper_median(F.col("estimates")).alias("color_estimate"),
+        "partition_estimate",
+        "triangles",
+    )
+    return write_table(report, f"{out}/report")
+
+
 def edge_file_exact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: edge records and the exact triangle count."""
     joined, out = _file_results(spark, data_dir, "edge_file_exact_triangles", ("exact",), COLORS, 1)
