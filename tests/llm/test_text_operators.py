@@ -1,5 +1,6 @@
 """Text operators against brute force on small made-up rows, with odd ones."""
 
+import functools
 import hashlib
 import math
 import random
@@ -173,22 +174,63 @@ def test_top_k_equals_a_full_search(spark):
             assert by_query[q] == sorted((-sum(map(int.__mul__, own, v)), i) for i, v in whole if i != q)[:7]
 
 
+def plain_model(training):
+    """Probability of a word after a history, None standing for unseen words,
+    by plain counting; and all counts."""
+    texts = [["\n", *(t or "").lower().split(), "\n"] for t in training]
+    counts = Counter((w,) for t in texts for w in t[1:])
+    total, distinct = sum(counts.values()), len(counts)
+    for n in (2, 3):
+        longer = Counter(tuple(t[k : k + n]) for t in texts for k in range(len(t) - n + 1))
+        counts.update({g: c for g, c in longer.items() if c > 1})
+    after = {}
+    for g in counts:
+        after.setdefault(g[:-1], []).append(g[-1])
+
+    def probability(history, word):
+        if not history:
+            return (counts[word,] - 0.6 if (word,) in counts else 0.6 * distinct) / total
+        if (*history, word) in counts:
+            return (counts[*history, word] - 0.6) / counts[history]
+        return backoff(history) * probability(history[1:], word)
+
+    @functools.cache
+    def backoff(history):
+        seen = after.get(history, [])
+        return (1 - sum(probability(history, w) for w in seen)) / (1 - sum(probability(history[1:], w) for w in seen))
+
+    return probability, counts
+
+
+def plain_score(probability, text):
+    words = ["\n", *(text or "").lower().split(), "\n"]
+    return sum(math.log10(probability(tuple(words[max(k - 2, 0) : k]), words[k])) for k in range(1, len(words)))
+
+
 def test_language_model_counts_and_sums_to_one(spark, texts):
     docs = spark.createDataFrame(texts, DOCS)
     training = docs.where("doc_id % 2 = 0")
     counts = Counter(w for i, t in texts if i is not None and i % 2 == 0 for w in [*language_model.spaced_words(t), b"\n"])
     total = sum(counts.values())
+    probability, grams = plain_model([t for i, t in texts if i is not None and i % 2 == 0])
     for r in language_model.score_texts(spark, docs.where("doc_id < 300"), training).collect():
         words = [*language_model.spaced_words(dict(texts)[r.doc_id]), b"\n"]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words))
-    words = language_model.word_counts(training).toPandas()
-    model = language_model.Automaton(words, total, len(words))
-    for order in (2, 3):
-        model.extend(language_model.longer_ngrams(training, model).where("n > 1").toPandas(), last=order == 3)
-    for state in [0, model.start, *list(model.backoff)[:200]]:
-        unseen = 10 ** (model.leave(state)) * language_model.DISCOUNT * len(words) / total
-        assert sum(10 ** model.step(state, w)[1] for w in range(len(words))) + unseen == pytest.approx(1)
+        assert r.score == pytest.approx(plain_score(probability, dict(texts)[r.doc_id]))
+    words = [g[0] for g in grams if len(g) == 1]
+    for history in [(), ("\n",), *[g for g in grams if len(g) < 3 and g[-1] != "\n"][:200]]:
+        assert sum(probability(history, w) for w in [*words, None]) == pytest.approx(1)
+
+
+def test_language_model_keeps_rare_ngrams_of_a_large_corpus(spark):
+    """An n-gram seen twice counts among 1.5 million other tokens too."""
+    rare = "seven grey herons crossed the frozen harbour before dawn"
+    rows = [(i, "stone light garden " * 50_000) for i in range(10)] + [(20, rare), (21, rare), (22, f"unheard {rare} again")]
+    probability, _ = plain_model([t for i, t in rows if i < 22])
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark, docs.where("doc_id >= 20"), docs.where("doc_id < 22")).collect()}
+    assert found == {i: pytest.approx(plain_score(probability, t)) for i, t in rows if i >= 20}
 
 
 def test_importance_sample_prefers_good_texts(spark):

@@ -1,42 +1,45 @@
 """Scores of texts under an n-gram language model learnt from the corpus.
 
-The model is a weighted automaton.  Each kept n-gram is a state; an arc reads
-one word, and where a state has no arc for a word, its failure arc leads to the
-state of the shorter history at the price of a backoff weight.  One pass over a
-text, left to right, carries the state and adds up log probabilities.
-
-Every training word counts.  The vocabulary grows with the corpus, so it stays a
-distributed table: only words with a share of at least ``WORD_SHARE`` of all
-tokens, of which there can be no more than ``1 / WORD_SHARE``, are sent to the
-executors.  The other words of a text get their probabilities by a join.
+A word's probability comes from the longest n-gram that was seen at least
+``MIN_COUNT`` times in training; each step to a shorter history costs that
+history's backoff weight.  Logarithms turn this into a sum over all n-grams of a
+text: an n-gram's value is what it adds to the estimate of its shorter forms,
+and one that the model does not hold adds nothing.
+
+The model grows with the corpus, so it stays a distributed table.  Only n-grams
+with a share of at least ``FREQUENT`` of all tokens, of which there can be no
+more than ``ORDER / FREQUENT``, are sent to the executors; the others get their
+values by a join.  Bitmaps of fixed size spare the join most n-grams that the
+model cannot hold.  Neither changes a score.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import log10
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.llm.common import spaced_words, stored
 
 ORDER = 3
-#: Least share of all tokens of a word of the automaton's vocabulary, and of its
-#: longer n-grams.
-WORD_SHARE = 5e-7
-NGRAM_SHARE = 2e-6
+#: Least count of an n-gram of two or more words, for a corpus of any size.
+MIN_COUNT = 2
+#: Least share of all tokens of an n-gram whose value is sent to the executors.
+FREQUENT = 2e-6
 #: Taken from each count, for what was never seen in the same place.
 DISCOUNT = 0.6
 #: Count that the plain unigram estimate adds to every word.
 ADDED = 0.1
 #: The end of a text, as a word that no text holds.
 END = b"\n"
-_BITS = 24
+#: A bitmap has 64 times 2 to this power bits.
+_BITMAP = 21
+_TURN = 23
 
 
 def word_hash(word: bytes) -> int:
@@ -44,113 +47,48 @@ def word_hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-class Automaton:
-    """State 0 has no history, state ``i + 1`` has word i as its history, and
-    later states have longer ones.  Arcs are keyed by ``state << 24 | word``;
-    state 0 has an arc for every word."""
-
-    def __init__(self, vocabulary: pd.DataFrame, tokens: int, distinct: int):
-        vocabulary = vocabulary.sort_values("word")
-        self.hashes = vocabulary["word"].to_numpy()
-        self.counts = vocabulary["n"].to_numpy()
-        self.tokens, self.distinct = tokens, distinct
-        self.log_word = np.log10((self.counts - DISCOUNT) / tokens).tolist()
-        self.log_plain = np.log10((self.counts + ADDED) / (tokens + ADDED * (distinct + 1))).tolist()
-        self.arcs: dict[int, tuple[int, float]] = {}
-        self.failure: dict[int, int] = {}
-        self.backoff: dict[int, float] = {}
-        self.history = dict(enumerate(self.counts.tolist(), start=1))
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-        self.next_state = len(self.hashes) + 1
-        self.known: dict[bytes, int] = {}
-        self.end = self.word_ids([END])[0]
-        self.start = self.end + 1
-
-    def word_ids(self, words: list[bytes]) -> list[int]:
-        """Places of the words in the vocabulary, -1 for words outside."""
-        known = self.known
-        ids = list(map(known.get, words))
-        if None in ids:
+def joined_hash(history: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams from those of their histories and last words: the
+    history's bits turned left by ``_TURN``, exclusive or the word's."""
+    bits = history.view(np.uint64)
+    return (bits << np.uint64(_TURN) | bits >> np.uint64(64 - _TURN)).view(np.int64) ^ last
+
+
+def hashed_texts(texts: pd.Series, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, with an end before the first and after each,
+    and the number of tokens of each text."""
+    hashes, sizes = [word_hash(END)], []
+    for text in texts:
+        words = [*spaced_words(text), END]
+        found = list(map(known.get, words))
+        if None in found:
             if len(known) > 500_000:
                 known.clear()
-            new = list({w for w, i in zip(words, ids) if i is None})
-            hashed = np.fromiter(map(word_hash, new), np.int64, len(new))
-            at = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
-            found = dict(zip(new, np.where(self.hashes[at] == hashed, at, -1).tolist()))
-            known.update(found)
-            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
-        return ids
-
-    def step(self, state: int, word: int) -> tuple[int, float]:
-        """Next state and log10 probability of a word of the vocabulary."""
-        total = 0.0
-        while state:
-            arc = self.arcs.get(state << _BITS | word)
-            if arc:
-                return arc[0], total + arc[1]
-            total += self.backoff.get(state, 0.0)
-            state = self.failure.get(state, 0)
-        return word + 1, total + self.log_word[word]
-
-    def leave(self, state: int) -> float:
-        """Backoff from a state to no history, for a word outside."""
-        total = 0.0
-        while state:
-            total += self.backoff.get(state, 0.0)
-            state = self.failure.get(state, 0)
-        return total
-
-    def longest_histories(self, ids: np.ndarray) -> np.ndarray:
-        """After each word, its state among those with the longest histories,
-        or 0 if there is none."""
-        state = ids + 1
-        for arcs, after in self.levels:
-            wanted = np.concatenate(([0], state[:-1])) << _BITS | np.maximum(ids, 0)
-            at = np.minimum(np.searchsorted(arcs, wanted), max(len(arcs) - 1, 0))
-            state = np.where((ids >= 0) & (arcs[at] == wanted), after[at], 0) if len(arcs) else np.zeros_like(ids)
-        return state
-
-    def extend(self, counts: pd.DataFrame, last: bool) -> None:
-        """Adds arcs for n-grams one word longer than the longest so far, from
-        their counts (arc, n)."""
-        kept: dict[int, float] = {}
-        shorter: dict[int, float] = {}
-        arcs, history = {}, {}
-        counts, first_new = counts.sort_values("arc"), self.next_state
-        for arc, n in zip(counts["arc"].tolist(), counts["n"].tolist()):
-            state, word = arc >> _BITS, arc & ((1 << _BITS) - 1)
-            share = (n - DISCOUNT) / self.history[state]
-            after, log_shorter = self.step(self.failure.get(state, 0), word)
-            kept[state] = kept.get(state, 0.0) + share
-            shorter[state] = shorter.get(state, 0.0) + 10**log_shorter
-            if word != self.end and not last:
-                self.failure[self.next_state], after = after, self.next_state
-                history[after] = n
-                self.next_state += 1
-            arcs[arc] = after, log10(share)
-        self.arcs |= arcs
-        after = np.array([a for a, _ in arcs.values()], np.int64)
-        self.levels.append((counts["arc"].to_numpy(), np.where(after >= first_new, after, 0)))
-        self.history = history
-        self.backoff |= {s: log10(max(1 - kept[s], 1e-9) / max(1 - shorter[s], 1e-9)) for s in kept}
-
-    def skip_idle_states(self) -> None:
-        """A state without arcs only passes on to its failure state, at no
-        cost: arcs now lead past such states.  Comes after the last level."""
-
-        def past(state: int) -> int:
-            while state and state not in self.backoff:
-                state = self.failure.get(state, 0)
-            return state
-
-        self.arcs = {arc: (past(after), log_p) for arc, (after, log_p) in self.arcs.items()}
-        self.falls = {s: (cost, past(self.failure.get(s, 0))) for s, cost in self.backoff.items()}
-        self.after_word = [past(word + 1) for word in range(len(self.log_word))]
-        self.start = past(self.start)
+            known.update((w, word_hash(w)) for w, h in zip(words, found) if h is None)
+            found = [word_hash(w) if h is None else h for w, h in zip(words, found)]
+        hashes += found
+        sizes.append(len(words))
+    return np.array(hashes, np.int64), np.array(sizes, np.int64)
+
+
+def bitmap(grams: DataFrame) -> np.ndarray:
+    """Marks the leading bits of every ``gram``."""
+    place = F.shiftrightunsigned("gram", 64 - _BITMAP)
+    bit = F.shiftrightunsigned("gram", 58 - _BITMAP).bitwiseAND(F.lit(63)).cast("int")
+    rows = grams.groupBy(place.alias("place")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")).toArrow()
+    marks = np.zeros(1 << _BITMAP, np.uint64)
+    marks[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return marks
+
+
+def may_hold(marks: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """False only for n-grams that the bitmap was not made from."""
+    lead = grams.view(np.uint64) >> np.uint64(58 - _BITMAP)
+    return (marks[lead >> np.uint64(6)] >> (lead & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): how often each word's hash occurs; a text's end is a word."""
+    """(gram, n): how often each word's hash occurs; a text's end is a word."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[bytes] = Counter()
@@ -164,36 +102,78 @@ def word_counts(docs: DataFrame) -> DataFrame:
         yield as_rows(found)
 
     def as_rows(found: Counter[bytes]) -> pd.DataFrame:
-        return pd.DataFrame({"word": np.fromiter(map(word_hash, found), np.int64, len(found)), "n": np.fromiter(found.values(), np.int64, len(found))})
+        return pd.DataFrame({"gram": np.fromiter(map(word_hash, found), np.int64, len(found)), "n": np.fromiter(found.values(), np.int64, len(found))})
 
-    return docs.select("text").mapInPandas(counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInPandas(counted, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def longer_ngrams(docs: DataFrame, automaton: Automaton) -> DataFrame:
-    """(arc, n): how often each word of the vocabulary follows each of the
-    automaton's longest histories."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+def longer_ngrams(docs: DataFrame, order: int, marks: np.ndarray) -> DataFrame:
+    """(gram, history, n): n-grams of ``order`` words seen at least
+    ``MIN_COUNT`` times, with the n-grams that lack their last word.  ``marks``
+    is a bitmap of the n-grams one word shorter that were."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shared.value
+        known: dict[bytes, int] = {}
         for batch in batches:
-            words = [END]
-            for text in batch["text"]:
-                words += spaced_words(text)
-                words.append(END)
-            ids = np.array(own.word_ids(words), np.int64)
-            before = own.longest_histories(ids)[:-1]
-            found = (before > 0) & (ids[1:] >= 0)
-            arcs, n = np.unique(before[found] << _BITS | ids[1:][found], return_counts=True)
-            yield pd.DataFrame({"arc": arcs, "n": n})
-
-    return docs.select("text").mapInPandas(counted, "arc bigint, n bigint").groupBy("arc").agg(F.sum("n").alias("n"))
+            words, _ = hashed_texts(batch["text"], known)
+            grams, inside = words, np.ones(len(words) - 1, bool)
+            for k in range(2, order):
+                grams = joined_hash(grams[:-1], words[k - 1 :])
+                inside = inside[1:] & (words[k - 1 : -1] != word_hash(END))
+            held = may_hold(shared.value, grams)
+            at = np.flatnonzero(inside & held[:-1] & held[1:])
+            found, first, n = np.unique(joined_hash(grams[at], words[at + order - 1]), return_index=True, return_counts=True)
+            yield pd.DataFrame({"gram": found, "history": grams[at[first]], "n": n})
+
+    rows = docs.select("text").mapInPandas(counted, "gram bigint, history bigint, n bigint")
+    return rows.groupBy("gram").agg(F.min("history").alias("history"), F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+
+
+def with_backoff(longer: DataFrame, grams: DataFrame) -> DataFrame:
+    """Adds to n-grams (gram, history, n) what their probability depends on:
+    the history's count ``n_history``, the n-gram without its first word,
+    ``shorter``, its ``log_shorter`` and the history's ``backoff``.  ``grams``
+    (gram, shorter, n, log_p) holds all n-grams one word shorter."""
+    history = grams.select(F.col("gram").alias("history"), F.col("shorter").alias("inner"), F.col("n").alias("n_history"))
+    shorter = grams.select(F.col("gram").alias("shorter"), F.col("log_p").alias("log_shorter"))
+    # The last word's bits are those of the n-gram without the turned history.
+    bits = F.col("history").bitwiseXOR(F.col("inner"))
+    turned = F.shiftleft(bits, _TURN).bitwiseOR(F.shiftrightunsigned(bits, 64 - _TURN))
+    rows = longer.join(history, "history").withColumn("shorter", F.col("gram").bitwiseXOR(turned)).drop("inner").join(shorter, "shorter")
+    same = Window.partitionBy("history")
+    left = 1 - F.sum((F.col("n") - DISCOUNT) / F.col("n_history")).over(same)
+    left_shorter = 1 - F.sum(F.pow(F.lit(10.0), "log_shorter")).over(same)
+    return rows.withColumn("backoff", F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(left_shorter, F.lit(1e-9))))
+
+
+def model_values(spark: SparkSession, training: DataFrame, words: DataFrame, tokens: int, distinct: int) -> tuple[DataFrame, list[np.ndarray]]:
+    """The model as a table (gram, n, known, base, value), and a bitmap of its
+    n-grams for each order from 2 on.
+
+    ``base`` and ``value`` are what an n-gram adds to the two scores; for a
+    word, which has ``known`` 1, in comparison with one never seen.  An n-gram
+    that is also a history has a second row, with its backoff weight.
+    """
+    none = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
+    level = words.withColumn("log_p", F.log10((F.col("n") - DISCOUNT) / tokens)).withColumn("shorter", F.lit(0).cast("bigint"))
+    gain = F.col("log_p") - np.log10(DISCOUNT * distinct / tokens).item()
+    values = level.select("gram", "n", F.lit(1).alias("known"), F.log10((F.col("n") + ADDED) / ADDED).alias("base"), gain.alias("value"))
+    marks = [bitmap(words.where(F.col("n") >= MIN_COUNT))]
+    for order in range(2, ORDER + 1):
+        level = stored(spark, with_backoff(longer_ngrams(training, order, marks[-1]), level), "ngrams")
+        level = level.withColumn("log_p", F.log10((F.col("n") - DISCOUNT) / F.col("n_history")))
+        marks.append(bitmap(level))
+        gains = level.select("gram", "n", *none, (F.col("log_p") - F.col("backoff") - F.col("log_shorter")).alias("value"))
+        histories = level.groupBy("history").agg(F.first("n_history").alias("n"), F.first("backoff").alias("value"))
+        values = values.unionByName(gains).unionByName(histories.select(F.col("history").alias("gram"), "n", *none, "value"))
+    return values, marks[1:]
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens (words and the end),
     n_known (those seen in training), train_tokens, base_score (log10
-    probability under smoothed word counts) and score (under the automaton).
+    probability under smoothed word counts) and score (under the n-gram model).
 
     NULL and empty texts are just an end.  An empty ``training`` table knows no
     word: every token then has probability 1 under both models.
@@ -204,66 +184,57 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> Da
         n = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]+"), "")) + 1
         zero = F.lit(0.0)
         return docs.select("doc_id", n.cast("bigint").alias("n_tokens"), F.lit(0).cast("bigint").alias("n_known"), F.lit(0).cast("bigint").alias("train_tokens"), zero.alias("base_score"), zero.alias("score"))
-    frequent = (F.col("n") >= WORD_SHARE * tokens) | (F.col("word") == word_hash(END))
-    automaton = Automaton(words.where(frequent).toPandas(), tokens, distinct)
-    for order in range(2, ORDER + 1):
-        longer = longer_ngrams(training, automaton).where(F.col("n") >= max(2.0, NGRAM_SHARE * tokens))
-        automaton.extend(longer.toPandas(), last=order == ORDER)
-    automaton.skip_idle_states()
-    automaton.known.clear()
-    shared = spark.sparkContext.broadcast(automaton)
-
-    def traversed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shared.value
-        arc_of, falls, log_word, after_word = own.arcs.get, own.falls, own.log_word, own.after_word
-        plain = np.array([*own.log_plain, 0.0])  # the last is for words outside
+    values, marks = model_values(spark, training, words, tokens, distinct)
+    sums = [F.sum(c).alias(c) for c in ("known", "base", "value")]
+    frequent = values.where(F.col("n") >= FREQUENT * tokens).groupBy("gram").agg(*sums).toArrow().sort_by("gram")
+    shared = spark.sparkContext.broadcast((marks, *(frequent[c].to_numpy() for c in ("gram", "known", "base", "value"))))
+    unseen_base = np.log10(ADDED / (tokens + ADDED * (distinct + 1))).item()
+    unseen = np.log10(DISCOUNT * distinct / tokens).item()
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks, frequent, *columns = shared.value
+        known: dict[bytes, int] = {}
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                words = [*spaced_words(text), END]
-                ids = own.word_ids(words)
-                state, score, rare = own.start, 0.0, []
-                for place, word in enumerate(ids):
-                    if word < 0:
-                        if state:
-                            score += own.leave(state)
-                            state = 0
-                        rare.append(word_hash(words[place]))
-                        continue
-                    while state:
-                        if arc := arc_of(state << _BITS | word):
-                            state, log_p = arc
-                            score += log_p
-                            break
-                        cost, state = falls[state]
-                        score += cost
-                    else:
-                        state = after_word[word]
-                        score += log_word[word]
-                rows.append((len(ids), float(plain[ids].sum()), score, rare))
-            found = pd.DataFrame(rows, columns=["n_tokens", "base", "partial", "rare"])
-            found.insert(0, "doc_id", batch["doc_id"].array)
-            yield found
+            words, sizes = hashed_texts(batch["text"], known)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            sums = [np.zeros(len(sizes)), unseen_base * sizes, unseen * sizes]
+            rare, rare_text = [], []
+            grams, inside = words[1:], np.ones(len(text), bool)
+            longer = words
+            for order in range(1, ORDER + 1):
+                if order > 1:
+                    longer = joined_hash(longer[:-1], words[order - 1 :])
+                    grams = longer
+                    if order > 2:
+                        inside = inside[1:] & (words[order - 2 : -1] != word_hash(END))
+                at = np.flatnonzero(inside & may_hold(marks[order - 2], grams)) if order > 1 else np.arange(len(grams))
+                own, own_text = grams[at], text[at + len(text) - len(grams)]
+                place = np.minimum(np.searchsorted(frequent, own), max(len(frequent) - 1, 0))
+                found = frequent[place] == own if len(frequent) else np.zeros(len(own), bool)
+                for k, column in enumerate(columns):
+                    sums[k] = sums[k] + np.bincount(own_text[found], column[place[found]], len(sizes))
+                rare.append(own[~found])
+                rare_text.append(own_text[~found])
+            of_text = np.concatenate(rare_text)
+            ordered = np.concatenate(rare)[np.argsort(of_text, kind="stable")]
+            ends = np.cumsum(np.bincount(of_text, minlength=len(sizes)))
+            lists = [ordered[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_tokens": sizes, "known": sums[0].astype(np.int64), "base": sums[1], "partial": sums[2], "rare": lists})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInPandas(traversed, f"doc_id {kind}, n_tokens bigint, base double, partial double, rare array<bigint>")
+    scored = docs.select("doc_id", "text").mapInPandas(summed, f"doc_id {kind}, n_tokens bigint, known bigint, base double, partial double, rare array<bigint>")
     scored = stored(spark, scored.withColumn("row_no", F.monotonically_increasing_id()), "partial_scores")
 
-    n = F.coalesce("n", F.lit(0))
-    outside = scored.select("row_no", F.explode("rare").alias("word")).join(words, "word", "left")
-    added = outside.groupBy("row_no").agg(
-        F.count("n").alias("n_seen"),
-        F.sum(F.log10((n + ADDED) / (tokens + ADDED * (distinct + 1)))).alias("base_rare"),
-        F.sum(F.log10(F.when(n > 0, n - DISCOUNT).otherwise(DISCOUNT * distinct) / tokens)).alias("partial_rare"),
-    )
+    looked_up = scored.select("row_no", F.explode("rare").alias("gram")).join(values.select("gram", F.col("known").alias("is_word"), F.col("base").alias("more_base"), "value"), "gram")
+    added = looked_up.groupBy("row_no").agg(F.sum("is_word").alias("more_known"), F.sum("more_base").alias("more_base"), F.sum("value").alias("more"))
     zero = F.lit(0)
-    return scored.join(added, "row_no", "left").select(
+    return scored.drop("rare").join(added, "row_no", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("n_seen", zero)).alias("n_known"),
+        (F.col("known") + F.coalesce("more_known", zero)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("base_rare", zero)).alias("base_score"),
-        (F.col("partial") + F.coalesce("partial_rare", zero)).alias("score"),
+        (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
+        (F.col("partial") + F.coalesce("more", zero)).alias("score"),
     )
 
 
