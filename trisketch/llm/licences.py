@@ -26,17 +26,51 @@ PHRASES = {
     "reserved": "all rights reserved",
 }
 
+#: Whole licence texts, of which the first part alone has a label of its own:
+#: other conditions may follow it.
+MIT_OPENING = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"
+MIT_TEXT = (
+    f"{MIT_OPENING} the software to deal in the software without restriction including without limitation the rights to use copy modify merge"
+    " publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to"
+    " the following conditions the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies"
+    " or substantial portions of the software the software is provided as is without warranty of any kind express or implied including but not"
+    " limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall <8> be liable for any"
+    " claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or"
+    " the use or other dealings in the software"
+)
+BSD_OPENING = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+BSD_TEXT = (
+    f"{BSD_OPENING} [1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"
+    " [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the"
+    " documentation and or other materials provided with the distribution"
+    " [[3] all advertising materials mentioning features or use of this software must display the following acknowledgement this product includes"
+    " software developed by [the university of california berkeley and its contributors] <4>]"
+    " [[3] [4] neither the name of <12> nor the names of its contributors may be used to endorse or promote products derived from this software"
+    " without specific prior written permission]"
+    " [[3] the name of the author may not be used to endorse or promote products derived from this software without specific prior written permission]"
+    " this software is provided by <12> as is and any express or implied warranties including but not limited to the implied warranties of"
+    " merchantability and fitness for a particular purpose are disclaimed in no event shall <12> be liable for any direct indirect incidental special"
+    " exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits or"
+    " business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or"
+    " otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+#: Labels of openings, with the label of the whole text that takes their place.
+OPENINGS = {"mit-opening": "mit", "bsd-opening": "bsd"}
+
 #: Wording of further common notices: label and templates.
 NOTICES = {
     "apache-2.0": ["licensed under the apache license [version] 2 0"],
     "mit": [
         "[released] [licensed] [distributed] under the [terms of the] mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        MIT_TEXT,
+        MIT_TEXT.replace("noninfringement", "non infringement"),
     ],
+    "mit-opening": [MIT_OPENING],
     "bsd": [
         "under the [terms of the] [<2>] bsd license",
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        BSD_TEXT,
     ],
+    "bsd-opening": [BSD_OPENING],
     "mpl-2.0": ["subject to the terms of the mozilla public license [v] [version] 2 0"],
     "cc-by-nc": ["cc by nc [sa] [nd] <2>"],
     "cc-by-sa": ["cc by sa <2>"],
@@ -113,11 +147,14 @@ def compiled() -> dict[bytes, list[tuple[str, Template]]]:
 
 
 def licence_spans(words: list[bytes]) -> list[tuple[str, int, int]]:
-    """(label, start, end) of every place where a template matches."""
+    """(label, start, end) of every place where a template matches; the opening
+    of a licence text only where the whole text does not."""
     by_word = compiled()
-    return [
+    spans = [
         (label, k, end) for k, word in enumerate(words) if word in by_word for label, template in by_word[word] if (end := template.match(words, k)) > 0
     ]
+    whole = {(label, start) for label, start, _ in spans if label in OPENINGS.values()}
+    return [span for span in spans if (OPENINGS.get(span[0]), span[1]) not in whole]
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
