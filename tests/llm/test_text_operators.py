@@ -148,6 +148,17 @@ def test_recurring_passages_go_from_inside_long_lines(spark):
     assert all(found[i] == f"title\n{a} {b}\nend" for i, (a, b) in list(enumerate(own))[1:])
 
 
+def test_sentences_of_long_lines_match_like_short_lines(spark):
+    notice = "This edition was prepared for the reading room by {} and may be borrowed for as long as the library remains open" + " to its many visitors" * 7 + "."
+    short = "The old river press prints every page on heavy paper."
+    around = "Nobody in the village remembered who had built the northern bridge. {}" + "Later that winter another traveller arrived carrying seven lanterns" + " and a lamp" * 9
+    rows = [(1, notice.format("Miller")), (2, "own line\n" + notice.format("Archer")), (3, short), (4, around.format(short + " "))]
+    rows += [(5, "河" * 300), (6, "河" * 300)]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(notice) > line_templates.LONG_LINE >= len(short)
+    assert found == dict(rows) | {2: "own line", 4: around.format(""), 6: ""}
+
+
 def test_licence_templates():
     def labels(text):
         return {a for a, _, _ in licences.licence_spans(licences.plain_words(text))}

@@ -5,7 +5,7 @@ then its leading tokens.  Tokens holding a digit are variable fields.  Below
 the leaf a template fixes the remaining tokens except for one region (a third
 of them), which is variable too, so lines that differ in a name, a date or a
 number still share a template.  A long line is a paragraph, and passages recur inside
-it: there every sentence counts as a line, and its template fixes all tokens.
+it: there every sentence counts as a line, with the same templates.
 Each document after the first loses the lines whose template recurs; the first
 one, by id, keeps them, so no wording is lost from the corpus.
 """
@@ -21,7 +21,8 @@ from trisketch.llm.common import stored
 LEADING_TOKENS = 2
 REGIONS = 3
 #: Lines shorter than this match only whole, and recur by chance, so they count
-#: as a template from SHORT_MIN_DOCS documents on; longer ones from MIN_DOCS on.
+#: as a template from SHORT_MIN_DOCS documents on; longer ones, and those with
+#: more than LONG_LINE characters in few tokens, from MIN_DOCS on.
 SHORT_TOKENS = 8
 MIN_DOCS = 2
 SHORT_MIN_DOCS = 10
@@ -55,7 +56,8 @@ def template_keys(line: Column) -> Column:
             after = F.slice(t, width * (region + 1) + LEADING_TOKENS + 1, n)
             return F.xxhash64(n, F.lit(region), head, before, after)
 
-        whole = F.array(F.xxhash64(n, t).bitwiseOR(F.lit(1)))
+        is_short = F.when(F.length(line) > LONG_LINE, 0).otherwise(1).cast("bigint")
+        whole = F.array(F.shiftleft(F.shiftright(F.xxhash64(n, t), 1), 1).bitwiseOR(is_short))
         parts = F.array(*[F.shiftleft(F.shiftright(without(r), 1), 1) for r in range(REGIONS)])
         return F.when(n == 0, F.array().cast("array<bigint>")).when(n < SHORT_TOKENS, whole).otherwise(parts)
 
@@ -67,20 +69,15 @@ def sentences(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SENTENCE), F.lit(0))
 
 
-def sentence_key(part: Column) -> Column:
-    """Key of the one template that a sentence fits."""
-    return F.shiftleft(F.shiftright(F.xxhash64(generalised(F.btrim(part, F.lit(" \t\r")))), 1), 1)
-
-
 def line_keys(line: Column) -> Column:
     """Keys of a line's templates, or of those of its sentences."""
-    return F.when(F.length(line) > LONG_LINE, F.transform(sentences(line), sentence_key)).otherwise(template_keys(line))
+    return F.when(F.length(line) > LONG_LINE, F.flatten(F.transform(sentences(line), template_keys))).otherwise(template_keys(line))
 
 
 def without_templates(line: Column, dropped: Column) -> Column:
     """What a line keeps when the ``dropped`` templates go: an array of one
     text, or of none."""
-    parts = F.filter(sentences(line), lambda part: ~F.array_contains(dropped, sentence_key(part)))
+    parts = F.filter(sentences(line), lambda part: ~F.arrays_overlap(template_keys(part), dropped))
     long = F.filter(F.array(F.array_join(parts, "")), lambda rest: rest != "")
     short = F.filter(F.array(line), lambda whole: ~F.arrays_overlap(template_keys(whole), dropped))
     return F.when(F.length(line) > LONG_LINE, long).otherwise(short)
