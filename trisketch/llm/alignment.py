@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.common import stored
+from trisketch.llm.common import stored, text_slices
 
 #: Least share of all links of a pair that is sent to the executors.
 FREQUENT = 2e-6
@@ -168,25 +168,20 @@ def aligned_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = sides(byte_file, piece_file)
         schema = None
-        for batch in batches:
+        for part in text_slices(batches, SLICE_BYTES):
             if schema is None:
-                numbers, lists = pa.int64(), pa.list_(pa.int32())
-                schema = pa.schema([batch.schema.field("doc_id"), *((c, numbers) for c in ("n_a", "n_b", "n_groups", "n_links")), ("groups_sha256", pa.string()), *((c, lists) for c in ("pair_a", "pair_b", "pair_links"))])
-            sizes = pc.cumulative_sum(pc.cast(pc.fill_null(pc.binary_length(batch["text"]), 0), pa.int64())).to_numpy()
-            at = 0
-            while at < batch.num_rows:
-                done = sizes[at - 1] if at else 0
-                end = max(at + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, side="right")))
-                part = batch.slice(at, end - at)
-                at = end
-                filled = np.flatnonzero(pc.fill_null(pc.greater(pc.binary_length(part["text"]), 0), False).to_numpy(zero_copy_only=False))
-                table = aligned(pc.take(part["text"], pa.array(filled)), a, b) if len(filled) else None
-                rows = filled[table["row"].to_numpy()] if table else filled
-                rest = np.setdiff1d(np.arange(part.num_rows), rows)
-                if len(rows):
-                    yield from table.drop(["row"]).add_column(0, "doc_id", pc.take(part["doc_id"], pa.array(rows))).select(schema.names).cast(schema).combine_chunks().to_batches()
-                if len(rest):
-                    yield pa.RecordBatch.from_pydict({"doc_id": pc.take(part["doc_id"], pa.array(rest))} | {c: [v] * len(rest) for c, v in nothing.items()}, schema)
+                counts = [(c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")]
+                pairs = [(c, pa.list_(pa.int32())) for c in ("pair_a", "pair_b", "pair_links")]
+                schema = pa.schema([part.schema.field("doc_id"), *counts, ("groups_sha256", pa.string()), *pairs])
+            filled = pc.indices_nonzero(pc.binary_length(part["text"]))
+            rows = filled
+            if len(filled):
+                table = aligned(pc.take(part["text"], filled), a, b)
+                rows = pc.take(filled, table["row"])
+                yield from table.set_column(0, "doc_id", pc.take(part["doc_id"], rows)).cast(schema).combine_chunks().to_batches()
+            rest = pa.array(np.setdiff1d(np.arange(part.num_rows), rows.to_numpy()))
+            if len(rest):
+                yield pa.RecordBatch.from_pydict({"doc_id": pc.take(part["doc_id"], rest)} | {c: [v] * len(rest) for c, v in nothing.items()}, schema)
 
     return docs.select("doc_id", "text").mapInArrow(found, f"doc_id {kind}, {COUNTS}, {PAIRS}")
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +38,20 @@ def plain_words_column(text: Column) -> Column:
     return F.array_remove(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices whose ``text`` columns hold at most
+    ``max_bytes``, or one row if its text is longer."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0)
+        ends = pc.cumulative_sum(pc.cast(sizes, pa.int64())).to_numpy()
+        at = 0
+        while at < batch.num_rows:
+            done = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the cluster's shared folder and reads it back: its rows
     are then computed once and survive the loss of any executor."""

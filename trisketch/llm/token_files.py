@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trisketch.llm.common import text_slices
 from trisketch.session import run_dir
 
 #: Bytes of a row group and of a page, and rows of a page at most.
@@ -32,7 +34,11 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
 #: Characters of words that a tokenizer remembers before it starts afresh.
-REMEMBERED = 8_000_000
+REMEMBERED = 4_000_000
+#: Bytes of text encoded at once, or one text if it is longer, and words that the
+#: library gets in one call; both bound a worker's memory.
+SLICE_BYTES = 2 << 20
+CALL_WORDS = 10_000
 
 FORMAT = {
     "compression": "zstd",
@@ -61,8 +67,8 @@ class WordEncoder:
         self.held = 0
 
     def of_library(self, texts: list[str]) -> list[bytes]:
-        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<i4").tobytes() for one in found]
+        calls = (self.model.encode_batch_fast(list(some), add_special_tokens=False) for some in batched(texts, CALL_WORDS))
+        return [np.array(one.ids, "<i4").tobytes() for found in calls for one in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.cuts:
@@ -94,7 +100,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset, end = 0, end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in text_slices(batches, SLICE_BYTES):
             ids = encoder(tokenizer_file).encode([text or "" for text in batch["text"].to_pylist()])
             ends = np.cumsum([0, *(len(found) // 4 + 1 for found in ids)])
             packed = np.frombuffer(end.join([*ids, b""]), "<i4")
