@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import batched
@@ -34,7 +35,9 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
 #: Characters of words that a tokenizer remembers before it starts afresh.
-REMEMBERED = 4_000_000
+REMEMBERED = 8_000_000
+#: Marks that may follow a word's last letter.
+MARKS = ".,;:!?"
 #: Bytes of text encoded at once, or one text if it is longer, and words that the
 #: library gets in one call; both bound a worker's memory.
 SLICE_BYTES = 2 << 20
@@ -55,20 +58,22 @@ class WordEncoder:
     """Ids of whole texts as the tokenizers library gives them, without special
     tokens around a text, packed as little-endian 32-bit numbers.
 
-    If the tokenizer drops white space, no token reaches across it, and words
-    are encoded once and remembered; otherwise each text is encoded whole."""
+    If the tokenizer drops white space and cuts punctuation off words, no token
+    reaches across either: words are encoded once and remembered, and those with
+    a mark at their end are put together.  Otherwise each text is encoded whole."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_file(tokenizer_file)
-        one, two, both = self.of_library(["a", "b", " a \nb"])
-        self.cuts = both == one + two
+        one, two, text, *marks = self.of_library(["a", "b", " a, \nb", *MARKS])
+        self.marks = dict(zip(MARKS, marks))
+        self.cuts = text == one + self.marks[","] + two
         self.known: dict[str, bytes] = {}
         self.held = 0
 
     def of_library(self, texts: list[str]) -> list[bytes]:
         calls = (self.model.encode_batch_fast(list(some), add_special_tokens=False) for some in batched(texts, CALL_WORDS))
-        return [np.array(one.ids, "<i4").tobytes() for found in calls for one in found]
+        return [array("i", one.ids).tobytes() for found in calls for one in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.cuts:
@@ -77,9 +82,12 @@ class WordEncoder:
             self.known.clear()
             self.held = 0
         cut = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*cut).difference(self.known))
-        self.known.update(zip(new, self.of_library(new)))
-        self.held += sum(map(len, new))
+        new = set().union(*cut).difference(self.known)
+        marked = {word for word in new if word[-1:] in self.marks and word[-2:-1].isascii() and word[-2:-1].isalpha()}
+        plain = list((new - marked).union({word[:-1] for word in marked}.difference(self.known)))
+        self.known.update(zip(plain, self.of_library(plain)))
+        self.known.update((word, self.known[word[:-1]] + self.marks[word[-1]]) for word in marked)
+        self.held += sum(map(len, plain)) + sum(map(len, marked))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
