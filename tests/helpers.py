@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("graph_edges", "edge_lines", "item_stream", "collector_sketches", "hash_draws")
+TABLES = ("graph_edges", "edge_lines", "item_stream", "collector_sketches", "collector_items", "hash_draws")
 
 
 def data_root() -> str:

@@ -11,12 +11,15 @@ coefficients) are added together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trisketch.functions.hashing import column_hash
 from trisketch.functions.medians import upper_median
-from trisketch.operators.sketch import CELL
+from trisketch.operators.sketch import CELL, relative_error
 
+#: Seconds that one delta covers.
+INTERVAL_SECONDS = 300
 DELTA_KEY = ["collector_id", "interval_start", "width", "row_idx", "bucket"]
 
 
@@ -77,6 +80,54 @@ def collector_similarity(valid: DataFrame) -> DataFrame:
     )
 
 
+def interval_frequencies(items: DataFrame, valid: DataFrame) -> DataFrame:
+    """``width, interval_start, item, freq`` of logged items (``collector_id,
+    received_at, item``) over the collectors that sent a delta of that width for
+    that interval.  NULL items and times count nowhere.
+
+    Items are counted per second first, so a busy collector's log shrinks before
+    it is shuffled.  An interval overlaps at most two slots of its own length: the
+    join is on the slot, and the exact bounds decide inside it."""
+    start, time = F.unix_seconds("interval_start"), F.unix_seconds("received_at")
+    senders = valid.select("width", "interval_start", "collector_id").distinct()
+    first = F.floor(start / INTERVAL_SECONDS)
+    covered = senders.withColumn("slot", F.explode(F.array(first, first + 1)))
+    known = F.col("item").isNotNull() & F.col("received_at").isNotNull()
+    counted = items.where(known).groupBy("collector_id", time.alias("second"), "item").agg(F.count(F.lit(1)).alias("n"))
+    logged = counted.withColumn("slot", F.floor(F.col("second") / INTERVAL_SECONDS)).join(covered, ["collector_id", "slot"])
+    inside = (F.col("second") >= start) & (F.col("second") < start + INTERVAL_SECONDS)
+    return logged.where(inside).groupBy("width", "interval_start", "item").agg(F.sum("n").alias("freq"))
+
+
+def point_estimates(points: DataFrame, sketches: DataFrame, draws: DataFrame, keys: list[str]) -> DataFrame:
+    """``points`` (``keys…, item`` and more) with ``est``, the upper median of the
+    row estimates of the item in the sketch of the same keys.
+
+    Every point meets each row of its sketch once and looks up one cell by a join
+    on keys, row and bucket, so any number of sketches is asked at once.
+    ``keys`` include ``width``; a cell that is missing counts 0."""
+    rows = sketches.select(*keys, "row_idx").distinct().join(F.broadcast(draws.withColumnRenamed("draw_id", "row_idx")), "row_idx")
+    asked = points.join(rows, keys).withColumn("bucket", column_hash(F.col("item"), F.col("a1"), F.col("b1"), F.col("width")).cast("int"))
+    sign = F.when(column_hash(F.col("item"), F.col("a2"), F.col("b2"), 2) == 0, -1).otherwise(1)
+    found = asked.join(sketches.select(*keys, *CELL, "counter"), [*keys, *CELL], "left")
+    one = sign * F.coalesce("counter", F.lit(0))
+    return found.groupBy(*points.columns).agg(upper_median(F.collect_list(one)).alias("est"))
+
+
+def sketch_errors(valid: DataFrame, items: DataFrame, draws: DataFrame, left: int, right: int, k: int) -> DataFrame:
+    """Accuracy of the merged sketch of each width and interval on the ``k`` most
+    frequent logged items in ``[left, right]``: ``width, interval_start, k_used,
+    avg_rel_error``."""
+    keys = ["width", "interval_start"]
+    freqs = interval_frequencies(items.where(F.col("item").between(left, right)), valid)
+    order = Window.partitionBy(*keys).orderBy(F.col("freq").desc(), "item")
+    top = freqs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank")
+    errors = point_estimates(top, merged_sketch(valid, keys), draws, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(relative_error(F.col("freq"), F.col("est"))).alias("avg_rel_error")
+    )
+    return valid.select(*keys).distinct().join(errors, keys, "left").select(*keys, F.coalesce("n", F.lit(0)).cast("int").alias("k_used"), "avg_rel_error")
+
+
 def collector_audit(deltas: DataFrame) -> DataFrame:
     """Per collector: ``widths`` (ascending), ``n_intervals``, ``n_rows``,
     ``n_repeated_rows`` (rows minus distinct rows) and ``n_corrupt`` (distinct

@@ -113,3 +113,24 @@ def stream_prefix(counts: DataFrame, threshold: int) -> DataFrame:
     """``batch_id, item, freq`` of the admitted batches only."""
     admitted = admitted_batches(batch_totals(counts), threshold)
     return counts.join(admitted, "batch_id", "left_semi")
+
+
+def top_changes(counts: DataFrame, periods: DataFrame, k: int) -> DataFrame:
+    """The ``k`` items whose frequency changed most from each period to the
+    next: ``period, rank, item, previous_freq, freq``, ties by smaller item.
+
+    ``counts`` (``period, item, freq``) may split an item's count over several
+    rows; an item absent from a period counts 0 there.  ``periods`` names those
+    that were observed: a change needs two neighbouring ones."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    none = F.lit(0).cast("bigint")
+    now = F.struct("period", F.col("freq").alias("freq"), none.alias("previous_freq"))
+    then = F.struct((F.col("period") + 1).alias("period"), none.alias("freq"), F.col("freq").alias("previous_freq"))
+    both = counts.select("item", F.inline(F.array(now, then))).groupBy("period", "item").agg(F.sum("previous_freq").alias("previous_freq"), F.sum("freq").alias("freq"))
+    observed = periods.select("period").distinct()
+    compared = observed.join(observed.select((F.col("period") + 1).alias("period")), "period", "left_semi")
+    order = Window.partitionBy("period").orderBy(F.abs(F.col("freq") - F.col("previous_freq")).desc(), "item")
+    changed = both.where(F.col("freq") != F.col("previous_freq")).join(compared, "period", "left_semi")
+    ranked = changed.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("period", "rank", "item", "previous_freq", "freq")

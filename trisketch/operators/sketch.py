@@ -104,7 +104,7 @@ def sketch_cells(sketch: DataFrame, depth: int, width: int) -> list[dict[int, in
 
     A sketch has at most ``depth × width`` cells by construction, so this is
     a bounded transfer to the driver, checked before use; the maps then enter
-    point-query plans as literals and every lookup is a plain expression."""
+    point-query plans as literal arrays and every lookup is a plain expression."""
     cells = sketch.where(F.col("row_idx").between(0, depth - 1)).select("row_idx", "bucket", "counter").collect()
     if len(cells) > depth * width:
         raise ValueError("sketch has more cells than its shape allows")
@@ -114,16 +114,15 @@ def sketch_cells(sketch: DataFrame, depth: int, width: int) -> list[dict[int, in
     return maps
 
 
-def _lookup(cells: dict[int, int], key: Column) -> Column:
-    if not cells:
-        return F.lit(0).cast("bigint")
-    literal = F.create_map(*[x for b, c in sorted(cells.items()) for x in (F.lit(b), F.lit(c).cast("bigint"))])
-    return F.coalesce(F.try_element_at(literal, key), F.lit(0).cast("bigint"))
+def _lookup(cells: dict[int, int], key: Column, width: int) -> Column:
+    """The counter of bucket ``key``: one array access at any width."""
+    counters = ", ".join(f"{cells.get(b, 0)}L" for b in range(width))
+    return F.get(F.expr(f"array({counters})"), key)
 
 
 def row_estimates(item: Column, cells: list[dict[int, int]], draws: Sequence[HashDraw], width: int, p: int = DEFAULT_PRIME) -> Column:
     """``ARRAY`` of the per-row estimates ``sign_j(x) × counter_j[bucket_j(x)]``."""
-    return F.array(*[sketch_sign(item, d, p) * _lookup(cells[j], sketch_bucket(item, d, width, p)) for j, d in enumerate(draws)])
+    return F.array(*[sketch_sign(item, d, p) * _lookup(cells[j], sketch_bucket(item, d, width, p), width) for j, d in enumerate(draws)])
 
 
 def estimate_frequencies(items: DataFrame, cells: list[dict[int, int]], draws: Sequence[HashDraw], width: int, p: int = DEFAULT_PRIME) -> DataFrame:

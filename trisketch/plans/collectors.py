@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trisketch.operators import collectors as co
 from trisketch.operators import sketch as sk
 from trisketch.plans.output import job_dir, write_table
+from trisketch.plans.streams import LEFT, RIGHT, TOP_K
 from trisketch.sources.tables import read_table
 
 
@@ -54,6 +55,14 @@ def collector_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.collector_similarity(_classified(spark, data_dir).where(F.col("reason").isNull()))
 
 
+def sketch_error_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy over time: mean relative error of the merged sketch on the ten most
+    frequent items in [5, 200] that its collectors logged, per width and interval."""
+    valid = write_table(_classified(spark, data_dir).where(F.col("reason").isNull()), job_dir(spark, "sketch_error_by_interval"))
+    items, draws = (read_table(spark, data_dir, name) for name in ("collector_items", "hash_draws"))
+    return co.sketch_errors(valid, items, draws, LEFT, RIGHT, TOP_K)
+
+
 def collector_sketch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector: widths used, intervals covered, rows, repeated rows and
     corrupt cells."""

@@ -18,14 +18,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import load_draws
+from trisketch.functions.hashing import load_draws, random_draws
 from trisketch.operators import frequency as fq
 from trisketch.operators import sketch as sk
 from trisketch.plans.output import job_dir, write_table
-from trisketch.sources.item_lines import item_stream_source, parse_item_lines
+from trisketch.sources.item_lines import item_stream_source, parse_item_lines, text_item_source
 from trisketch.sources.tables import read_table, table_path
 from trisketch.streaming.ingest import ingest_items, read_output
 from trisketch.streaming.state import frequent_items_result, frequent_items_stream, snapshot_aggregate
@@ -37,6 +37,8 @@ THRESHOLD = 10_000_000
 HEAVY_SHARE = 0.01
 #: Input files that one micro-batch reads at most.
 FILES_PER_BATCH = 64
+#: A receiver batch lasts 100 ms.
+BATCHES_PER_MINUTE = 600
 SWEEP_DEPTHS = (1, 3, 5)
 SWEEP_WIDTHS = (16, 64, 256, 1024)
 
@@ -59,13 +61,14 @@ def _ingest(spark: SparkSession, data_dir: str, name: str, outputs, threshold: i
     return f"{out}/tables"
 
 
-def _counts(spark: SparkSession, data_dir: str, name: str, run: str | None = None) -> DataFrame:
+def _counts(spark: SparkSession, data_dir: str, name: str, run: str | None = None, range_filter=None) -> DataFrame:
     """Per-micro-batch counts ``batch_id, item, freq, epoch_id`` of the whole stream."""
-    return read_output(spark, _ingest(spark, data_dir, name, ("counts",), run=run), "counts")
+    return read_output(spark, _ingest(spark, data_dir, name, ("counts",), range_filter=range_filter, run=run), "counts")
 
 
-def _range_freqs(counts: DataFrame) -> DataFrame:
-    return fq.range_frequencies(counts, LEFT, RIGHT, weight="freq")
+def _range_freqs(spark: SparkSession, data_dir: str, name: str, run: str | None = None) -> DataFrame:
+    """``item, freq`` in [5, 200]; no other item is counted or stored."""
+    return fq.item_frequencies(_counts(spark, data_dir, name, run, (LEFT, RIGHT)), weight="freq")
 
 
 def _draws(spark: SparkSession, data_dir: str, depth: int = DEPTH):
@@ -128,7 +131,7 @@ def item_frequencies(spark: SparkSession, data_dir: str, run: str | None = None)
 
 def range_frequencies(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``item, freq`` for every distinct item in [5, 200]."""
-    return _range_freqs(_counts(spark, data_dir, "range_frequencies", run))
+    return _range_freqs(spark, data_dir, "range_frequencies", run)
 
 
 def range_item_count(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -141,18 +144,17 @@ def range_item_count(spark: SparkSession, data_dir: str, run: str | None = None)
 
 def range_distinct_count(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``n_distinct``: exact number of distinct values in [5, 200]."""
-    return fq.distinct_count(_range_freqs(_counts(spark, data_dir, "range_distinct_count", run)))
+    return fq.distinct_count(_range_freqs(spark, data_dir, "range_distinct_count", run))
 
 
 def batch_statistics(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Per receiver batch: rows, items, items in range, distinct in range."""
-    tables = _ingest(spark, data_dir, "batch_statistics", ("counts", "batch_rows"), run=run)
+    tables = _ingest(spark, data_dir, "batch_statistics", ("counts", "batch_rows"), range_filter=(LEFT, RIGHT), run=run)
     rows = read_output(spark, tables, "batch_rows").groupBy("batch_id").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_items").alias("n_items")
     )
     ranged = (
         read_output(spark, tables, "counts")
-        .where(fq.in_range(LEFT, RIGHT))
         .groupBy("batch_id", "item")
         .agg(F.sum("freq").alias("freq"))
         .groupBy("batch_id")
@@ -182,17 +184,17 @@ def count_sketch(spark: SparkSession, data_dir: str, run: str | None = None) ->
 
 def exact_f2(spark: SparkSession, data_dir: str) -> DataFrame:
     """``f2``: Σ freq² / n_range² over in-range values (NULL when none)."""
-    return fq.exact_f2(_range_freqs(_counts(spark, data_dir, "exact_f2")))
+    return fq.exact_f2(_range_freqs(spark, data_dir, "exact_f2"))
 
 
 def top_k_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rank, item, freq`` of the ten most frequent in-range values."""
-    return fq.top_k_items(_range_freqs(_counts(spark, data_dir, "top_k_items")), TOP_K)
+    return fq.top_k_items(_range_freqs(spark, data_dir, "top_k_items"), TOP_K)
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-range values holding at least 1% of the in-range items."""
-    return fq.heavy_hitters(_range_freqs(_counts(spark, data_dir, "heavy_hitters")), HEAVY_SHARE)
+    return fq.heavy_hitters(_range_freqs(spark, data_dir, "heavy_hitters"), HEAVY_SHARE)
 
 
 def _sketched(spark: SparkSession, data_dir: str, name: str, depth: int = DEPTH, width: int = WIDTH):
@@ -200,7 +202,7 @@ def _sketched(spark: SparkSession, data_dir: str, name: str, depth: int = DEPTH,
     counts (the sketch is linear, so weighting by count equals adding items
     one by one)."""
     draws = _draws(spark, data_dir, depth)
-    freqs = _range_freqs(_counts(spark, data_dir, name))
+    freqs = _range_freqs(spark, data_dir, name)
     sketch = sk.count_sketch(freqs, draws, width, weight="freq")
     return draws, freqs, sketch
 
@@ -256,7 +258,7 @@ def sketch_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     the depth-``D`` sketch, so one pass builds all twelve shapes."""
     depth = max(SWEEP_DEPTHS)
     draws = _draws(spark, data_dir, depth)
-    freqs = _range_freqs(_counts(spark, data_dir, "sketch_accuracy_sweep"))
+    freqs = _range_freqs(spark, data_dir, "sketch_accuracy_sweep")
     sketches = sk.multi_width_sketches(freqs, draws, SWEEP_WIDTHS, weight="freq").persist()
     try:
         top = fq.top_k_items(freqs, TOP_K)
@@ -304,8 +306,20 @@ def approx_range_distinct_count(spark: SparkSession, data_dir: str, run: str | N
     return snapshot_aggregate(spark, agg, f"{out}/result", f"{out}/checkpoint", "n_distinct_estimate BIGINT")
 
 
-def stream_statistics(counts: DataFrame, draws, width: int, left: int, right: int, k: int) -> tuple[DataFrame, DataFrame]:
-    """Summary row and top-K table of admitted per-batch counts.
+def top_frequency_changes(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Trending items: ``minute, rank, item, previous_freq, freq`` of the ten
+    values in [5, 200] that changed most from each minute to the next.  Late rows
+    count in the minute of their receiver batch."""
+    out = job_dir(spark, "top_frequency_changes", run)
+    by_minute = _source(spark, data_dir).withColumn("batch_id", F.floor(F.col("batch_id") / BATCHES_PER_MINUTE))
+    ingest_items(spark, by_minute, f"{out}/tables", f"{out}/checkpoint", ("counts", "batch_rows"), range_filter=(LEFT, RIGHT))
+    counts, rows = (read_output(spark, f"{out}/tables", name).withColumnRenamed("batch_id", "period") for name in ("counts", "batch_rows"))
+    return fq.top_changes(counts, rows, TOP_K).withColumnRenamed("period", "minute")
+
+
+def stream_statistics(counts: DataFrame, draws, width: int, left: int, right: int, k: int, n_items: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Summary row and top-K table of admitted per-batch counts; ``n_items`` is
+    the number of all items where ``counts`` holds only those in range.
 
     Summary: ``n_items, n_range, n_distinct, f2, f2_estimate,
     avg_rel_error``; top table: ``rank, item, freq, est_freq``."""
@@ -313,7 +327,8 @@ def stream_statistics(counts: DataFrame, draws, width: int, left: int, right: in
     sketch = sk.count_sketch(freqs, draws, width, weight="freq")
     cells = sk.sketch_cells(sketch, len(draws), width)
     top = sk.estimate_frequencies(fq.top_k_items(freqs, k), cells, draws, width)
-    n_items = counts.agg(F.coalesce(F.sum("freq"), F.lit(0)).cast("bigint")).scalar()
+    if n_items is None:
+        n_items = fq.item_count(counts, "freq").scalar()
     ranged = freqs.agg(F.coalesce(F.sum("freq"), F.lit(0)).cast("bigint").alias("n_range"), F.count(F.lit(1)).alias("n_distinct"))
     summary = ranged.select(
         n_items.alias("n_items"),
@@ -327,11 +342,23 @@ def stream_statistics(counts: DataFrame, draws, width: int, left: int, right: in
     return summary, table
 
 
+def _ingested_statistics(spark: SparkSession, tables: str, threshold: int | None, draws, width: int, left: int, right: int, k: int):
+    """Summary and top-K table of ingested counts in range, up to ``threshold``
+    items.  The frequencies are stored once, and all statistics start from them."""
+    totals = read_output(spark, tables, "batch_rows").groupBy("batch_id").agg(F.sum("n_items").alias("n_items"))
+    counts = read_output(spark, tables, "counts")
+    if threshold is not None:
+        admitted = write_table(fq.admitted_batches(totals, threshold), job_dir(spark, "admitted"))
+        totals, counts = (df.join(admitted, "batch_id", "left_semi") for df in (totals, counts))
+    freqs = write_table(fq.range_frequencies(counts, left, right, weight="freq"), job_dir(spark, "range_frequencies"))
+    return stream_statistics(freqs, draws, width, left, right, k, fq.item_count(totals, "n_items").scalar())
+
+
 def _report(spark: SparkSession, data_dir: str, name: str, run: str | None = None):
     check_stream_parameters(DEPTH, WIDTH, LEFT, RIGHT, TOP_K)
     draws = _draws(spark, data_dir)
-    counts = _admitted(spark, data_dir, name, THRESHOLD, run)
-    return stream_statistics(counts, draws, WIDTH, LEFT, RIGHT, TOP_K)
+    tables = _ingest(spark, data_dir, name, ("counts", "batch_rows", "quarantine"), THRESHOLD, (LEFT, RIGHT), run)
+    return _ingested_statistics(spark, tables, THRESHOLD, draws, WIDTH, LEFT, RIGHT, TOP_K)
 
 
 def stream_statistics_report(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -372,15 +399,38 @@ def stream_statistics_job(
     tables = f"{out_dir}/tables"
     ingest_items(
         spark, stream, tables, f"{out_dir}/checkpoint", ("counts", "batch_rows", "quarantine"), threshold,
-        available_now=available_now, processing_time=processing_time,
+        available_now=available_now, processing_time=processing_time, range_filter=(left, right),
     )
-    counts = read_output(spark, tables, "counts").groupBy("batch_id", "item").agg(F.sum("freq").alias("freq"))
-    admitted = write_table(fq.stream_prefix(counts, threshold), job_dir(spark, "admitted"))
-    summary, top = stream_statistics(admitted, draws, width, left, right, k)
+    summary, top = _ingested_statistics(spark, tables, threshold, draws, width, left, right, k)
     report = f"{out_dir}/reports/{uuid.uuid4().hex}"
     return write_table(summary, f"{report}/summary"), write_table(top, f"{report}/top_items")
 
 
+def text_stream_statistics(
+    spark: SparkSession, folder: str, out_dir: str, seed: int, depth: int = DEPTH, width: int = WIDTH,
+    left: int = LEFT, right: int = RIGHT, k: int = TOP_K,
+) -> DataFrame:
+    """Stream statistics over the text files in ``folder``, one integer a line,
+    with sketch coefficients drawn from ``seed``.
+
+    Reads the files that arrived since the last call with the same ``out_dir``,
+    so each line counts once, and reports on all lines so far: ``n_items, n_range,
+    n_distinct, f2, draws, f2_estimate, avg_rel_error``.  Lines without an item go
+    to ``tables/quarantine`` and the top ``k`` items, with exact and estimated
+    frequency, to ``top_items`` beside the stored report."""
+    check_stream_parameters(depth, width, left, right, k)
+    draws = load_draws(spark, random_draws(spark, depth, seed), depth)
+    tables = f"{out_dir}/tables"
+    source = text_item_source(spark, folder, FILES_PER_BATCH)
+    ingest_items(spark, source, tables, f"{out_dir}/checkpoint", ("counts", "batch_rows", "quarantine"), range_filter=(left, right))
+    summary, top = _ingested_statistics(spark, tables, None, draws, width, left, right, k)
+    report = f"{out_dir}/reports/{uuid.uuid4().hex}"
+    write_table(top, f"{report}/top_items")
+    drawn = F.array(*[F.struct(*[F.lit(getattr(d, c)).cast("bigint").alias(c) for c in ("a1", "b1", "a2", "b2")]) for d in draws])
+    columns = ["n_items", "n_range", "n_distinct", "f2", drawn.alias("draws"), "f2_estimate", "avg_rel_error"]
+    return write_table(summary.select(*columns), f"{report}/summary")
+
+
 def socket_stream_statistics_job(
     spark: SparkSession, host: str, port: int, hash_draws: DataFrame, out_dir: str, depth: int = DEPTH, width: int = WIDTH,
     left: int = LEFT, right: int = RIGHT, k: int = TOP_K, threshold: int = THRESHOLD,

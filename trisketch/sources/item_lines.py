@@ -46,6 +46,19 @@ def item_stream_source(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(_as_glob(path))
 
 
+def text_item_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of the text files that arrive in ``folder``, as
+    ``batch_id, received_at, line``.  Lines end at CR, LF or CRLF.  The files
+    carry no batch number, so ``batch_id`` is left NULL and filled in with the
+    micro-batch id when each batch is processed."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(
+        F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("timestamp").alias("received_at"), F.col("value").alias("line")
+    )
+
+
 def socket_item_source(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream text lines from a TCP socket, as ``batch_id, received_at,
     line``.  The socket carries no batch number, so ``batch_id`` is left NULL

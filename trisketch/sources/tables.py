@@ -46,6 +46,14 @@ COLLECTOR_SKETCHES = T.StructType(
     ]
 )
 
+COLLECTOR_ITEMS = T.StructType(
+    [
+        T.StructField("collector_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("item", T.LongType()),
+    ]
+)
+
 HASH_DRAWS = T.StructType(
     [
         T.StructField("draw_id", T.IntegerType()),
@@ -61,6 +69,7 @@ SCHEMAS = {
     "edge_lines": EDGE_LINES,
     "item_stream": ITEM_STREAM,
     "collector_sketches": COLLECTOR_SKETCHES,
+    "collector_items": COLLECTOR_ITEMS,
     "hash_draws": HASH_DRAWS,
 }
 

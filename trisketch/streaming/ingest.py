@@ -91,7 +91,8 @@ def ingest_items(
     requested tables under ``out_dir``; block until the source is exhausted
     (``available_now``) or ``threshold`` items have been seen, counting items
     before any range filter.  ``range_filter`` keeps only items in
-    ``[left, right]`` in the ``items`` table.
+    ``[left, right]`` in the ``items`` and ``counts`` tables, before anything is
+    shuffled; ``batch_rows`` still counts all.
 
     Once the threshold is reached, the receiver batch that crosses it is the
     last one to be admitted; more rows can only move that point forward in
@@ -131,15 +132,13 @@ def ingest_items(
             parsed = parsed.withColumn("line", F.when(F.col("item").isNull(), F.col("line"))).persist()
         try:
             has_item = F.col("item").isNotNull()
+            items = parsed.where(has_item if range_filter is None else F.col("item").between(*range_filter))
             if "items" in outputs:
-                items = parsed.where(has_item)
-                if range_filter is not None:
-                    items = items.where(F.col("item").between(range_filter[0], range_filter[1]))
                 write_epoch(items.select("batch_id", "received_at", "item"), f"{out_dir}/items", epoch_id)
             if "quarantine" in outputs:
                 write_epoch(parsed.where(~has_item).select("batch_id", "received_at", "line", "reason"), f"{out_dir}/quarantine", epoch_id)
             if "counts" in outputs:
-                counts = parsed.where(has_item).groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("freq"))
+                counts = items.groupBy("batch_id", "item").agg(F.count(F.lit(1)).alias("freq"))
                 write_epoch(counts, f"{out_dir}/counts", epoch_id)
             if "batch_rows" in outputs:
                 rows = parsed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(has_item).alias("n_items"))
