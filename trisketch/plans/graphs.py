@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, load_draws
 from trisketch.functions.medians import upper_median
-from trisketch.operators import coloring, estimates, graph, partition, triangles
+from trisketch.operators import cohesion, coloring, estimates, graph, partition, triangles
 from trisketch.plans.output import job_dir, write_table
 from trisketch.sources.tables import read_table
 
@@ -184,6 +184,18 @@ def edge_triangle_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.edge_triangle_support(canon)
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest k-core that each vertex belongs to: ``graph_id, vertex, core``."""
+    _, canon = _canon(spark, data_dir)
+    return cohesion.core_numbers(canon, job_dir(spark, "core_numbers"))
+
+
+def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest k-truss that each edge belongs to: ``graph_id, src, dst, trussness``."""
+    _, canon = _canon(spark, data_dir)
+    return cohesion.trussness(canon, job_dir(spark, "truss_decomposition"))
+
+
 def triangles_per_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles inside each draw-0 colour class of every graph."""
     _, canon = _canon(spark, data_dir)
