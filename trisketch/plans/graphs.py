@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, load_draws
 from trisketch.functions.medians import upper_median
-from trisketch.operators import cohesion, coloring, estimates, graph, partition, triangles
+from trisketch.operators import cohesion, coloring, estimates, graph, partition, triangles, wedges
 from trisketch.plans.output import job_dir, write_table
-from trisketch.sources.tables import read_table
+from trisketch.sources.item_lines import table_source
+from trisketch.sources.tables import GRAPH_EDGES, read_table, table_path
+from trisketch.streaming.edge_sample import sample_edges_stream, triangle_estimates
 
 #: Standard parameters of the triangle analyses.
 COLORS = 4
@@ -24,6 +26,11 @@ RUNS = 5
 PARTS = 4
 SWEEP_COLORS = (1, 2, 4, 8, 16)
 HUBS = 10
+#: Wedges drawn from each graph, and edges of each graph kept from a stream.
+WEDGES = 10_000
+SAMPLED_EDGES = 50_000
+#: Input files that one micro-batch reads at most.
+FILES_PER_BATCH = 64
 REPORT_METHODS = ("colors", "partitions", "exact")
 
 
@@ -184,6 +191,22 @@ def edge_triangle_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.edge_triangle_support(canon)
 
 
+def triangle_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangle estimates from 10,000 sampled wedges per graph, with 95% confidence
+    intervals: ``graph_id, wedges, sampled, closed, estimate, low, high``."""
+    edges, canon = _canon(spark, data_dir)
+    return wedges.sampled_triangles(edges, canon, WEDGES, DEFAULT_PARTITION_SEED, job_dir(spark, "triangle_confidence_intervals"))
+
+
+def edge_stream_triangles(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """``graph_id, estimate`` from the edge table read as a stream, with at most
+    50,000 edges of each graph as state."""
+    out = job_dir(spark, "edge_stream_triangles", run)
+    edges = table_source(spark, table_path(data_dir, "graph_edges"), GRAPH_EDGES, FILES_PER_BATCH)
+    sample_edges_stream(spark, edges, f"{out}/state", f"{out}/checkpoint", SAMPLED_EDGES, DEFAULT_PARTITION_SEED)
+    return triangle_estimates(spark, f"{out}/state")
+
+
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest k-core that each vertex belongs to: ``graph_id, vertex, core``."""
     _, canon = _canon(spark, data_dir)

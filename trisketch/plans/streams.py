@@ -28,7 +28,7 @@ from trisketch.plans.output import job_dir, write_table
 from trisketch.sources.item_lines import item_stream_source, parse_item_lines, text_item_source
 from trisketch.sources.tables import read_table, table_path
 from trisketch.streaming.ingest import ingest_items, read_output
-from trisketch.streaming.state import frequent_items_result, frequent_items_stream, snapshot_aggregate
+from trisketch.streaming.state import frequent_by_period, frequent_items_result, frequent_items_stream, period_summaries_stream, snapshot_aggregate
 
 LEFT, RIGHT = 5, 200
 DEPTH, WIDTH = 5, 64
@@ -297,6 +297,17 @@ def approx_frequent_items(spark: SparkSession, data_dir: str, run: str | None =
     return frequent_items_result(spark, f"{out}/state")
 
 
+def frequent_items_by_period(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """``period, item, est_freq``: values of any size with at least 1% of the items
+    of a five-minute period, none below 0.5%, each estimate within 0.1% of the
+    period's items, from a summary of 1,000 values per period."""
+    out = job_dir(spark, "frequent_items_by_period", run)
+    period = F.floor(F.col("batch_id") / (5 * BATCHES_PER_MINUTE)).alias("period")
+    items = parse_item_lines(_source(spark, data_dir)).where(F.col("item").isNotNull()).select(period, "item")
+    period_summaries_stream(spark, items, f"{out}/state", f"{out}/checkpoint")
+    return frequent_by_period(spark, f"{out}/state")
+
+
 def approx_range_distinct_count(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """``n_distinct_estimate``: HyperLogLog estimate (1% relative standard
     deviation) of the distinct in-range values, as fixed-size streaming state."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trisketch.functions.parsing import evaluate_once, strict_long, trim_ws
 from trisketch.sources.tables import ITEM_STREAM
@@ -37,15 +38,20 @@ def _as_glob(path: str) -> str:
     return f"{head}/{{{tail}}}" if tail and "{" not in tail else path
 
 
-def item_stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet rows (``batch_id, received_at, line``) under
-    ``path`` with a fixed schema; new files are picked up as they land."""
-    reader = spark.readStream.schema(ITEM_STREAM)
+def table_source(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet rows under ``path`` with a fixed schema; new files are
+    picked up as they land."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_as_glob(path))
 
 
+def item_stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream received lines (``batch_id, received_at, line``)."""
+    return table_source(spark, path, ITEM_STREAM, max_files_per_trigger)
+
+
 def text_item_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of the text files that arrive in ``folder``, as
     ``batch_id, received_at, line``.  Lines end at CR, LF or CRLF.  The files

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.streaming.ingest import EPOCH
@@ -126,3 +126,52 @@ def frequent_items_result(spark: SparkSession, out_dir: str, support: float = 0.
     return summary.where((F.col(EPOCH) == last) & (F.col("cnt") >= F.lit(tau) * n)).select(
         "item", F.col("cnt").alias("est_freq")
     )
+
+
+#: Summaries of periods; a row without an item holds the period's number of items.
+SUMMARIES = f"period BIGINT, item BIGINT, cnt BIGINT, {EPOCH} BIGINT, {SLOT} INT"
+
+
+def trimmed_summaries(counts: DataFrame, counters: int) -> DataFrame:
+    """Misra-Gries summaries of ``period, item, cnt``: rows are added up, then each
+    period's ``counters + 1``-th largest count is taken off all its counts, and
+    those above zero stay.  Only that many rows of a period are ranked in one task."""
+    summed = counts.groupBy("period", "item").agg(F.sum("cnt").alias("cnt"))
+    rank = F.row_number().over(Window.partitionBy("period").orderBy(F.desc("cnt"), "item"))
+    largest = summed.where(F.col("item").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= counters + 1)
+    cut = F.coalesce(F.max(F.when(F.col("rank") > counters, F.col("cnt"))).over(Window.partitionBy("period")), F.lit(0))
+    kept = largest.select("period", "item", (F.col("cnt") - cut).alias("cnt")).where(F.col("cnt") > 0)
+    return kept.unionByName(summed.where(F.col("item").isNull()))
+
+
+def period_summaries_stream(spark: SparkSession, items: DataFrame, out_dir: str, checkpoint: str, counters: int = 1000) -> None:
+    """Maintain a summary of at most ``counters`` values for each period of a stream
+    of ``period, item``, however many distinct values arrive.  Each micro-batch is
+    added to the summaries of the batch before, so a replayed one counts once."""
+    spark.createDataFrame([], SUMMARIES).write.mode("ignore").partitionBy(SLOT).parquet(out_dir)
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        before = latest_epoch(spark.read.schema(SUMMARIES).parquet(out_dir).where(F.col(EPOCH) < epoch_id))
+        counts = batch.groupBy("period", "item").agg(F.count(F.lit(1)).alias("cnt")).persist()
+        try:
+            totals = counts.groupBy("period").agg(F.sum("cnt").alias("cnt")).withColumn("item", F.lit(None).cast("bigint"))
+            write_state(trimmed_summaries(before.unionByName(counts).unionByName(totals), counters), out_dir, epoch_id)
+        finally:
+            counts.unpersist()
+
+    run_until_done(items.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def frequent_by_period(spark: SparkSession, out_dir: str, support: float = 0.01, noise: float = 0.005, counters: int = 1000, group: Column | None = None) -> DataFrame:
+    """``period, item, est_freq`` from the latest summaries: every value with a
+    share of ``support`` or more, none below ``noise``.
+
+    ``group`` gives each period a longer one; the summaries of its periods are then
+    added, without reading items again."""
+    tau = misra_gries_threshold(support, noise, counters)
+    summaries = latest_epoch(spark.read.schema(SUMMARIES).parquet(out_dir))
+    if group is not None:
+        summaries = trimmed_summaries(summaries.withColumn("period", group.cast("bigint")), counters)
+    totals = summaries.where(F.col("item").isNull()).select("period", F.col("cnt").alias("n"))
+    found = summaries.where(F.col("item").isNotNull()).join(totals, "period").where(F.col("cnt") >= tau * F.col("n"))
+    return found.select("period", "item", F.col("cnt").alias("est_freq"))
