@@ -4,6 +4,7 @@ import functools
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -159,6 +160,56 @@ def test_sentences_of_long_lines_match_like_short_lines(spark):
     assert found == dict(rows) | {2: "own line", 4: around.format(""), 6: ""}
 
 
+def plain_line_keys(line):
+    """What a short line or a sentence shares with its copies, with the documents
+    that it must recur in."""
+    tokens = [t for t in re.split(r"[ \t]+", line) if t]
+    blank = ["<*>" if re.search("[0-9]", t) else t for t in tokens]
+    n = len(tokens)
+    if not n:
+        return {}
+    keys = {line.strip(" "): 10 if n < 8 else 2}
+    width = -(-(n - 2) // 3)
+    if n < 10:
+        if blank != tokens and 2 * sum(t != "<*>" for t in blank) >= n:
+            keys[tuple(blank)] = 10
+        return keys
+    for region in range(3):
+        fixed = blank[: 2 + region * width] + blank[2 + (region + 1) * width :]
+        literal = sum(t != "<*>" for t in fixed)
+        if literal >= 8:
+            keys[n, region, tuple(fixed)] = 2 if literal >= 14 else 5
+    return keys
+
+
+def test_only_shared_wording_recurs(spark):
+    """Made-up lines that vary by chance or by a template, and tables of numbers."""
+    rng = random.Random(12)
+    frames = [sentence(rng, n).split() for n in (4, 7, 9, 10, 12, 14, 18, 24) for _ in range(2)]
+    rows = [
+        (1, "10 20 30 40 50 60 70 80\nThe committee voted to approve the budget next Monday"),
+        (2, "3 14 15 92 65 35 89 79\nThe committee voted to approve the plan on Monday"),
+    ]
+    for i in range(3, 60):
+        lines = []
+        for frame in rng.sample(frames, 5):
+            line = list(frame)
+            for _ in range(rng.randrange(3)):
+                line[rng.randrange(len(line))] = rng.choice(["seven", "7", "x41", "north"])
+            lines.append(" ".join(line))
+        rows.append((i, "\n".join(lines)))
+    seen, first = Counter(), {}
+    for i, text in rows:
+        for key in {k for line in text.split("\n") for k in plain_line_keys(line)}:
+            seen[key] += 1
+            first.setdefault(key, i)
+    wanted = {i: "\n".join(line for line in text.split("\n") if not any(seen[k] >= least and first[k] < i for k, least in plain_line_keys(line).items())) for i, text in rows}
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], DOCS + ", dropped_templates string").repartition(4)
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == wanted and (found[1], found[2]) == (rows[0][1], rows[1][1])
+    assert sum(map(len, wanted.values())) < 0.9 * sum(len(t) for _, t in rows)
+
+
 def test_licence_templates():
     def labels(text):
         return {a for a, _, _ in licences.licence_spans(licences.plain_words(text))}

@@ -4,7 +4,9 @@ As in log parsing, a line descends a tree of fixed depth: its number of tokens,
 then its leading tokens.  Tokens holding a digit are variable fields.  Below
 the leaf a template fixes the remaining tokens except for one region (a third
 of them), which is variable too, so lines that differ in a name, a date or a
-number still share a template.  A long line is a paragraph, and passages recur inside
+number still share a template.  Variable fields are no shared wording: a template
+needs a least number of words that are literally the same, and more documents than
+an exact copy does unless these words are many.  A long line is a paragraph, and passages recur inside
 it: there every sentence counts as a line, with the same templates.
 Each document after the first loses the lines whose template recurs; the first
 one, by id, keeps them, so no wording is lost from the corpus.
@@ -20,12 +22,16 @@ from trisketch.llm.common import stored
 #: Leading tokens on the path to a leaf, and regions below it.
 LEADING_TOKENS = 2
 REGIONS = 3
-#: Lines shorter than this match only whole, and recur by chance, so they count
-#: as a template from SHORT_MIN_DOCS documents on; longer ones, and those with
-#: more than LONG_LINE characters in few tokens, from MIN_DOCS on.
+#: Lines shorter than this recur by chance.
 SHORT_TOKENS = 8
-MIN_DOCS = 2
-SHORT_MIN_DOCS = 10
+#: Documents that a key must recur in: exact copies and templates with many literal
+#: words; templates with fewer; short lines and those with few words and a number.
+LEAST_DOCS = (2, 5, 10)
+#: Words that lines must share literally to have a template with a variable region,
+#: and those that are too many to be shared by chance.
+MIN_LITERAL = 8
+SURE_LITERAL = 14
+VARIABLE = "<*>"
 #: Characters from which on a line is taken sentence by sentence.
 LONG_LINE = 200
 #: A sentence together with shorter ones than SHORT_TOKENS words before it and,
@@ -36,30 +42,32 @@ SENTENCE = (
 )
 
 
-def generalised(line: Column) -> Column:
-    """A line with its variable fields blanked out."""
-    blanked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", "<*>")
-    return F.when(line.rlike("[0-9]"), blanked).otherwise(line)
-
-
 def template_keys(line: Column) -> Column:
-    """Keys of the templates that a line fits; a blank line has none."""
-    tokens = F.array_remove(F.split(generalised(line), r"\s+"), "")
+    """Keys of a line: of its exact text, and of the templates that it fits.  Their
+    two lowest bits are places in LEAST_DOCS.  A blank line has none."""
+    has_digit = line.rlike("[0-9]")
+    blanked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", VARIABLE)
+    tokens = F.array_remove(F.split(F.when(has_digit, blanked).otherwise(line), r"\s+"), "")
+
+    def key(hashed: Column, place: Column | int) -> Column:
+        return F.shiftleft(F.shiftright(hashed, 2), 2).bitwiseOR(F.lit(place).cast("bigint"))
 
     def of_tokens(t: Column) -> Column:
         n = F.size(t)
-        head = F.slice(t, 1, LEADING_TOKENS)
         width = F.ceil((n - LEADING_TOKENS) / REGIONS).cast("int")
 
         def without(region: int) -> Column:
-            before = F.slice(t, F.lit(LEADING_TOKENS + 1), width * region)
-            after = F.slice(t, width * (region + 1) + LEADING_TOKENS + 1, n)
-            return F.xxhash64(n, F.lit(region), head, before, after)
-
-        is_short = F.when(F.length(line) > LONG_LINE, 0).otherwise(1).cast("bigint")
-        whole = F.array(F.shiftleft(F.shiftright(F.xxhash64(n, t), 1), 1).bitwiseOR(is_short))
-        parts = F.array(*[F.shiftleft(F.shiftright(without(r), 1), 1) for r in range(REGIONS)])
-        return F.when(n == 0, F.array().cast("array<bigint>")).when(n < SHORT_TOKENS, whole).otherwise(parts)
+            fixed = F.concat(F.slice(t, 1, width * region + LEADING_TOKENS), F.slice(t, width * (region + 1) + LEADING_TOKENS + 1, n))
+            literal = F.when(has_digit, F.size(F.array_remove(fixed, VARIABLE))).otherwise(F.size(fixed))
+            return F.when(literal >= MIN_LITERAL, key(F.xxhash64(n, F.lit(region), fixed), F.when(literal < SURE_LITERAL, 1).otherwise(0)))
+
+        is_short = (n < SHORT_TOKENS) & (F.length(line) <= LONG_LINE)
+        copy = key(F.xxhash64(F.trim(line)), F.when(is_short, 2).otherwise(0))
+        # with few words, only the fields with digits are variable
+        mostly_literal = has_digit & (2 * F.size(F.array_remove(t, VARIABLE)) >= n)
+        whole = F.when(mostly_literal, key(F.xxhash64(n, t), 2))
+        templates = F.when(n >= MIN_LITERAL + LEADING_TOKENS, F.array(*[without(r) for r in range(REGIONS)])).otherwise(F.array(whole))
+        return F.when(n == 0, F.array().cast("array<bigint>")).otherwise(F.array_compact(F.concat(F.array(copy), templates)))
 
     return F.flatten(F.transform(F.array(tokens), of_tokens))
 
@@ -88,22 +96,23 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     every other column stays.
 
     NULL texts stay NULL; a text whose lines all recur becomes empty.  Rows
-    with equal ids count as one document.  Rows without an id keep their text,
-    though their lines count.
+    with equal ids are no copies of each other.  Rows without an id keep their
+    text, though their lines count towards templates.
     """
-    lines = F.split(F.col(text_col), "\n")
+    lines = F.split(docs[text_col], "\n")
     templates = F.array_distinct(F.flatten(F.transform(lines, line_keys)))
     keys = stored(docs.sparkSession, docs.select(F.col(id_col).alias("line_doc"), F.explode(templates).alias("template")), "line_templates")
-    is_short = F.col("template").bitwiseAND(F.lit(1)) == 1
+    least = F.get(F.array(*map(F.lit, LEAST_DOCS)), F.col("template").bitwiseAND(F.lit(3)).cast("int"))
     recurring = (
         keys.groupBy("template")
         .agg(F.count("*").alias("n_docs"), F.min("line_doc").alias("first_doc"))
-        .where(F.col("n_docs") >= F.when(is_short, SHORT_MIN_DOCS).otherwise(MIN_DOCS))
+        .where(F.col("n_docs") >= least)
     )
     repeated = keys.join(recurring, "template").where(F.col("line_doc") > F.col("first_doc"))
     dropped = repeated.groupBy("line_doc").agg(F.collect_set("template").alias("dropped_templates"))
-    kept = F.flatten(F.transform(lines, lambda line: without_templates(line, F.col("dropped_templates"))))
-    text = F.when(F.col("dropped_templates").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    gone = dropped["dropped_templates"]
+    kept = F.flatten(F.transform(lines, lambda line: without_templates(line, gone)))
+    text = F.when(gone.isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(dropped, docs[id_col] == dropped["line_doc"], "left")
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
 
