@@ -52,24 +52,28 @@ def template_keys(line: Column) -> Column:
     def key(hashed: Column, place: Column | int) -> Column:
         return F.shiftleft(F.shiftright(hashed, 2), 2).bitwiseOR(F.lit(place).cast("bigint"))
 
-    def of_tokens(t: Column) -> Column:
-        n = F.size(t)
-        width = F.ceil((n - LEADING_TOKENS) / REGIONS).cast("int")
+    # values used more than once are bound by a lambda, so that each is computed once
+    def of_region(r: Column) -> Column:
+        literal = F.when(r["has_digit"], F.size(F.array_remove(r["fixed"], VARIABLE))).otherwise(F.size(r["fixed"]))
+        few = F.when(literal < SURE_LITERAL, 1).otherwise(0)
+        return F.when(literal >= MIN_LITERAL, key(F.xxhash64(r["n"], r["region"], r["fixed"]), few))
+
+    def of_line(x: Column) -> Column:
+        t, n, width = x["t"], F.size(x["t"]), F.ceil((F.size(x["t"]) - LEADING_TOKENS) / REGIONS).cast("int")
 
         def without(region: int) -> Column:
-            fixed = F.concat(F.slice(t, 1, width * region + LEADING_TOKENS), F.slice(t, width * (region + 1) + LEADING_TOKENS + 1, n))
-            literal = F.when(has_digit, F.size(F.array_remove(fixed, VARIABLE))).otherwise(F.size(fixed))
-            return F.when(literal >= MIN_LITERAL, key(F.xxhash64(n, F.lit(region), fixed), F.when(literal < SURE_LITERAL, 1).otherwise(0)))
+            before, after = F.slice(t, 1, width * region + LEADING_TOKENS), F.slice(t, width * (region + 1) + LEADING_TOKENS + 1, n)
+            return F.struct(n.alias("n"), F.lit(region).alias("region"), F.concat(before, after).alias("fixed"), x["has_digit"].alias("has_digit"))
 
         is_short = (n < SHORT_TOKENS) & (F.length(line) <= LONG_LINE)
-        copy = key(F.xxhash64(F.trim(line)), F.when(is_short, 2).otherwise(0))
+        copy = F.array(key(F.xxhash64(F.trim(line)), F.when(is_short, 2).otherwise(0)))
         # with few words, only the fields with digits are variable
-        mostly_literal = has_digit & (2 * F.size(F.array_remove(t, VARIABLE)) >= n)
-        whole = F.when(mostly_literal, key(F.xxhash64(n, t), 2))
-        templates = F.when(n >= MIN_LITERAL + LEADING_TOKENS, F.array(*[without(r) for r in range(REGIONS)])).otherwise(F.array(whole))
-        return F.when(n == 0, F.array().cast("array<bigint>")).otherwise(F.array_compact(F.concat(F.array(copy), templates)))
+        mostly_literal = x["has_digit"] & (2 * F.size(F.array_remove(t, VARIABLE)) >= n)
+        whole = F.when(mostly_literal, F.array_append(copy, key(F.xxhash64(n, t), 2))).otherwise(copy)
+        templates = F.array_compact(F.transform(F.array(*map(without, range(REGIONS))), of_region))
+        return F.when(n == 0, F.array().cast("array<bigint>")).when(n < MIN_LITERAL + LEADING_TOKENS, whole).otherwise(F.concat(copy, templates))
 
-    return F.flatten(F.transform(F.array(tokens), of_tokens))
+    return F.flatten(F.transform(F.array(F.struct(tokens.alias("t"), has_digit.alias("has_digit"))), of_line))
 
 
 def sentences(line: Column) -> Column:
