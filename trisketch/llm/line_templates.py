@@ -45,25 +45,28 @@ SENTENCE = (
 def template_keys(line: Column) -> Column:
     """Keys of a line: of its exact text, and of the templates that it fits.  Their
     two lowest bits are places in LEAST_DOCS.  A blank line has none."""
-    has_digit = line.rlike("[0-9]")
     blanked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", VARIABLE)
-    tokens = F.array_remove(F.split(F.when(has_digit, blanked).otherwise(line), r"\s+"), "")
 
     def key(hashed: Column, place: Column | int) -> Column:
         return F.shiftleft(F.shiftright(hashed, 2), 2).bitwiseOR(F.lit(place).cast("bigint"))
 
+    def tokenised(has_digit: Column) -> Column:
+        tokens = F.array_remove(F.split(F.when(has_digit, blanked).otherwise(line), r"\s+"), "")
+        return F.struct(tokens.alias("t"), has_digit.alias("has_digit"))
+
     # values used more than once are bound by a lambda, so that each is computed once
     def of_region(r: Column) -> Column:
-        literal = F.when(r["has_digit"], F.size(F.array_remove(r["fixed"], VARIABLE))).otherwise(F.size(r["fixed"]))
+        plain, kept = (F.size(r["before"]) + F.size(r["after"]), F.size(F.array_remove(r["before"], VARIABLE)) + F.size(F.array_remove(r["after"], VARIABLE)))
+        literal = F.when(r["has_digit"], kept).otherwise(plain)
         few = F.when(literal < SURE_LITERAL, 1).otherwise(0)
-        return F.when(literal >= MIN_LITERAL, key(F.xxhash64(r["n"], r["region"], r["fixed"]), few))
+        return F.when(literal >= MIN_LITERAL, key(F.xxhash64(r["n"], r["region"], r["before"], r["after"]), few))
 
     def of_line(x: Column) -> Column:
         t, n, width = x["t"], F.size(x["t"]), F.ceil((F.size(x["t"]) - LEADING_TOKENS) / REGIONS).cast("int")
 
         def without(region: int) -> Column:
             before, after = F.slice(t, 1, width * region + LEADING_TOKENS), F.slice(t, width * (region + 1) + LEADING_TOKENS + 1, n)
-            return F.struct(n.alias("n"), F.lit(region).alias("region"), F.concat(before, after).alias("fixed"), x["has_digit"].alias("has_digit"))
+            return F.struct(n.alias("n"), F.lit(region).alias("region"), before.alias("before"), after.alias("after"), x["has_digit"].alias("has_digit"))
 
         is_short = (n < SHORT_TOKENS) & (F.length(line) <= LONG_LINE)
         copy = F.array(key(F.xxhash64(F.trim(line)), F.when(is_short, 2).otherwise(0)))
@@ -73,7 +76,7 @@ def template_keys(line: Column) -> Column:
         templates = F.array_compact(F.transform(F.array(*map(without, range(REGIONS))), of_region))
         return F.when(n == 0, F.array().cast("array<bigint>")).when(n < MIN_LITERAL + LEADING_TOKENS, whole).otherwise(F.concat(copy, templates))
 
-    return F.flatten(F.transform(F.array(F.struct(tokens.alias("t"), has_digit.alias("has_digit"))), of_line))
+    return F.flatten(F.transform(F.transform(F.array(line.rlike("[0-9]")), tokenised), of_line))
 
 
 def sentences(line: Column) -> Column:
