@@ -286,14 +286,12 @@ def plain_model(training):
     def probability(history, word):
         if not history:
             return (counts[word,] - 0.6 if (word,) in counts else 0.6 * distinct) / total
-        if (*history, word) in counts:
-            return (counts[*history, word] - 0.6) / counts[history]
-        return backoff(history) * probability(history[1:], word)
+        own = counts[*history, word] - 0.6 if (*history, word) in counts else 0
+        return own / counts.get(history, 1) + backoff(history) * probability(history[1:], word)
 
     @functools.cache
     def backoff(history):
-        seen = after.get(history, [])
-        return (1 - sum(probability(history, w) for w in seen)) / (1 - sum(probability(history[1:], w) for w in seen))
+        return 1 - sum(counts[*history, w] - 0.6 for w in after.get(history, [])) / counts.get(history, 1)
 
     return probability, counts
 

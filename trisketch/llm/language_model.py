@@ -1,46 +1,52 @@
 """Scores of texts under an n-gram language model learnt from the corpus.
 
-A word's probability comes from the longest n-gram that was seen at least
-``MIN_COUNT`` times in training; each step to a shorter history costs that
-history's backoff weight.  Logarithms turn this into a sum over all n-grams of a
-text: an n-gram's value is what it adds to the estimate of its shorter forms,
-and one that the model does not hold adds nothing.
-
-The model grows with the corpus, so it stays a distributed table.  Only n-grams
-with a share of at least ``FREQUENT`` of all tokens, of which there can be no
-more than ``ORDER / FREQUENT``, are sent to the executors; the others get their
-values by a join.  Bitmaps of fixed size spare the join most n-grams that the
-model cannot hold.  Neither changes a score.
+The model is a weighted automaton.  Its states are histories: the empty one,
+words, and pairs of words seen at least ``MIN_COUNT`` times.  An arc for each
+n-gram leads from its history to the longest state that ends in its last word, at
+the cost of its smoothed probability.  A failure arc leads from each state to the
+one without its first word, at the cost of the history's backoff weight.  A text
+is read once from left to right: the state is carried on, failure arcs are taken
+until a word has an arc, and the logarithms are added up.
+
+The whole model grows with the corpus and stays a table, cut into buckets by the
+hash of the n-gram.  Texts are taken in blocks of bounded size.  Each block asks
+the buckets for the n-grams that occur in it, and builds its part of the automaton
+from the answers.  N-grams travel as arrays, one for each pair of sender and bucket.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.common import spaced_words, stored
+from trisketch.llm.common import spaced_words, stored, text_slices
 
 ORDER = 3
 #: Least count of an n-gram of two or more words, for a corpus of any size.
 MIN_COUNT = 2
-#: Least share of all tokens of an n-gram whose value is sent to the executors.
-FREQUENT = 2e-6
 #: Taken from each count, for what was never seen in the same place.
 DISCOUNT = 0.6
 #: Count that the plain unigram estimate adds to every word.
 ADDED = 0.1
 #: The end of a text, as a word that no text holds.
 END = b"\n"
+#: Bytes of text in a block, and of training text for each bucket of the model.
+BLOCK_BYTES = 8 << 20
+#: N-grams that a task gathers before it sends them on.
+GATHERED = 4_000_000
 #: A bitmap has 64 times 2 to this power bits.
 _BITMAP = 21
 _TURN = 23
 
+COUNTS = "bucket bigint, gram array<bigint>, history array<bigint>, n array<bigint>"
+
 
 def word_hash(word: bytes) -> int:
     """64 bits stand for a word in tables."""
@@ -54,7 +60,7 @@ def joined_hash(history: np.ndarray, last: np.ndarray) -> np.ndarray:
     return (bits << np.uint64(_TURN) | bits >> np.uint64(64 - _TURN)).view(np.int64) ^ last
 
 
-def hashed_texts(texts: pd.Series, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+def hashed_texts(texts: Iterable[str | None], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, with an end before the first and after each,
     and the number of tokens of each text."""
     hashes, sizes = [word_hash(END)], []
@@ -71,8 +77,9 @@ def hashed_texts(texts: pd.Series, known: dict[bytes, int]) -> tuple[np.ndarray,
     return np.array(hashes, np.int64), np.array(sizes, np.int64)
 
 
-def bitmap(grams: DataFrame) -> np.ndarray:
-    """Marks the leading bits of every ``gram``."""
+def bitmap(counts: DataFrame) -> np.ndarray:
+    """Marks the leading bits of every n-gram of a table of counts."""
+    grams = counts.select(F.explode("gram").alias("gram"))
     place = F.shiftrightunsigned("gram", 64 - _BITMAP)
     bit = F.shiftrightunsigned("gram", 58 - _BITMAP).bitwiseAND(F.lit(63)).cast("int")
     rows = grams.groupBy(place.alias("place")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")).toArrow()
@@ -87,87 +94,208 @@ def may_hold(marks: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (marks[lead >> np.uint64(6)] >> (lead & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(gram, n): how often each word's hash occurs; a text's end is a word."""
+def lists_by(key: np.ndarray, name: str, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per value of ``key``, with arrays of the columns' values."""
+    order = np.argsort(key, kind="stable")
+    keys, starts = np.unique(key[order], return_index=True)
+    ends = pa.array(np.append(starts, len(key)), pa.int32())
+    lists = {c: pa.ListArray.from_arrays(ends, pa.array(v[order])) for c, v in columns.items()}
+    return pa.RecordBatch.from_pydict({name: pa.array(keys, pa.int64())} | lists)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[bytes] = Counter()
-        for batch in batches:
-            found[END] += len(batch)
-            for text in batch["text"]:
-                found.update(spaced_words(text))
-            if len(found) > 1_000_000:
-                yield as_rows(found)
-                found.clear()
-        yield as_rows(found)
 
-    def as_rows(found: Counter[bytes]) -> pd.DataFrame:
-        return pd.DataFrame({"gram": np.fromiter(map(word_hash, found), np.int64, len(found)), "n": np.fromiter(found.values(), np.int64, len(found))})
+def flat(table: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    """All values of a column of arrays."""
+    return pc.list_flatten(table[column]).to_numpy(zero_copy_only=False) if isinstance(table, pa.RecordBatch) else pc.list_flatten(table[column]).to_numpy()
+
 
-    return docs.select("text").mapInPandas(counted, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+def bucket_of(grams: np.ndarray, buckets: int) -> np.ndarray:
+    return (grams.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
 
 
-def longer_ngrams(docs: DataFrame, order: int, marks: np.ndarray) -> DataFrame:
-    """(gram, history, n): n-grams of ``order`` words seen at least
-    ``MIN_COUNT`` times, with the n-grams that lack their last word.  ``marks``
-    is a bitmap of the n-grams one word shorter that were."""
+def summed(gram: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct n-grams in order, where each is first, and sums of its values."""
+    distinct, first, place = np.unique(gram, return_index=True, return_inverse=True)
+    return distinct, first, *(np.bincount(place, v, len(distinct)) for v in values)
+
+
+def ngram_counts(docs: DataFrame, order: int, marks: np.ndarray | None, buckets: int) -> DataFrame:
+    """N-grams of ``order`` words with their histories and counts, an array of
+    each per bucket; from two words on, those seen at least ``MIN_COUNT`` times.
+    ``marks`` is a bitmap of the n-grams one word shorter that were."""
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def of_texts(texts: Iterable[str | None], known: dict[bytes, int]) -> tuple[np.ndarray, ...]:
+        words, _ = hashed_texts(texts, known)
+        if order == 1:
+            gram, _, n = summed(words[1:], np.ones(len(words) - 1))
+            return gram, np.zeros(len(gram), np.int64), n
+        grams, inside = words, np.ones(len(words) - 1, bool)
+        for k in range(2, order):
+            grams = joined_hash(grams[:-1], words[k - 1 :])
+            inside = inside[1:] & (words[k - 1 : -1] != word_hash(END))
+        held = may_hold(shared.value, grams)
+        at = np.flatnonzero(inside & held[:-1] & held[1:])
+        gram, first, n = summed(joined_hash(grams[at], words[at + order - 1]), np.ones(len(at)))
+        return gram, grams[at[first]], n
+
+    def sent(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        gram, history, n = map(np.concatenate, zip(*parts))
+        gram, first, n = summed(gram, n)
+        history = history[first]
+        near = np.argsort(history)  # equal histories side by side take little room
+        return lists_by(bucket_of(gram[near], buckets), "bucket", gram=gram[near], history=history[near], n=n[near].astype(np.int64))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
+        parts, size = [], 0
+        for batch in text_slices(batches, BLOCK_BYTES):
+            parts.append(of_texts(batch["text"].to_pylist(), known))
+            size += len(parts[-1][0])
+            if size > GATHERED:
+                yield sent(parts)
+                parts, size = [], 0
+        if size:
+            yield sent(parts)
+
+    def added(table: pa.Table) -> pa.Table:
+        gram, first, n = summed(flat(table, "gram"), flat(table, "n"))
+        kept = n >= (MIN_COUNT if order > 1 else 1)
+        history, n = flat(table, "history")[first[kept]], n[kept].astype(np.int64)
+        return pa.Table.from_batches([lists_by(np.full(len(n), table["bucket"][0].as_py()), "bucket", gram=gram[kept], history=history, n=n)])
+
+    return docs.select("text").mapInArrow(counted, COUNTS).groupBy("bucket").applyInArrow(added, COUNTS)
+
+
+def history_shares(counts: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, gram, n, kept): for each history of the n-grams in ``counts``,
+    what these keep of its count after the discount; ``n`` is 0."""
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, _ = hashed_texts(batch["text"], known)
-            grams, inside = words, np.ones(len(words) - 1, bool)
-            for k in range(2, order):
-                grams = joined_hash(grams[:-1], words[k - 1 :])
-                inside = inside[1:] & (words[k - 1 : -1] != word_hash(END))
-            held = may_hold(shared.value, grams)
-            at = np.flatnonzero(inside & held[:-1] & held[1:])
-            found, first, n = np.unique(joined_hash(grams[at], words[at + order - 1]), return_index=True, return_counts=True)
-            yield pd.DataFrame({"gram": found, "history": grams[at[first]], "n": n})
-
-    rows = docs.select("text").mapInPandas(counted, "gram bigint, history bigint, n bigint")
-    return rows.groupBy("gram").agg(F.min("history").alias("history"), F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
-
-
-def with_backoff(longer: DataFrame, grams: DataFrame) -> DataFrame:
-    """Adds to n-grams (gram, history, n) what their probability depends on:
-    the history's count ``n_history``, the n-gram without its first word,
-    ``shorter``, its ``log_shorter`` and the history's ``backoff``.  ``grams``
-    (gram, shorter, n, log_p) holds all n-grams one word shorter."""
-    history = grams.select(F.col("gram").alias("history"), F.col("shorter").alias("inner"), F.col("n").alias("n_history"))
-    shorter = grams.select(F.col("gram").alias("shorter"), F.col("log_p").alias("log_shorter"))
-    # The last word's bits are those of the n-gram without the turned history.
-    bits = F.col("history").bitwiseXOR(F.col("inner"))
-    turned = F.shiftleft(bits, _TURN).bitwiseOR(F.shiftrightunsigned(bits, 64 - _TURN))
-    rows = longer.join(history, "history").withColumn("shorter", F.col("gram").bitwiseXOR(turned)).drop("inner").join(shorter, "shorter")
-    same = Window.partitionBy("history")
-    left = 1 - F.sum((F.col("n") - DISCOUNT) / F.col("n_history")).over(same)
-    left_shorter = 1 - F.sum(F.pow(F.lit(10.0), "log_shorter")).over(same)
-    return rows.withColumn("backoff", F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(left_shorter, F.lit(1e-9))))
-
-
-def model_values(spark: SparkSession, training: DataFrame, words: DataFrame, tokens: int, distinct: int) -> tuple[DataFrame, list[np.ndarray]]:
-    """The model as a table (gram, n, known, base, value), and a bitmap of its
-    n-grams for each order from 2 on.
-
-    ``base`` and ``value`` are what an n-gram adds to the two scores; for a
-    word, which has ``known`` 1, in comparison with one never seen.  An n-gram
-    that is also a history has a second row, with its backoff weight.
+            gram, _, kept = summed(flat(batch, "history"), flat(batch, "n") - DISCOUNT)
+            yield lists_by(bucket_of(gram, buckets), "bucket", gram=gram, n=np.zeros(len(gram), np.int64), kept=kept)
+
+    return counts.mapInArrow(shares, "bucket bigint, gram array<bigint>, n array<bigint>, kept array<double>")
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number of the block that each row belongs to."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size, first = 0, None
+        for batch in text_slices(batches, BLOCK_BYTES):
+            more = pc.sum(pc.binary_length(batch["text"])).as_py() or 0
+            if first is None or size + more > BLOCK_BYTES:
+                size, first = 0, batch["block"][0].as_py()
+            size += more
+            yield batch.set_column(0, "block", pa.array([first] * batch.num_rows, pa.int64()))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(F.monotonically_increasing_id().alias("block"), "doc_id", "text").mapInArrow(numbered, f"block bigint, doc_id {kind}, text string")
+
+
+def block_ngrams(blocks: DataFrame, marks: list[np.ndarray], buckets: int) -> DataFrame:
+    """(bucket, block, gram): the n-grams of each block that the model may hold."""
+    shared = blocks.sparkSession.sparkContext.broadcast(marks)
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
+        for batch in batches:
+            of_row = batch["block"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(of_row)) + 1), len(of_row)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                words, _ = hashed_texts(batch["text"].slice(start, end - start).to_pylist(), known)
+                found, grams = [np.unique(words)], words
+                for k, held in enumerate(shared.value, 1):
+                    grams = joined_hash(grams[:-1], words[k:])
+                    found.append(np.unique(grams[may_hold(held, grams)]))
+                gram = np.concatenate(found)
+                rows = lists_by(bucket_of(gram, buckets), "bucket", gram=gram)
+                yield pa.RecordBatch.from_arrays([rows["bucket"], pa.array([of_row[start]] * rows.num_rows, pa.int64()), rows["gram"]], ["bucket", "block", "gram"])
+
+    return blocks.select("block", "text").mapInArrow(asked, "bucket bigint, block bigint, gram array<bigint>")
+
+
+def answers(model: DataFrame, asked: DataFrame) -> DataFrame:
+    """(block, gram, n, kept) for the n-grams asked for that the model holds."""
+
+    def found(of_model: pa.Table, of_blocks: pa.Table) -> pa.Table:
+        gram, _, n, kept = summed(flat(of_model, "gram"), flat(of_model, "n"), flat(of_model, "kept"))
+        wanted = flat(of_blocks, "gram")
+        block = np.repeat(of_blocks["block"].to_numpy(), pc.list_value_length(of_blocks["gram"]).to_numpy())
+        place = np.minimum(np.searchsorted(gram, wanted), max(len(gram) - 1, 0))
+        held = gram[place] == wanted if len(gram) else np.zeros(len(wanted), bool)
+        place = place[held]
+        return pa.Table.from_batches([lists_by(block[held], "block", gram=wanted[held], n=n[place].astype(np.int64), kept=kept[place])])
+
+    return model.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(found, "block bigint, gram array<bigint>, n array<bigint>, kept array<double>")
+
+
+class Automaton:
+    """States, arcs and failure arcs for the n-grams of some texts.
+
+    ``words`` are the texts' word hashes; ``gram``, in order, ``n`` and ``kept``
+    are what the model holds of their n-grams.  State 0 is the empty history and
+    state i + 1 the n-gram at place i.  Words are numbered by ``word_ids``.
     """
-    none = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
-    level = words.withColumn("log_p", F.log10((F.col("n") - DISCOUNT) / tokens)).withColumn("shorter", F.lit(0).cast("bigint"))
-    gain = F.col("log_p") - np.log10(DISCOUNT * distinct / tokens).item()
-    values = level.select("gram", "n", F.lit(1).alias("known"), F.log10((F.col("n") + ADDED) / ADDED).alias("base"), gain.alias("value"))
-    marks = [bitmap(words.where(F.col("n") >= MIN_COUNT))]
-    for order in range(2, ORDER + 1):
-        level = stored(spark, with_backoff(longer_ngrams(training, order, marks[-1]), level), "ngrams")
-        level = level.withColumn("log_p", F.log10((F.col("n") - DISCOUNT) / F.col("n_history")))
-        marks.append(bitmap(level))
-        gains = level.select("gram", "n", *none, (F.col("log_p") - F.col("backoff") - F.col("log_shorter")).alias("value"))
-        histories = level.groupBy("history").agg(F.first("n_history").alias("n"), F.first("backoff").alias("value"))
-        values = values.unionByName(gains).unionByName(histories.select(F.col("history").alias("gram"), "n", *none, "value"))
-    return values, marks[1:]
+
+    def __init__(self, words: np.ndarray, gram: np.ndarray, n: np.ndarray, kept: np.ndarray, tokens: int, distinct: int) -> None:
+        def places(of: np.ndarray) -> np.ndarray:
+            place = np.minimum(np.searchsorted(gram, of), len(gram) - 1)
+            return np.where(gram[place] == of, place, -1)
+
+        self.vocabulary, self.word_ids = np.unique(words, return_inverse=True)
+        self.word_counts = np.zeros(len(self.vocabulary), np.int64)
+        size = len(gram)
+        # of the last state, -1: the empty history or, as a word, an unseen one
+        chance, target, fail = np.zeros(size + 1), np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64)
+        chance[-1] = DISCOUNT * distinct / tokens
+        left = np.append(1 - kept / np.maximum(n, 1), 1.0)
+        self.arcs: dict[int, int] = {}
+        shorter, grams = np.full(len(words), -1), words
+        for order in range(1, ORDER + 1):
+            if order > 1:
+                grams = joined_hash(grams[:-1], words[order - 1 :])
+            own = places(grams)
+            at = np.flatnonzero(own >= 0)
+            place, first = np.unique(own[at], return_index=True)
+            at = at[first]
+            last = self.word_ids[at + order - 1]
+            if order == 1:
+                self.word_counts[last] = n[place]
+                chance[place] = (n[place] - DISCOUNT) / tokens
+                source = np.zeros(len(place), np.int64)
+            else:
+                history, suffix = shorter[at], shorter[at + 1]
+                chance[place] = (n[place] - DISCOUNT) / n[history] + left[history] * chance[suffix]
+                source = history + 1
+                fail[place] = suffix + 1
+            target[place] = place + 1 if order < ORDER else fail[place]
+            self.arcs.update(zip((source * len(self.vocabulary) + last).tolist(), place.tolist()))
+            shorter = own
+        self.cost, self.target = np.log10(np.maximum(chance, 1e-300)).tolist(), target.tolist()
+        # shifted by one, as states are
+        self.fail_cost, self.fail = np.log10(np.roll(left, 1)).tolist(), np.roll(fail, 1).tolist()
+        self.start = int(places(np.array([word_hash(END)]))[0]) + 1
+
+    def score(self, words: list[int]) -> float:
+        """The log10 probability of a text, read once from left to right."""
+        arcs, cost, target, fail_cost, fail = self.arcs, self.cost, self.target, self.fail_cost, self.fail
+        width, state, total = len(self.vocabulary), self.start, 0.0
+        for word in words:
+            arc = arcs.get(state * width + word)
+            while arc is None:
+                if not state:
+                    arc = -1
+                    break
+                total += fail_cost[state]
+                state = fail[state]
+                arc = arcs.get(state * width + word)
+            total += cost[arc]
+            state = target[arc]
+        return total
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -178,64 +306,47 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> Da
     NULL and empty texts are just an end.  An empty ``training`` table knows no
     word: every token then has probability 1 under both models.
     """
-    words = stored(spark, word_counts(training), "word_counts")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, ceil(size / BLOCK_BYTES))
+    levels = [stored(spark, ngram_counts(training, 1, None, buckets), "ngrams")]
+    tokens, distinct = levels[0].agg(F.coalesce(F.sum(F.aggregate("n", F.lit(0).cast("bigint"), lambda a, b: a + b)), F.lit(0)), F.coalesce(F.sum(F.size("gram")), F.lit(0))).first()
     if not tokens:
         n = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]+"), "")) + 1
         zero = F.lit(0.0)
         return docs.select("doc_id", n.cast("bigint").alias("n_tokens"), F.lit(0).cast("bigint").alias("n_known"), F.lit(0).cast("bigint").alias("train_tokens"), zero.alias("base_score"), zero.alias("score"))
-    values, marks = model_values(spark, training, words, tokens, distinct)
-    sums = [F.sum(c).alias(c) for c in ("known", "base", "value")]
-    frequent = values.where(F.col("n") >= FREQUENT * tokens).groupBy("gram").agg(*sums).toArrow().sort_by("gram")
-    shared = spark.sparkContext.broadcast((marks, *(frequent[c].to_numpy() for c in ("gram", "known", "base", "value"))))
-    unseen_base = np.log10(ADDED / (tokens + ADDED * (distinct + 1))).item()
-    unseen = np.log10(DISCOUNT * distinct / tokens).item()
-
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks, frequent, *columns = shared.value
-        known: dict[bytes, int] = {}
-        for batch in batches:
-            words, sizes = hashed_texts(batch["text"], known)
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            sums = [np.zeros(len(sizes)), unseen_base * sizes, unseen * sizes]
-            rare, rare_text = [], []
-            grams, inside = words[1:], np.ones(len(text), bool)
-            longer = words
-            for order in range(1, ORDER + 1):
-                if order > 1:
-                    longer = joined_hash(longer[:-1], words[order - 1 :])
-                    grams = longer
-                    if order > 2:
-                        inside = inside[1:] & (words[order - 2 : -1] != word_hash(END))
-                at = np.flatnonzero(inside & may_hold(marks[order - 2], grams)) if order > 1 else np.arange(len(grams))
-                own, own_text = grams[at], text[at + len(text) - len(grams)]
-                place = np.minimum(np.searchsorted(frequent, own), max(len(frequent) - 1, 0))
-                found = frequent[place] == own if len(frequent) else np.zeros(len(own), bool)
-                for k, column in enumerate(columns):
-                    sums[k] = sums[k] + np.bincount(own_text[found], column[place[found]], len(sizes))
-                rare.append(own[~found])
-                rare_text.append(own_text[~found])
-            of_text = np.concatenate(rare_text)
-            ordered = np.concatenate(rare)[np.argsort(of_text, kind="stable")]
-            ends = np.cumsum(np.bincount(of_text, minlength=len(sizes)))
-            lists = [ordered[a:b] for a, b in zip([0, *ends[:-1]], ends)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_tokens": sizes, "known": sums[0].astype(np.int64), "base": sums[1], "partial": sums[2], "rare": lists})
-
+    repeated = F.transform(F.filter(F.arrays_zip("gram", "n"), lambda x: x["n"] >= MIN_COUNT), lambda x: x["gram"])
+    marks = [bitmap(levels[0].select(repeated.alias("gram")))]
+    for order in range(2, ORDER + 1):
+        levels.append(stored(spark, ngram_counts(training, order, marks[-1], buckets), "ngrams"))
+        marks.append(bitmap(levels[-1]))
+    none = F.transform("n", lambda _: F.lit(0.0)).alias("kept")
+    model = levels[0].select("bucket", "gram", "n", none)
+    for level in levels[1:]:
+        model = model.unionByName(level.select("bucket", "gram", "n", none)).unionByName(history_shares(level, buckets))
+
+    blocks = stored(spark, text_blocks(docs), "text_blocks")
+    values = answers(model, block_ngrams(blocks, marks[1:], buckets))
+    unseen = np.log10(ADDED / (tokens + ADDED * (distinct + 1))).item()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInPandas(summed, f"doc_id {kind}, n_tokens bigint, known bigint, base double, partial double, rare array<bigint>")
-    scored = stored(spark, scored.withColumn("row_no", F.monotonically_increasing_id()), "partial_scores")
-
-    looked_up = scored.select("row_no", F.explode("rare").alias("gram")).join(values.select("gram", F.col("known").alias("is_word"), F.col("base").alias("more_base"), "value"), "gram")
-    added = looked_up.groupBy("row_no").agg(F.sum("is_word").alias("more_known"), F.sum("more_base").alias("more_base"), F.sum("value").alias("more"))
-    zero = F.lit(0)
-    return scored.drop("rare").join(added, "row_no", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce("more_known", zero)).alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("partial") + F.coalesce("more", zero)).alias("score"),
-    )
+
+    def scored(texts: pa.Table, of_model: pa.Table) -> pa.Table:
+        words, sizes = hashed_texts(texts["text"].to_pylist(), {})
+        gram, first = np.unique(flat(of_model, "gram"), return_index=True)
+        automaton = Automaton(words, gram, flat(of_model, "n")[first], flat(of_model, "kept")[first], tokens, distinct)
+        ids, text = automaton.word_ids[1:], np.repeat(np.arange(len(sizes)), sizes)
+        n = automaton.word_counts[ids]
+        ends = np.cumsum(sizes)
+        return pa.table({
+            "doc_id": texts["doc_id"],
+            "n_tokens": sizes,
+            "n_known": np.bincount(text, n > 0, len(sizes)).astype(np.int64),
+            "train_tokens": np.full(len(sizes), tokens),
+            "base_score": unseen * sizes + np.bincount(text, np.log10((n + ADDED) / ADDED), len(sizes)),
+            "score": np.array([automaton.score(ids[a:b].tolist()) for a, b in zip(ends - sizes, ends)], float),
+        })
+
+    columns = f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return blocks.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(scored, columns)
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
