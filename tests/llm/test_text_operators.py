@@ -1,6 +1,5 @@
 """Text operators against brute force on small made-up rows, with odd ones."""
 
-import functools
 import hashlib
 import math
 import random
@@ -277,21 +276,16 @@ def plain_model(training):
     counts = Counter((w,) for t in texts for w in t[1:])
     total, distinct = sum(counts.values()), len(counts)
     for n in (2, 3):
-        longer = Counter(tuple(t[k : k + n]) for t in texts for k in range(len(t) - n + 1))
-        counts.update({g: c for g, c in longer.items() if c > 1})
-    after = {}
-    for g in counts:
-        after.setdefault(g[:-1], []).append(g[-1])
+        counts.update(tuple(t[k : k + n]) for t in texts for k in range(len(t) - n + 1))
 
     def probability(history, word):
         if not history:
-            return (counts[word,] - 0.6 if (word,) in counts else 0.6 * distinct) / total
-        own = counts[*history, word] - 0.6 if (*history, word) in counts else 0
-        return own / counts.get(history, 1) + backoff(history) * probability(history[1:], word)
-
-    @functools.cache
-    def backoff(history):
-        return 1 - sum(counts[*history, w] - 0.6 for w in after.get(history, [])) / counts.get(history, 1)
+            return (counts[word,] + 0.1) / (total + 0.1 * (distinct + 1))
+        shorter = probability(history[1:], word)
+        if len(history) == 2 and counts[history] < 2:
+            return shorter
+        prior = language_model.PRIOR[len(history) - 1]
+        return (counts[*history, word] + prior * shorter) / (counts[history] + prior)
 
     return probability, counts
 

@@ -1,22 +1,22 @@
 """Scores of texts under an n-gram language model learnt from the corpus.
 
 The model is a weighted automaton.  Its states are histories: the empty one,
-words, and pairs of words seen at least ``MIN_COUNT`` times.  An arc for each
+words, and pairs of words seen at least ``LEAST_PAIRS`` times.  An arc for each
 n-gram leads from its history to the longest state that ends in its last word, at
 the cost of its smoothed probability.  A failure arc leads from each state to the
 one without its first word, at the cost of the history's backoff weight.  A text
 is read once from left to right: the state is carried on, failure arcs are taken
 until a word has an arc, and the logarithms are added up.
 
-The whole model grows with the corpus and stays a table, cut into buckets by the
-hash of the n-gram.  Texts are taken in blocks of bounded size.  Each block asks
-the buckets for the n-grams that occur in it, and builds its part of the automaton
-from the answers.  N-grams travel as arrays, one for each pair of sender and bucket.
+The whole model grows with the corpus, so no task ever holds it.  Texts are taken
+in blocks of bounded size.  Each block sends its distinct n-grams with their counts
+to buckets, by their hash; a bucket adds the counts of all blocks and sends the
+sums back; and the block builds its part of the automaton from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -29,273 +29,223 @@ from pyspark.sql import functions as F
 from trisketch.llm.common import spaced_words, stored, text_slices
 
 ORDER = 3
-#: Least count of an n-gram of two or more words, for a corpus of any size.
-MIN_COUNT = 2
-#: Taken from each count, for what was never seen in the same place.
-DISCOUNT = 0.6
-#: Count that the plain unigram estimate adds to every word.
+#: Least count of a pair of words that is a history, for a corpus of any size.
+LEAST_PAIRS = 2
+#: Count that the estimate for single words adds to every word.
 ADDED = 0.1
+#: Weight of the estimate from the shorter history, in words seen, when the history
+#: has one word and two.
+PRIOR = (20.0, 10.0)
 #: The end of a text, as a word that no text holds.
 END = b"\n"
-#: Bytes of text in a block, and of training text for each bucket of the model.
-BLOCK_BYTES = 8 << 20
-#: N-grams that a task gathers before it sends them on.
-GATHERED = 4_000_000
-#: A bitmap has 64 times 2 to this power bits.
-_BITMAP = 21
-_TURN = 23
-
-COUNTS = "bucket bigint, gram array<bigint>, history array<bigint>, n array<bigint>"
-
-
-def word_hash(word: bytes) -> int:
-    """64 bits stand for a word in tables."""
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+#: Bytes of text in a block, and in the corpus for each bucket.
+BLOCK_BYTES = 4 << 20
+BUCKET_BYTES = 8 << 20
+_TURN = np.uint64(23)
 
 
 def joined_hash(history: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of n-grams from those of their histories and last words: the
-    history's bits turned left by ``_TURN``, exclusive or the word's."""
-    bits = history.view(np.uint64)
-    return (bits << np.uint64(_TURN) | bits >> np.uint64(64 - _TURN)).view(np.int64) ^ last
-
-
-def hashed_texts(texts: Iterable[str | None], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, with an end before the first and after each,
-    and the number of tokens of each text."""
-    hashes, sizes = [word_hash(END)], []
-    for text in texts:
-        words = [*spaced_words(text), END]
-        found = list(map(known.get, words))
-        if None in found:
-            if len(known) > 500_000:
-                known.clear()
-            known.update((w, word_hash(w)) for w, h in zip(words, found) if h is None)
-            found = [word_hash(w) if h is None else h for w, h in zip(words, found)]
-        hashes += found
-        sizes.append(len(words))
-    return np.array(hashes, np.int64), np.array(sizes, np.int64)
-
-
-def bitmap(counts: DataFrame) -> np.ndarray:
-    """Marks the leading bits of every n-gram of a table of counts."""
-    grams = counts.select(F.explode("gram").alias("gram"))
-    place = F.shiftrightunsigned("gram", 64 - _BITMAP)
-    bit = F.shiftrightunsigned("gram", 58 - _BITMAP).bitwiseAND(F.lit(63)).cast("int")
-    rows = grams.groupBy(place.alias("place")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")).toArrow()
-    marks = np.zeros(1 << _BITMAP, np.uint64)
-    marks[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return marks
-
-
-def may_hold(marks: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """False only for n-grams that the bitmap was not made from."""
-    lead = grams.view(np.uint64) >> np.uint64(58 - _BITMAP)
-    return (marks[lead >> np.uint64(6)] >> (lead & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def lists_by(key: np.ndarray, name: str, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per value of ``key``, with arrays of the columns' values."""
-    order = np.argsort(key, kind="stable")
-    keys, starts = np.unique(key[order], return_index=True)
-    ends = pa.array(np.append(starts, len(key)), pa.int32())
-    lists = {c: pa.ListArray.from_arrays(ends, pa.array(v[order])) for c, v in columns.items()}
-    return pa.RecordBatch.from_pydict({name: pa.array(keys, pa.int64())} | lists)
-
-
-def flat(table: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
-    """All values of a column of arrays."""
-    return pc.list_flatten(table[column]).to_numpy(zero_copy_only=False) if isinstance(table, pa.RecordBatch) else pc.list_flatten(table[column]).to_numpy()
-
-
-def bucket_of(grams: np.ndarray, buckets: int) -> np.ndarray:
-    return (grams.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-
-
-def summed(gram: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct n-grams in order, where each is first, and sums of its values."""
-    distinct, first, place = np.unique(gram, return_index=True, return_inverse=True)
-    return distinct, first, *(np.bincount(place, v, len(distinct)) for v in values)
-
-
-def ngram_counts(docs: DataFrame, order: int, marks: np.ndarray | None, buckets: int) -> DataFrame:
-    """N-grams of ``order`` words with their histories and counts, an array of
-    each per bucket; from two words on, those seen at least ``MIN_COUNT`` times.
-    ``marks`` is a bitmap of the n-grams one word shorter that were."""
-    shared = docs.sparkSession.sparkContext.broadcast(marks)
-
-    def of_texts(texts: Iterable[str | None], known: dict[bytes, int]) -> tuple[np.ndarray, ...]:
-        words, _ = hashed_texts(texts, known)
-        if order == 1:
-            gram, _, n = summed(words[1:], np.ones(len(words) - 1))
-            return gram, np.zeros(len(gram), np.int64), n
-        grams, inside = words, np.ones(len(words) - 1, bool)
-        for k in range(2, order):
-            grams = joined_hash(grams[:-1], words[k - 1 :])
-            inside = inside[1:] & (words[k - 1 : -1] != word_hash(END))
-        held = may_hold(shared.value, grams)
-        at = np.flatnonzero(inside & held[:-1] & held[1:])
-        gram, first, n = summed(joined_hash(grams[at], words[at + order - 1]), np.ones(len(at)))
-        return gram, grams[at[first]], n
-
-    def sent(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        gram, history, n = map(np.concatenate, zip(*parts))
-        gram, first, n = summed(gram, n)
-        history = history[first]
-        near = np.argsort(history)  # equal histories side by side take little room
-        return lists_by(bucket_of(gram[near], buckets), "bucket", gram=gram[near], history=history[near], n=n[near].astype(np.int64))
+    history's bits turned left, exclusive or the word's."""
+    return (history << _TURN | history >> np.uint64(64) - _TURN) ^ last
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        parts, size = [], 0
-        for batch in text_slices(batches, BLOCK_BYTES):
-            parts.append(of_texts(batch["text"].to_pylist(), known))
-            size += len(parts[-1][0])
-            if size > GATHERED:
-                yield sent(parts)
-                parts, size = [], 0
-        if size:
-            yield sent(parts)
 
-    def added(table: pa.Table) -> pa.Table:
-        gram, first, n = summed(flat(table, "gram"), flat(table, "n"))
-        kept = n >= (MIN_COUNT if order > 1 else 1)
-        history, n = flat(table, "history")[first[kept]], n[kept].astype(np.int64)
-        return pa.Table.from_batches([lists_by(np.full(len(n), table["bucket"][0].as_py()), "bucket", gram=gram[kept], history=history, n=n)])
+class BlockNgrams:
+    """The n-grams of some texts, each of which follows an end and has one.
 
-    return docs.select("text").mapInArrow(counted, COUNTS).groupBy("bucket").applyInArrow(added, COUNTS)
+    For each order there are ``grams``, the distinct hashes in order, ``at``, the
+    places where n-grams begin, and ``which``, the numbers of those n-grams.
+    Equal sets of texts give equal ``grams``, whatever their order.
+    """
 
+    def __init__(self, texts: list[str | None]) -> None:
+        numbers: dict[bytes, int] = {END: 0}
+        ids, sizes = [0], []
+        for text in texts:
+            words = [*spaced_words(text), END]
+            ids += [numbers.setdefault(w, len(numbers)) for w in words]
+            sizes.append(len(words))
+        self.sizes = np.array(sizes, np.int64)
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64)
+        words = hashes[np.array(ids)]
+        self.grams, self.at, self.which = [], [], []
+        longer = words
+        for order in range(1, ORDER + 1):
+            at = np.arange(len(longer))
+            if order > 1:
+                longer = joined_hash(longer[:-1], words[order - 1 :])
+                at = np.arange(len(longer))
+            if order > 2:  # none goes on beyond the end of a text
+                at = at[words[1:-1] != hashes[0]]
+            grams, which = np.unique(longer[at], return_inverse=True)
+            self.grams.append(grams)
+            self.at.append(at)
+            self.which.append(which)
+        self.end = int(self.which[0][0])
+
+    def counts(self, learns: np.ndarray) -> list[np.ndarray]:
+        """How often each n-gram occurs in the texts marked in ``learns``."""
+        weight = np.append(0, np.repeat(learns, self.sizes))
+        return [
+            np.bincount(which, weight[at + k], len(grams)).astype(np.int64)
+            for k, (grams, at, which) in enumerate(zip(self.grams, self.at, self.which))
+        ]
 
-def history_shares(counts: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, gram, n, kept): for each history of the n-grams in ``counts``,
-    what these keep of its count after the discount; ``n`` is 0."""
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram, _, kept = summed(flat(batch, "history"), flat(batch, "n") - DISCOUNT)
-            yield lists_by(bucket_of(gram, buckets), "bucket", gram=gram, n=np.zeros(len(gram), np.int64), kept=kept)
+class Automaton:
+    """States, arcs and failure arcs for the n-grams of a block, given their
+    counts ``n`` in the whole corpus of ``tokens`` words, ``distinct`` different
+    ones.  State 0 is the empty history; words and pairs of words follow."""
+
+    def __init__(self, block: BlockNgrams, n: list[np.ndarray], tokens: int, distinct: int) -> None:
+        word, pair = block.which[:2]
+        self.width = len(n[0])
+        first = [at[np.unique(which, return_index=True)[1]] for at, which in zip(block.at, block.which)]
+
+        chance = (n[0] + ADDED) / (tokens + ADDED * (distinct + 1))
+        word_state = np.where(n[0] > 0, np.arange(self.width) + 1, 0)
+        keys, costs, targets = [np.arange(self.width)], [chance], [word_state]
+
+        history, last = word[first[1]], word[first[1] + 1]
+        pair_chance = (n[1] + PRIOR[0] * chance[last]) / (n[0][history] + PRIOR[0])
+        pair_state = np.where(n[1] >= LEAST_PAIRS, np.arange(len(n[1])) + self.width + 1, word_state[last])
+        seen = n[1] > 0
+        keys.append(((history + 1) * self.width + last)[seen])
+        costs.append(pair_chance[seen])
+        targets.append(pair_state[seen])
+
+        before, after = pair[first[2]], pair[first[2] + 1]
+        seen = (n[2] > 0) & (n[1][before] >= LEAST_PAIRS)
+        before, after, end = before[seen], after[seen], word[first[2] + 2][seen]
+        keys.append(pair_state[before] * self.width + end)
+        costs.append((n[2][seen] + PRIOR[1] * pair_chance[after]) / (n[1][before] + PRIOR[1]))
+        targets.append(pair_state[after])
+
+        self.arcs = dict(zip(np.concatenate(keys).tolist(), range(sum(map(len, keys)))))
+        self.costs, self.targets = np.log10(np.concatenate(costs)).tolist(), np.concatenate(targets).tolist()
+        left = np.concatenate([[1.0], *(prior / (count + prior) for prior, count in zip(PRIOR, n))])
+        self.fail_costs = np.log10(left).tolist()
+        self.fail = np.concatenate([np.zeros(self.width + 1, np.int64), word_state[last]]).tolist()
+        self.start = int(word_state[block.end])
 
-    return counts.mapInArrow(shares, "bucket bigint, gram array<bigint>, n array<bigint>, kept array<double>")
+    def score(self, words: list[int]) -> float:
+        """The log10 probability of a text, read once from left to right."""
+        arcs, costs, targets, fail, fail_costs, width = self.arcs, self.costs, self.targets, self.fail, self.fail_costs, self.width
+        state, total = self.start, 0.0
+        for word in words:
+            arc = arcs.get(state * width + word)
+            while arc is None:  # state 0 has an arc for every word
+                total += fail_costs[state]
+                state = fail[state]
+                arc = arcs.get(state * width + word)
+            total += costs[arc]
+            state = targets[arc]
+        return total
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` with the number of the block that each row belongs to."""
+def text_blocks(rows: DataFrame) -> DataFrame:
+    """One row per block of texts, with the columns of its ``rows`` as arrays."""
+    names = ["doc_id", "text", "learns", "scored"]
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, first = 0, None
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, BLOCK_BYTES):
-            more = pc.sum(pc.binary_length(batch["text"])).as_py() or 0
-            if first is None or size + more > BLOCK_BYTES:
-                size, first = 0, batch["block"][0].as_py()
-            size += more
-            yield batch.set_column(0, "block", pa.array([first] * batch.num_rows, pa.int64()))
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(F.monotonically_increasing_id().alias("block"), "doc_id", "text").mapInArrow(numbered, f"block bigint, doc_id {kind}, text string")
+            whole = pa.array([0, batch.num_rows], pa.int32())
+            lists = [pa.ListArray.from_arrays(whole, batch[c]) for c in names]
+            yield pa.RecordBatch.from_arrays([batch["block"].slice(0, 1), *lists], ["block", *names])
 
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    columns = f"block bigint, doc_id array<{kind}>, text array<string>, learns array<boolean>, scored array<boolean>"
+    return rows.select(F.monotonically_increasing_id().alias("block"), *names).mapInArrow(gathered, columns)
 
-def block_ngrams(blocks: DataFrame, marks: list[np.ndarray], buckets: int) -> DataFrame:
-    """(bucket, block, gram): the n-grams of each block that the model may hold."""
-    shared = blocks.sparkSession.sparkContext.broadcast(marks)
 
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        for batch in batches:
-            of_row = batch["block"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(of_row)) + 1), len(of_row)]
-            for start, end in zip(cuts, cuts[1:]):
-                if start == end:
-                    continue
-                words, _ = hashed_texts(batch["text"].slice(start, end - start).to_pylist(), known)
-                found, grams = [np.unique(words)], words
-                for k, held in enumerate(shared.value, 1):
-                    grams = joined_hash(grams[:-1], words[k:])
-                    found.append(np.unique(grams[may_hold(held, grams)]))
-                gram = np.concatenate(found)
-                rows = lists_by(bucket_of(gram, buckets), "bucket", gram=gram)
-                yield pa.RecordBatch.from_arrays([rows["bucket"], pa.array([of_row[start]] * rows.num_rows, pa.int64()), rows["gram"]], ["bucket", "block", "gram"])
-
-    return blocks.select("block", "text").mapInArrow(asked, "bucket bigint, block bigint, gram array<bigint>")
-
-
-def answers(model: DataFrame, asked: DataFrame) -> DataFrame:
-    """(block, gram, n, kept) for the n-grams asked for that the model holds."""
-
-    def found(of_model: pa.Table, of_blocks: pa.Table) -> pa.Table:
-        gram, _, n, kept = summed(flat(of_model, "gram"), flat(of_model, "n"), flat(of_model, "kept"))
-        wanted = flat(of_blocks, "gram")
-        block = np.repeat(of_blocks["block"].to_numpy(), pc.list_value_length(of_blocks["gram"]).to_numpy())
-        place = np.minimum(np.searchsorted(gram, wanted), max(len(gram) - 1, 0))
-        held = gram[place] == wanted if len(gram) else np.zeros(len(wanted), bool)
-        place = place[held]
-        return pa.Table.from_batches([lists_by(block[held], "block", gram=wanted[held], n=n[place].astype(np.int64), kept=kept[place])])
-
-    return model.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(found, "block bigint, gram array<bigint>, n array<bigint>, kept array<double>")
+def by_bucket(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts n-grams of one bucket together; the buckets that have
+    any; and where each begins in that order, with the end."""
+    bucket = (grams % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    return order, found, np.append(starts, len(grams))
 
 
-class Automaton:
-    """States, arcs and failure arcs for the n-grams of some texts.
+def block_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, block, words, gram, n): the distinct n-grams of each block, with
+    their counts in texts to learn from; ``words`` is their order."""
 
-    ``words`` are the texts' word hashes; ``gram``, in order, ``n`` and ``kept``
-    are what the model holds of their n-grams.  State 0 is the empty history and
-    state i + 1 the n-gram at place i.  Words are numbered by ``word_ids``.
-    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, texts, learns in zip(batch["block"], batch["text"], batch["learns"]):
+                ngrams = BlockNgrams(texts.as_py())
+                for k, (grams, n) in enumerate(zip(ngrams.grams, ngrams.counts(np.array(learns.as_py(), bool))), 1):
+                    order, found, ends = by_bucket(grams, buckets)
+                    yield pa.RecordBatch.from_pydict({
+                        "bucket": found,
+                        "block": np.full(len(found), block.as_py()),
+                        "words": np.full(len(found), k),
+                        "gram": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[order].view(np.int64))),
+                        "n": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(n[order])),
+                    })
+
+    return blocks.select("block", "text", "learns").mapInArrow(counted, "bucket bigint, block bigint, words bigint, gram array<bigint>, n array<bigint>")
+
+
+def corpus_counts(counts: DataFrame) -> DataFrame:
+    """(bucket, block, words, n, tokens, distinct): the rows of ``counts`` with the
+    n-grams' counts in all blocks.  ``tokens`` and ``distinct`` are the bucket's
+    words and different words, in one of its rows, else 0."""
 
-    def __init__(self, words: np.ndarray, gram: np.ndarray, n: np.ndarray, kept: np.ndarray, tokens: int, distinct: int) -> None:
-        def places(of: np.ndarray) -> np.ndarray:
-            place = np.minimum(np.searchsorted(gram, of), len(gram) - 1)
-            return np.where(gram[place] == of, place, -1)
-
-        self.vocabulary, self.word_ids = np.unique(words, return_inverse=True)
-        self.word_counts = np.zeros(len(self.vocabulary), np.int64)
-        size = len(gram)
-        # of the last state, -1: the empty history or, as a word, an unseen one
-        chance, target, fail = np.zeros(size + 1), np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64)
-        chance[-1] = DISCOUNT * distinct / tokens
-        left = np.append(1 - kept / np.maximum(n, 1), 1.0)
-        self.arcs: dict[int, int] = {}
-        shorter, grams = np.full(len(words), -1), words
+    def added(table: pa.Table) -> pa.Table:
+        table = table.sort_by("words")
+        gram, n = pc.list_flatten(table["gram"]).to_numpy(), pc.list_flatten(table["n"]).to_numpy()
+        sizes, words = pc.list_value_length(table["gram"]).to_numpy(), table["words"].to_numpy()
+        tokens, distinct = np.zeros((2, len(words)), np.int64)
+        sums, ends = np.empty(len(gram), np.int64), np.append(0, np.cumsum(sizes))
         for order in range(1, ORDER + 1):
-            if order > 1:
-                grams = joined_hash(grams[:-1], words[order - 1 :])
-            own = places(grams)
-            at = np.flatnonzero(own >= 0)
-            place, first = np.unique(own[at], return_index=True)
-            at = at[first]
-            last = self.word_ids[at + order - 1]
+            a, b = ends[np.searchsorted(words, [order, order + 1])]
+            _, which = np.unique(gram[a:b], return_inverse=True)
+            total = np.bincount(which, n[a:b]).astype(np.int64)
+            sums[a:b] = total[which]
             if order == 1:
-                self.word_counts[last] = n[place]
-                chance[place] = (n[place] - DISCOUNT) / tokens
-                source = np.zeros(len(place), np.int64)
-            else:
-                history, suffix = shorter[at], shorter[at + 1]
-                chance[place] = (n[place] - DISCOUNT) / n[history] + left[history] * chance[suffix]
-                source = history + 1
-                fail[place] = suffix + 1
-            target[place] = place + 1 if order < ORDER else fail[place]
-            self.arcs.update(zip((source * len(self.vocabulary) + last).tolist(), place.tolist()))
-            shorter = own
-        self.cost, self.target = np.log10(np.maximum(chance, 1e-300)).tolist(), target.tolist()
-        # shifted by one, as states are
-        self.fail_cost, self.fail = np.log10(np.roll(left, 1)).tolist(), np.roll(fail, 1).tolist()
-        self.start = int(places(np.array([word_hash(END)]))[0]) + 1
+                tokens[0], distinct[0] = total.sum(), (total > 0).sum()
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sums))
+        return pa.table({"bucket": table["bucket"], "block": table["block"], "words": words, "n": lists, "tokens": tokens, "distinct": distinct})
+
+    return counts.groupBy("bucket").applyInArrow(added, "bucket bigint, block bigint, words bigint, n array<bigint>, tokens bigint, distinct bigint")
 
-    def score(self, words: list[int]) -> float:
-        """The log10 probability of a text, read once from left to right."""
-        arcs, cost, target, fail_cost, fail = self.arcs, self.cost, self.target, self.fail_cost, self.fail
-        width, state, total = len(self.vocabulary), self.start, 0.0
-        for word in words:
-            arc = arcs.get(state * width + word)
-            while arc is None:
-                if not state:
-                    arc = -1
-                    break
-                total += fail_cost[state]
-                state = fail[state]
-                arc = arcs.get(state * width + word)
-            total += cost[arc]
-            state = target[arc]
-        return total
+
+def score_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Scores, as in ``score_texts``, of the rows of (doc_id, text, learns, scored)
+    marked ``scored``, learnt from those marked ``learns``."""
+    blocks = stored(spark, text_blocks(rows), "text_blocks")
+    size = blocks.select(F.explode("text").alias("text")).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, ceil(size / BUCKET_BYTES))
+    counts = stored(spark, corpus_counts(block_counts(blocks, buckets)), "ngram_counts")
+    tokens, distinct = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct"))).first()
+    unseen = np.log10(ADDED / (tokens + ADDED * (distinct + 1))).item()
+
+    def scored(texts: pa.Table, of_corpus: pa.Table) -> pa.Table:
+        texts = {c: pc.list_flatten(texts[c]) for c in ("doc_id", "text", "scored")}
+        block = BlockNgrams(texts["text"].to_pylist())
+        of_corpus, n = of_corpus.sort_by([("words", "ascending"), ("bucket", "ascending")]), []
+        for k, grams in enumerate(block.grams, 1):
+            n.append(np.empty(len(grams), np.int64))
+            n[-1][by_bucket(grams, buckets)[0]] = pc.list_flatten(of_corpus.filter(pc.equal(of_corpus["words"], k))["n"]).to_numpy()
+        automaton = Automaton(block, n, tokens, distinct)
+        words, sizes, ends = block.which[0][1:], block.sizes, np.cumsum(block.sizes)
+        text, seen = np.repeat(np.arange(len(sizes)), sizes), n[0][words]
+        wanted = texts["scored"].to_pylist()
+        return pa.table({
+            "doc_id": texts["doc_id"],
+            "n_tokens": sizes,
+            "n_known": np.bincount(text, seen > 0, len(sizes)).astype(np.int64),
+            "train_tokens": np.full(len(sizes), tokens),
+            "base_score": unseen * sizes + np.bincount(text, np.log10((seen + ADDED) / ADDED), len(sizes)),
+            "score": np.array([automaton.score(words[a:b].tolist()) if w else 0.0 for w, a, b in zip(wanted, ends - sizes, ends)], float),
+        }).filter(texts["scored"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    columns = f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    texts = blocks.select("block", "doc_id", "text", "scored")
+    return texts.groupBy("block").cogroup(counts.select("block", "bucket", "words", "n").groupBy("block")).applyInArrow(scored, columns)
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -306,52 +256,14 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame) -> Da
     NULL and empty texts are just an end.  An empty ``training`` table knows no
     word: every token then has probability 1 under both models.
     """
-    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, ceil(size / BLOCK_BYTES))
-    levels = [stored(spark, ngram_counts(training, 1, None, buckets), "ngrams")]
-    tokens, distinct = levels[0].agg(F.coalesce(F.sum(F.aggregate("n", F.lit(0).cast("bigint"), lambda a, b: a + b)), F.lit(0)), F.coalesce(F.sum(F.size("gram")), F.lit(0))).first()
-    if not tokens:
-        n = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]+"), "")) + 1
-        zero = F.lit(0.0)
-        return docs.select("doc_id", n.cast("bigint").alias("n_tokens"), F.lit(0).cast("bigint").alias("n_known"), F.lit(0).cast("bigint").alias("train_tokens"), zero.alias("base_score"), zero.alias("score"))
-    repeated = F.transform(F.filter(F.arrays_zip("gram", "n"), lambda x: x["n"] >= MIN_COUNT), lambda x: x["gram"])
-    marks = [bitmap(levels[0].select(repeated.alias("gram")))]
-    for order in range(2, ORDER + 1):
-        levels.append(stored(spark, ngram_counts(training, order, marks[-1], buckets), "ngrams"))
-        marks.append(bitmap(levels[-1]))
-    none = F.transform("n", lambda _: F.lit(0.0)).alias("kept")
-    model = levels[0].select("bucket", "gram", "n", none)
-    for level in levels[1:]:
-        model = model.unionByName(level.select("bucket", "gram", "n", none)).unionByName(history_shares(level, buckets))
-
-    blocks = stored(spark, text_blocks(docs), "text_blocks")
-    values = answers(model, block_ngrams(blocks, marks[1:], buckets))
-    unseen = np.log10(ADDED / (tokens + ADDED * (distinct + 1))).item()
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def scored(texts: pa.Table, of_model: pa.Table) -> pa.Table:
-        words, sizes = hashed_texts(texts["text"].to_pylist(), {})
-        gram, first = np.unique(flat(of_model, "gram"), return_index=True)
-        automaton = Automaton(words, gram, flat(of_model, "n")[first], flat(of_model, "kept")[first], tokens, distinct)
-        ids, text = automaton.word_ids[1:], np.repeat(np.arange(len(sizes)), sizes)
-        n = automaton.word_counts[ids]
-        ends = np.cumsum(sizes)
-        return pa.table({
-            "doc_id": texts["doc_id"],
-            "n_tokens": sizes,
-            "n_known": np.bincount(text, n > 0, len(sizes)).astype(np.int64),
-            "train_tokens": np.full(len(sizes), tokens),
-            "base_score": unseen * sizes + np.bincount(text, np.log10((n + ADDED) / ADDED), len(sizes)),
-            "score": np.array([automaton.score(ids[a:b].tolist()) for a, b in zip(ends - sizes, ends)], float),
-        })
-
-    columns = f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return blocks.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(scored, columns)
+    yes, no = F.lit(True), F.lit(False)
+    scored = docs.select("doc_id", "text", no.alias("learns"), yes.alias("scored"))
+    return score_rows(spark, scored.unionByName(training.select("doc_id", "text", yes.alias("learns"), no.alias("scored"))))
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model scores of all documents, learnt from nine tenths."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
-    scored = score_texts(spark, docs, docs.where(~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scores = score_rows(spark, docs.select("doc_id", "text", (~held_out).alias("learns"), F.lit(True).alias("scored")))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
