@@ -284,7 +284,7 @@ def plain_model(training):
         shorter = probability(history[1:], word)
         if len(history) == 2 and counts[history] < 2:
             return shorter
-        prior = language_model.PRIOR[len(history) - 1]
+        prior = 2 * max(counts[history], 1) ** 0.8
         return (counts[*history, word] + prior * shorter) / (counts[history] + prior)
 
     return probability, counts

@@ -33,9 +33,11 @@ ORDER = 3
 LEAST_PAIRS = 2
 #: Count that the estimate for single words adds to every word.
 ADDED = 0.1
-#: Weight of the estimate from the shorter history, in words seen, when the history
-#: has one word and two.
-PRIOR = (20.0, 10.0)
+#: The estimate from the shorter history weighs as much as these many words seen, times
+#: a power of the history's count: what follows a history varies more, the more often
+#: it was seen, but less than in proportion.  For histories of one word and of two.
+PRIOR = (2.0, 2.0)
+PRIOR_GROWTH = 0.8
 #: The end of a text, as a word that no text holds.
 END = b"\n"
 #: Bytes of text in a block, and in the corpus for each bucket.
@@ -44,6 +46,11 @@ BUCKET_BYTES = 8 << 20
 _TURN = np.uint64(23)
 
 
+def prior_weight(history_words: int, count: np.ndarray) -> np.ndarray:
+    """Weight of the shorter history's estimate beside ``count`` words seen."""
+    return PRIOR[history_words - 1] * np.maximum(count, 1) ** PRIOR_GROWTH
+
+
 def joined_hash(history: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of n-grams from those of their histories and last words: the
     history's bits turned left, exclusive or the word's."""
@@ -107,7 +114,8 @@ class Automaton:
         keys, costs, targets = [np.arange(self.width)], [chance], [word_state]
 
         history, last = word[first[1]], word[first[1] + 1]
-        pair_chance = (n[1] + PRIOR[0] * chance[last]) / (n[0][history] + PRIOR[0])
+        prior = prior_weight(1, n[0][history])
+        pair_chance = (n[1] + prior * chance[last]) / (n[0][history] + prior)
         pair_state = np.where(n[1] >= LEAST_PAIRS, np.arange(len(n[1])) + self.width + 1, word_state[last])
         seen = n[1] > 0
         keys.append(((history + 1) * self.width + last)[seen])
@@ -118,12 +126,14 @@ class Automaton:
         seen = (n[2] > 0) & (n[1][before] >= LEAST_PAIRS)
         before, after, end = before[seen], after[seen], word[first[2] + 2][seen]
         keys.append(pair_state[before] * self.width + end)
-        costs.append((n[2][seen] + PRIOR[1] * pair_chance[after]) / (n[1][before] + PRIOR[1]))
+        prior = prior_weight(2, n[1][before])
+        costs.append((n[2][seen] + prior * pair_chance[after]) / (n[1][before] + prior))
         targets.append(pair_state[after])
 
         self.arcs = dict(zip(np.concatenate(keys).tolist(), range(sum(map(len, keys)))))
         self.costs, self.targets = np.log10(np.concatenate(costs)).tolist(), np.concatenate(targets).tolist()
-        left = np.concatenate([[1.0], *(prior / (count + prior) for prior, count in zip(PRIOR, n))])
+        priors = [prior_weight(k, count) for k, count in enumerate(n[:2], 1)]
+        left = np.concatenate([[1.0], *(prior / (count + prior) for prior, count in zip(priors, n))])
         self.fail_costs = np.log10(left).tolist()
         self.fail = np.concatenate([np.zeros(self.width + 1, np.int64), word_state[last]]).tolist()
         self.start = int(word_state[block.end])
