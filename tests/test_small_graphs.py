@@ -174,5 +174,7 @@ def test_hub_splitting_changes_no_result(spark, seed):
     assert total(triangles.count_triangles(canon, limits=TINY_LIMITS)) == want
     assert triangles.list_triangles(canon, limits=TINY_LIMITS).distinct().count() == want
     assert total(triangles.vertex_triangle_counts(canon, limits=TINY_LIMITS)) == 3 * want
+    by_hubs = triangles.closing_sets_oriented(triangles.orient_edges_by_hubs(canon, limits=TINY_LIMITS), limits=TINY_LIMITS)
+    assert by_hubs.agg(F.sum(F.size("common"))).first()[0] == want
     sets = triangles.closing_sets(canon, limits=TINY_LIMITS)
     assert sets.count() == canon.count()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, DEFAULT_PRIME, HashDraw, column_hash, edge_part, mod_hash
 from trisketch.operators.coloring import run_table
 from trisketch.operators.graph import GRAPH
-from trisketch.operators.triangles import closing_sets, closing_sets_oriented, count_triangles, orient_edges
+from trisketch.operators.triangles import closing_sets, closing_sets_oriented, count_triangles, orient_edges_by_hubs
 
 LABELS = ["method", "run", "colors", "label"]
 
@@ -46,7 +46,7 @@ def labelled_edges(
     colour run contributes its monochromatic edges labelled by colour;
     ``parts`` splits the edges into that many labelled parts."""
     by = list(by)
-    oriented = orient_edges(canon, by)
+    oriented = orient_edges_by_hubs(canon, by)
     pieces = []
     if exact:
         pieces.append(oriented.select(*by, F.lit("exact").alias("method"), F.lit(0).alias("run"), F.lit(1).alias("colors"), F.lit(0).alias("label"), "u", "v", "d_u", "rank_v"))

@@ -15,7 +15,7 @@ Plan (one Spark job, no driver-side data):
 
 Skew: a hub may hold a large share of all edges.  Degree counts are
 combined map-side; a hub's degree is looked up from a broadcast table of the
-highest-degree vertices (bounded by ``max_hot`` rows), so its edges never
+highest-degree vertices (fewer than ``max_hot`` rows), so its edges never
 meet in one task for that lookup; and the edge rows pointing at a
 high-degree vertex are split over ``ceil(degree / split_rows)`` tasks, with
 that vertex's (short) forward list copied to each split.
@@ -41,8 +41,9 @@ from trisketch.operators.graph import GRAPH, vertex_degrees
 class SkewLimits:
     """When a vertex counts as hot, and how its work is split.
 
-    ``hot_degree``: vertices with more edges have their degree broadcast
-    (at most ``max_hot`` of them, the highest degrees).  ``split_rows``: the
+    ``hot_degree``: vertices with more edges have their degree broadcast, if
+    that is also more than a ``max_hot``-th of the edge ends at such vertices;
+    so there are fewer than ``max_hot`` of them.  ``split_rows``: the
     edges pointing at one vertex are split into groups of about this many
     rows, at most ``max_splits`` groups per vertex."""
 
@@ -55,6 +56,14 @@ class SkewLimits:
 DEFAULT_LIMITS = SkewLimits()
 
 
+def _hot_vertices(deg: DataFrame, least: int, limits: SkewLimits) -> DataFrame:
+    """Vertices with a degree above ``least`` and above a ``max_hot``-th of the
+    degrees of all such vertices together: fewer than ``max_hot`` rows."""
+    high = deg.where(F.col("degree") > least)
+    ends = F.broadcast(high.agg(F.sum("degree").alias("_ends")))
+    return high.join(ends, F.col("degree") * limits.max_hot > F.col("_ends")).drop("_ends")
+
+
 def _with_degree(edges: DataFrame, deg: DataFrame, hot: DataFrame, keys: list, end: str, other: str, name: str) -> DataFrame:
     """Add the degree of vertex ``end`` as ``name``.
 
@@ -90,8 +99,28 @@ def orient_edges(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimi
         present = present & F.col(k).isNotNull()
     canon = canon.where(present)
     deg = vertex_degrees(canon, keys)
-    hot = deg.where(F.col("degree") > limits.hot_degree).orderBy(F.col("degree").desc()).limit(limits.max_hot)
-    ranked = _with_degree(_with_degree(canon, deg, hot, keys, "src", "dst", "d_src"), deg, hot, keys, "dst", "src", "d_dst")
+    hot = _hot_vertices(deg, limits.hot_degree, limits)
+    return _oriented(_with_degree(_with_degree(canon, deg, hot, keys, "src", "dst", "d_src"), deg, hot, keys, "dst", "src", "d_dst"), keys)
+
+
+def orient_edges_by_hubs(canon: DataFrame, keys: Sequence[str] = GRAPH, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
+    """As :func:`orient_edges`, but only the degrees of the best connected
+    vertices, fewer than ``max_hot``, are looked up, without a shuffle; all others
+    count as degree 0 and rank by id.
+
+    Triangle counts stay exact.  Forward lists can be as long as the highest
+    degree not looked up, a ``max_hot``-th of all edge ends, so this suits sparse
+    sub-graphs, where they are thinned out afterwards."""
+    keys = list(keys)
+    hot = _hot_vertices(vertex_degrees(canon, keys), 1, limits)
+    for end, name in (("src", "d_src"), ("dst", "d_dst")):
+        known = F.broadcast(hot.select(*keys, F.col("vertex").alias(end), F.col("degree").alias(name)))
+        canon = canon.join(known, [*keys, end], "left")
+    return _oriented(canon.fillna(0, ["d_src", "d_dst"]), keys)
+
+
+def _oriented(ranked: DataFrame, keys: list) -> DataFrame:
+    """``keys…, u, v, d_u, rank_v`` of edges with the degrees of both ends."""
     src_low = (F.col("d_src") < F.col("d_dst")) | ((F.col("d_src") == F.col("d_dst")) & (F.col("src") < F.col("dst")))
     oriented = ranked.select(
         *keys,
