@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, load_draws, random_draws
 from trisketch.functions.medians import upper_median
 from trisketch.operators import estimates, graph
+from trisketch.operators.numbering import consecutive_numbers
 from trisketch.plans.graphs import COLORS, REPORT_METHODS, RUNS, check_report_parameters, triangle_results
 from trisketch.plans.output import job_dir, write_table
 from trisketch.sources.edge_text import bad_lines, edge_records, file_line_stats, parse_edge_lines
 from trisketch.sources.tables import read_table
 
 FILE = ("file_name",)
+#: Vertices that 32-bit ids from 0 can number.
+MAX_VERTICES = 1 << 31
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +176,28 @@ def edge_file_exact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "n_edges", F.coalesce("exact", F.lit(0)).cast("bigint").alias("triangles")
     )
     return write_table(report, f"{out}/report")
+
+
+def compact_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean edge files with vertices numbered 0, 1, 2, … in the order of their ids,
+    for loaders that take only 32-bit ids: ``file_name, src, dst, src_id, dst_id``
+    with one row per canonical edge, the new numbers first.
+
+    Stored beside that table are each file's edges as text lines ``src,dst`` (in
+    ``text``, a folder for each file), the ``vertices`` with numbers and ids, the
+    ``quarantine`` of bad lines, and in ``too_large`` the files with more vertices
+    than such ids allow."""
+    out = job_dir(spark, "compact_edge_files")
+    edges, _ = load_edge_files(spark, data_dir, out)
+    canon = write_table(graph.canonical_edges(edges, FILE), f"{out}/canonical")
+    ends = canon.select(*FILE, F.explode(F.array("src", "dst")).alias("vertex_id")).distinct()
+    vertices = write_table(consecutive_numbers(ends, FILE, "vertex_id", out), f"{out}/vertices")
+    sizes = vertices.groupBy(*FILE).agg(F.count(F.lit(1)).alias("n_vertices"))
+    write_table(sizes.where(F.col("n_vertices") > MAX_VERTICES), f"{out}/too_large")
+
+    compact = canon.select(*FILE, F.col("src").alias("src_id"), F.col("dst").alias("dst_id"))
+    for end in ("src", "dst"):
+        compact = compact.join(vertices.select(*FILE, F.col("vertex_id").alias(f"{end}_id"), F.col("number").alias(end)), [*FILE, f"{end}_id"])
+    compact = write_table(compact.select(*FILE, "src", "dst", "src_id", "dst_id"), f"{out}/compact")
+    compact.select(*FILE, F.concat_ws(",", "src", "dst").alias("value")).write.partitionBy(*FILE).text(f"{out}/text")
+    return compact

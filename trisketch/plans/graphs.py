@@ -219,6 +219,13 @@ def truss_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohesion.trussness(canon, job_dir(spark, "truss_decomposition"))
 
 
+def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping communities of every graph, as groups of edges that hang together
+    through triangles: ``graph_id, src, dst, community_src, community_dst``."""
+    _, canon = _canon(spark, data_dir)
+    return cohesion.triangle_communities(canon, job_dir(spark, "triangle_communities"))
+
+
 def triangles_per_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles inside each draw-0 colour class of every graph."""
     _, canon = _canon(spark, data_dir)
