@@ -6,7 +6,7 @@ from tests.helpers import assert_same, duck, duck_rows, sf_dir, spark_rows
 from trisketch.plans import collectors
 from trisketch.plans.reference_sql import reference_sql
 
-JOBS = ["sketch_error_by_interval", "merge_sketches", "merged_sketch_f2", "collector_f2_by_interval", "collector_sketch_audit", "collector_similarity"]
+JOBS = ["sketch_error_by_interval", "merge_sketches", "merged_sketch_f2", "collector_f2_by_interval", "collector_sketch_audit", "collector_similarity", "complete_collector_sketches"]
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -128,6 +128,49 @@ def sketch_errors(valid: DataFrame, items: DataFrame, draws: DataFrame, left: in
     return valid.select(*keys).distinct().join(errors, keys, "left").select(*keys, F.coalesce("n", F.lit(0)).cast("int").alias("k_used"), "avg_rel_error")
 
 
+def lost_deltas(classified: DataFrame, counted: DataFrame) -> DataFrame:
+    """``collector_id, interval_start, width, fault`` of the deltas that can be built
+    anew: their collector logged items in the interval, and the delta is ``missing``
+    or, with an invalid row, ``damaged``.
+
+    A collector owes a delta of every width of which it ever sent a valid row.
+    ``classified`` is as from :func:`classify_deltas`, ``counted`` as from
+    :func:`items_by_interval`."""
+    delta = ["collector_id", "interval_start", "width"]
+    widths = classified.where("reason is null").select("collector_id", "width").distinct()
+    owed = counted.select("collector_id", "interval_start").distinct().join(widths, "collector_id")
+    sent = classified.groupBy(*delta).agg(F.max(F.col("reason").isNotNull()).alias("damaged"))
+    fault = F.when(F.col("damaged").isNull(), "missing").when(F.col("damaged"), "damaged")
+    return owed.join(sent, delta, "left").select(*delta, fault.alias("fault")).where("fault is not null")
+
+
+def items_by_interval(items: DataFrame) -> DataFrame:
+    """``collector_id, interval_start, item, n``: how often each collector logged each
+    item, by the full five minutes that hold its time.  NULL items and times count
+    nowhere."""
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / INTERVAL_SECONDS) * INTERVAL_SECONDS)
+    known = items.where("item is not null and received_at is not null")
+    return known.groupBy("collector_id", start.alias("interval_start"), "item").agg(F.count(F.lit(1)).alias("n"))
+
+
+def completed_deltas(classified: DataFrame, lost: DataFrame, counted: DataFrame, draws: DataFrame) -> DataFrame:
+    """The valid rows of all deltas but the ``lost`` ones, and these built anew from the
+    items counted: the columns of a delta and ``rebuilt``.
+
+    A rebuilt delta has the sketch rows of which its collector ever sent a valid cell
+    in that width."""
+    delta = ["collector_id", "interval_start", "width"]
+    valid = classified.where("reason is null").drop("reason")
+    rows = valid.select("collector_id", "width", "row_idx").distinct()
+    rows = rows.join(F.broadcast(draws.withColumnRenamed("draw_id", "row_idx")), "row_idx")
+    asked = counted.join(lost.select(*delta), ["collector_id", "interval_start"]).join(rows, ["collector_id", "width"])
+    bucket = column_hash(F.col("item"), F.col("a1"), F.col("b1"), F.col("width")).cast("int")
+    sign = F.when(column_hash(F.col("item"), F.col("a2"), F.col("b2"), 2) == 0, -1).otherwise(1)
+    rebuilt = asked.groupBy(*delta, "row_idx", bucket.alias("bucket")).agg(F.sum(sign * F.col("n")).alias("counter"), F.sum("n").alias("mass"))
+    kept = valid.join(lost, delta, "left_anti").select(*rebuilt.columns, F.lit(False).alias("rebuilt"))
+    return kept.unionByName(rebuilt.withColumn("rebuilt", F.lit(True)))
+
+
 def collector_audit(deltas: DataFrame) -> DataFrame:
     """Per collector: ``widths`` (ascending), ``n_intervals``, ``n_rows``,
     ``n_repeated_rows`` (rows minus distinct rows) and ``n_corrupt`` (distinct

@@ -63,6 +63,21 @@ def sketch_error_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.sketch_errors(valid, items, draws, LEFT, RIGHT, TOP_K)
 
 
+def complete_collector_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collectors' deltas without gaps: sound ones as they were sent, missing and
+    damaged ones built anew from the items that the collectors logged.
+
+    Stored beside the ``completed`` table are the ``quarantine`` of invalid rows and
+    the list of ``rebuilt`` deltas, each as missing or damaged."""
+    out = job_dir(spark, "complete_collector_sketches")
+    items, draws = (read_table(spark, data_dir, name) for name in ("collector_items", "hash_draws"))
+    classified = write_table(_classified(spark, data_dir), f"{out}/classified")
+    write_table(classified.where("reason is not null"), f"{out}/quarantine")
+    counted = write_table(co.items_by_interval(items), f"{out}/items")
+    lost = write_table(co.lost_deltas(classified, counted), f"{out}/rebuilt")
+    return write_table(co.completed_deltas(classified, lost, counted, draws), f"{out}/completed")
+
+
 def collector_sketch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector: widths used, intervals covered, rows, repeated rows and
     corrupt cells."""
