@@ -2,7 +2,10 @@
 near duplicates and benchmark passages go, and the rest is tokenised.
 
 Every stage takes (spark, docs, sf_dir) and returns the documents that it keeps
-with their columns; the last returns token ids instead of texts.
+with their columns, extra ones too; the last returns token ids instead of texts.
+
+NULL and empty texts are neither toxic nor contaminated, have no lines to lose, are
+near duplicates of each other, and become a single end id.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines that recur across documents; every document stays."""
+    """Drops lines that recur across documents; every document stays, and its
+    ``n_chars``, if there is such a column, is that of the text left."""
     left = line_templates.drop_recurring_lines(docs)
+    if "n_chars" not in docs.columns:
+        return left
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
