@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph import canonical_edges
-from trisketch.operators.wedges import sampled_triangles
+from trisketch.operators.wedges import drawn_wedges, sampled_triangles
 from trisketch.sources.item_lines import table_source
 from trisketch.sources.tables import GRAPH_EDGES
 from trisketch.streaming.edge_sample import sample_edges_stream, triangle_estimates
@@ -59,6 +59,16 @@ def test_intervals_hold_the_exact_count(spark, copies, tmp_path):
     assert tuple(found[901])[1:] == tuple(found[902])[1:] == (0, 0, 0, 0.0, 0.0, 0.0)
 
 
+def test_draws_are_not_sent_to_every_machine(spark):
+    """Few graphs with many draws each look like a small table to the planner."""
+    wedges = spark.createDataFrame([(g, u, 3, 6, 6 * u, 24) for g in range(3) for u in range(4)], "graph_id long, u long, n long, own long, start long, total long")
+    drawn = drawn_wedges(wedges, wedges.select("graph_id", "total").distinct(), 5000, seed=3)
+    rows = drawn.collect()
+    assert Counter(r.graph_id for r in rows) == {g: 5000 for g in range(3)}
+    assert all(0 <= r["at"] < 6 for r in rows)
+    assert "Broadcast" not in drawn._jdf.queryExecution().executedPlan().toString()
+
+
 def test_streamed_edges(spark, copies, tmp_path):
     source, out = str(tmp_path / "edges"), str(tmp_path / "state")
     turned = copies.select("graph_id", F.col("dst").alias("src"), F.col("src").alias("dst"))

@@ -38,6 +38,21 @@ def numbered_wedges(forward: DataFrame, by: Sequence[str] = GRAPH) -> DataFrame:
     return placed.join(parts, [*by, "part"]).select(*by, "u", "n", "own", (F.col("first") + F.col("inside")).alias("start"), "total")
 
 
+def drawn_wedges(numbered: DataFrame, totals: DataFrame, draws: int, seed: int, by: Sequence[str] = GRAPH) -> DataFrame:
+    """``by…, u, n, at``: for each of ``draws`` random numbers per graph the vertex
+    whose wedges hold it, and its place among them.
+
+    The draws come from one short row per graph, so Spark takes them for a small
+    table; the hint keeps it from sending all of them to every machine."""
+    width = F.ceil(F.col("total") / STRETCHES)
+    number = F.pmod(F.xxhash64(F.lit(seed), *by, "draw"), "total")
+    drawn = totals.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).select(*by, number.alias("number"), F.floor(number / width).alias("stretch"))
+    first, last = F.floor(F.col("start") / width), F.floor((F.col("start") + F.col("own") - 1) / width)
+    held = numbered.withColumn("stretch", F.explode(F.sequence(first, last)))
+    hit = (F.col("number") >= F.col("start")) & (F.col("number") < F.col("start") + F.col("own"))
+    return drawn.hint("merge").join(held, [*by, "stretch"]).where(hit).select(*by, "u", "n", (F.col("number") - F.col("start")).alias("at"))
+
+
 def sampled_triangles(edges: DataFrame, canon: DataFrame, draws: int, seed: int, out: str, by: Sequence[str] = GRAPH, z: float = 1.96) -> DataFrame:
     """``by…, wedges, sampled, closed, estimate, low, high`` for every graph of
     ``edges``: ``draws`` wedges drawn with replacement, and Wilson's interval for
@@ -49,14 +64,8 @@ def sampled_triangles(edges: DataFrame, canon: DataFrame, draws: int, seed: int,
     forward = write_table(ends, f"{out}/forward")
     numbered = write_table(numbered_wedges(forward.select(*by, "u", F.size("ends").cast("bigint").alias("n")), by), f"{out}/wedges")
 
-    width = F.ceil(F.col("total") / STRETCHES)
-    number = F.pmod(F.xxhash64(F.lit(seed), *by, "draw"), "total")
     totals = numbered.select(*by, "total").distinct()
-    drawn = totals.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).select(*by, number.alias("number"), F.floor(number / width).alias("stretch"))
-    first, last = F.floor(F.col("start") / width), F.floor((F.col("start") + F.col("own") - 1) / width)
-    held = numbered.withColumn("stretch", F.explode(F.sequence(first, last)))
-    hit = (F.col("number") >= F.col("start")) & (F.col("number") < F.col("start") + F.col("own"))
-    chosen = drawn.join(held, [*by, "stretch"]).where(hit).select(*by, "u", "n", (F.col("number") - F.col("start")).alias("at"))
+    chosen = drawn_wedges(numbered, totals, draws, seed, by)
 
     one = F.expr("at div (n - 1)")
     other = F.expr("at % (n - 1)")
