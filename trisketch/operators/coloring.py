@@ -148,18 +148,13 @@ def triangles_per_color_triple(canon: DataFrame, draw: HashDraw, colors: int = 4
     """
     _check_colors(colors, p)
     keys = list(by)
-    sets = closing_sets(canon, keys)
-    cu = vertex_color(F.col("u"), draw, colors, p)
-    cv = vertex_color(F.col("v"), draw, colors, p)
-    w_colors = F.transform("common", lambda w: vertex_color(w, draw, colors, p))
-    per_i = F.transform(
-        F.sequence(F.lit(0), F.lit(colors - 1)),
-        lambda i: F.struct(
-            F.array_sort(F.array(cu, cv, i)).alias("t"),
-            F.size(F.filter(w_colors, lambda c: c == i)).cast("bigint").alias("n"),
-        ),
-    )
-    rows = sets.select(*keys, F.inline(per_i))
-    return rows.groupBy(*keys, F.col("t")[0].alias("c1"), F.col("t")[1].alias("c2"), F.col("t")[2].alias("c3")).agg(
-        F.sum("n").alias("triangles")
-    )
+    # a NULL after the closing vertices keeps a row for edges without any
+    thirds = F.explode(F.concat("common", F.array(F.lit(None).cast("bigint"))))
+    rows = closing_sets(canon, keys).select(*keys, "u", "v", thirds.alias("w"))
+    cu, cv, cw = (vertex_color(F.col(x), draw, colors, p) for x in ("u", "v", "w"))
+    counted = rows.groupBy(*keys, cu.alias("cu"), cv.alias("cv"), F.when(F.col("w").isNotNull(), cw).alias("cw")).agg(F.count(F.lit(1)).alias("n"))
+    none = F.transform(F.sequence(F.lit(0), F.lit(colors - 1)), lambda i: F.struct(i.alias("i"), F.lit(0).cast("bigint").alias("triangles")))
+    some = F.array(F.struct(F.col("cw").alias("i"), F.col("n").alias("triangles")))
+    per_i = counted.select(*keys, "cu", "cv", F.inline(F.when(F.col("cw").isNull(), none).otherwise(some)))
+    t = F.array_sort(F.array("cu", "cv", "i"))
+    return per_i.groupBy(*keys, t[0].alias("c1"), t[1].alias("c2"), t[2].alias("c3")).agg(F.sum("triangles").alias("triangles"))

@@ -27,42 +27,35 @@ from trisketch.operators.coloring import run_table
 from trisketch.operators.graph import GRAPH
 from trisketch.operators.triangles import closing_sets, closing_sets_oriented, count_triangles, orient_edges_by_hubs
 
-LABELS = ["method", "run", "colors", "label"]
-
 
 def labelled_edges(
     canon: DataFrame,
     runs: Sequence[tuple[int, int, HashDraw]] = (),
     parts: int | None = None,
-    exact: bool = False,
     seed: int = DEFAULT_PARTITION_SEED,
     by: Sequence[str] = GRAPH,
     p: int = DEFAULT_PRIME,
 ) -> DataFrame:
-    """``by…, method, run, colors, label, u, v, d_u, rank_v``: the oriented
-    edges of every sub-graph a report needs.  The whole graph is oriented
-    once and each sub-graph keeps that orientation, so no sub-graph repeats
-    the degree count and its lookups.  ``exact`` is the whole graph; each
-    colour run contributes its monochromatic edges labelled by colour;
-    ``parts`` splits the edges into that many labelled parts."""
+    """``by…, term, label, u, v, d_u, rank_v``: the oriented edges of every
+    sub-graph an estimate needs.  The whole graph is oriented once and each
+    sub-graph keeps that orientation, so no sub-graph repeats the degree count
+    and its lookups.  Run number ``term`` contributes its monochromatic edges
+    labelled by colour; ``parts``, the last term, splits the edges into that
+    many labelled parts.  Two small numbers name a sub-graph, as they travel
+    with every edge."""
     by = list(by)
     oriented = orient_edges_by_hubs(canon, by)
     pieces = []
-    if exact:
-        pieces.append(oriented.select(*by, F.lit("exact").alias("method"), F.lit(0).alias("run"), F.lit(1).alias("colors"), F.lit(0).alias("label"), "u", "v", "d_u", "rank_v"))
     if runs:
         for c, _, _ in runs:
             if not 1 <= c <= p:
                 raise ValueError(f"the number of colours must lie in [1, {p}]")
-        expanded = oriented.select(*by, "u", "v", "d_u", "rank_v", F.inline(run_table(runs)))
-        cu = column_hash(F.col("u"), F.col("a1"), F.col("b1"), F.col("colors"), p).cast("int")
-        cv = column_hash(F.col("v"), F.col("a1"), F.col("b1"), F.col("colors"), p).cast("int")
-        pieces.append(
-            expanded.where(cu == cv).select(*by, F.lit("colors").alias("method"), "run", "colors", cu.alias("label"), "u", "v", "d_u", "rank_v")
-        )
+        expanded = oriented.select("*", F.posexplode(run_table(runs)).alias("term", "draw"))
+        cu, cv = (column_hash(F.col(x), F.col("draw.a1"), F.col("draw.b1"), F.col("draw.colors"), p).cast("int") for x in ("u", "v"))
+        pieces.append(expanded.where(cu == cv).select(*by, "term", cu.alias("label"), "u", "v", "d_u", "rank_v"))
     if parts is not None:
         part = edge_part(F.least("u", "v"), F.greatest("u", "v"), parts, seed)
-        pieces.append(oriented.select(*by, F.lit("partitions").alias("method"), F.lit(0).alias("run"), F.lit(parts).alias("colors"), part.alias("label"), "u", "v", "d_u", "rank_v"))
+        pieces.append(oriented.select(*by, F.lit(len(runs)).alias("term"), part.alias("label"), "u", "v", "d_u", "rank_v"))
     if not pieces:
         raise ValueError("no triangle method chosen")
     out = pieces[0]
@@ -70,15 +63,7 @@ def labelled_edges(
         out = out.unionByName(piece)
     # labels are never NULL (both ends are present); coalesce says so to the
     # optimizer, which then adds no NULL filter that would differ per branch
-    return out.select(
-        *by,
-        "method",
-        *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in ("run", "colors", "label")],
-        "u",
-        "v",
-        "d_u",
-        "rank_v",
-    )
+    return out.select(*by, *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in ("term", "label")], "u", "v", "d_u", "rank_v")
 
 
 def triangle_estimates(
@@ -96,18 +81,18 @@ def triangle_estimates(
     triangle.  Estimates are scaled by ``colors²`` (parts² for partitions);
     the exact count is unscaled."""
     by = list(by)
-    if exact:
-        sums = _counts_on_exact_pass(canon, runs, parts, seed, by, p)
-    else:
-        sets = closing_sets_oriented(labelled_edges(canon, runs, parts, exact, seed, by, p), [*by, *LABELS])
-        sums = sets.groupBy(*by, "method", "run", "colors").agg(F.sum(F.size("common")).alias("t"))
-    grid_rows = []
-    if exact:
-        grid_rows.append(("exact", 0, 1))
-    grid_rows += [("colors", r, c) for c, r, _ in runs]
+    grid_rows = [("colors", r, c) for c, r, _ in runs]
     if parts is not None:
         grid_rows.append(("partitions", 0, parts))
+    if exact:
+        grid_rows.append(("exact", 0, 1))
     grid = F.array(*[F.struct(F.lit(m).alias("method"), F.lit(r).cast("int").alias("run"), F.lit(c).cast("int").alias("colors")) for m, r, c in grid_rows])
+    if exact:
+        sums = _counts_on_exact_pass(canon, runs, parts, seed, by, p)
+    else:
+        sets = closing_sets_oriented(labelled_edges(canon, runs, parts, seed, by, p), [*by, "term", "label"])
+        per_term = sets.groupBy(*by, "term").agg(F.sum(F.size("common")).alias("t"))
+        sums = per_term.select(*by, F.get(grid, F.col("term")).alias("of"), "t").select(*by, "of.*", "t")
     expected = graphs.select(*by, F.inline(grid))
     scale = F.when(F.col("method") == "exact", F.lit(1)).otherwise(F.col("colors") * F.col("colors"))
     return expected.join(sums, [*by, "method", "run", "colors"], "left").select(
