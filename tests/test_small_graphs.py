@@ -178,3 +178,31 @@ def test_hub_splitting_changes_no_result(spark, seed):
     assert by_hubs.agg(F.sum(F.size("common"))).first()[0] == want
     sets = triangles.closing_sets(canon, limits=TINY_LIMITS)
     assert sets.count() == canon.count()
+
+
+def plan_lines(df):
+    """Nodes of the plan before it runs, the last steps first."""
+    return df._jdf.queryExecution().sparkPlan().toString().splitlines()
+
+
+def test_repeats_are_removed_after_the_pairs_are_dealt_out(spark):
+    # one input split may hold more pairs than a task can keep in memory
+    df = graph.canonical_edges(edges_df(spark, [(1, 2), (2, 1), (1, 2), (3, 1)]))
+    assert df.count() == 2
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange hashpartitioning"):].split("== Initial Plan ==")[0]
+    assert "Aggregate" not in below
+
+
+def test_edges_meet_degrees_without_a_shuffle(spark):
+    canon = graph.canonical_edges(edges_df(spark, random_pairs(3)))
+    joins = [line for line in plan_lines(triangles.closing_sets(canon)) if "Join" in line]
+    # only the forward lists are joined by a shuffle, once
+    assert len([line for line in joins if "LeftOuter" in line and "Broadcast" not in line]) <= 1
+
+
+def test_few_vertices_rank_by_degree(spark):
+    pairs = [(h, 100 * h + i) for h in (1, 2, 3, 4) for i in range(1, 2 + 2**h)]
+    deg = graph.vertex_degrees(graph.canonical_edges(edges_df(spark, pairs)))
+    hubs = {n: triangles._hubs(deg, triangles.SkewLimits(hub_degree=2, max_hot=n)) for n in (2, 9)}
+    assert {n: sorted(r["vertex"] for r in df.collect()) for n, df in hubs.items()} == {2: [3, 4], 9: [1, 2, 3, 4]}
