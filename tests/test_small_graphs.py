@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashDraw
-from trisketch.operators import coloring, graph, partition, triangles
+from trisketch.operators import coloring, estimates, graph, partition, triangles
 
 DRAW0 = HashDraw(1237, 17, 4421, 97)
 DRAWS = [DRAW0, HashDraw(4099, 2741, 3571, 1009), HashDraw(6007, 5003, 769, 6101), HashDraw(2903, 811, 5347, 2203), HashDraw(7529, 3301, 1913, 7717)]
@@ -206,3 +206,11 @@ def test_few_vertices_rank_by_degree(spark):
     deg = graph.vertex_degrees(graph.canonical_edges(edges_df(spark, pairs)))
     hubs = {n: triangles._hubs(deg, triangles.SkewLimits(hub_degree=2, max_hot=n)) for n in (2, 9)}
     assert {n: sorted(r["vertex"] for r in df.collect()) for n, df in hubs.items()} == {2: [3, 4], 9: [1, 2, 3, 4]}
+
+
+def test_estimates_build_forward_lists_once(spark):
+    canon = graph.canonical_edges(edges_df(spark, random_pairs(3)))
+    runs = [(2, j, DRAW0) for j in range(3)]
+    df = estimates.triangle_estimates(canon, canon.select("graph_id").distinct(), runs)
+    lists = [line.strip() for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "isnotnull" in line and "method" in line]
+    assert df.count() == 3 and not lists

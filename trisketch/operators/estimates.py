@@ -88,14 +88,15 @@ def triangle_estimates(
         grid_rows.append(("exact", 0, 1))
     grid = F.array(*[F.struct(F.lit(m).alias("method"), F.lit(r).cast("int").alias("run"), F.lit(c).cast("int").alias("colors")) for m, r, c in grid_rows])
     if exact:
-        sums = _counts_on_exact_pass(canon, runs, parts, seed, by, p)
+        sums, on = _counts_on_exact_pass(canon, runs, parts, seed, by, p), ["method", "run", "colors"]
     else:
         sets = closing_sets_oriented(labelled_edges(canon, runs, parts, seed, by, p), [*by, "term", "label"])
-        per_term = sets.groupBy(*by, "term").agg(F.sum(F.size("common")).alias("t"))
-        sums = per_term.select(*by, F.get(grid, F.col("term")).alias("of"), "t").select(*by, "of.*", "t")
-    expected = graphs.select(*by, F.inline(grid))
+        # joined by the number: a filter on looked-up names would reach one use of
+        # the forward lists only, and these would be computed twice
+        sums, on = sets.groupBy(*by, "term").agg(F.sum(F.size("common")).alias("t")), ["term"]
+    expected = graphs.select(*by, F.posexplode(grid).alias("term", "of")).select(*by, "term", "of.*")
     scale = F.when(F.col("method") == "exact", F.lit(1)).otherwise(F.col("colors") * F.col("colors"))
-    return expected.join(sums, [*by, "method", "run", "colors"], "left").select(
+    return expected.join(sums, [*by, *on], "left").select(
         *by, "method", "run", "colors", (F.coalesce(F.col("t"), F.lit(0)) * scale).cast("bigint").alias("estimate")
     )
 
