@@ -86,6 +86,13 @@ def test_wheel(spark, n):
     assert per_vertex[0] == n
 
 
+def test_vertex_counts_hold_degrees(spark):
+    # a triangle with a tail
+    canon = graph.canonical_edges(edges_df(spark, [(1, 2), (2, 3), (3, 1), (3, 4)]))
+    rows = {(r["vertex"], r["triangles"], r["degree"]) for r in triangles.vertex_triangle_counts(canon).collect()}
+    assert rows == {(1, 1, 2), (2, 1, 2), (3, 1, 3), (4, 0, 1)}
+
+
 def test_negative_ids(spark):
     pairs = [(-1, -2), (-2, -3), (-1, -3)]
     canon = graph.canonical_edges(edges_df(spark, pairs))
