@@ -221,3 +221,27 @@ def test_estimates_build_forward_lists_once(spark):
     df = estimates.triangle_estimates(canon, canon.select("graph_id").distinct(), runs)
     lists = [line.strip() for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "isnotnull" in line and "method" in line]
     assert df.count() == 3 and not lists
+
+
+def test_edges_are_shuffled_once_before_their_lists_meet(spark):
+    pairs = random_pairs(2)
+    repeated = graph.edge_pairs(edges_df(spark, pairs + pairs[::2] + [(v, u) for u, v in pairs[::3]]))
+    counted = triangles.closing_sets(repeated)
+    assert counted.agg(F.sum(F.size("common"))).first()[0] == brute_force(pairs)
+    assert counted.count() == repeated.distinct().count()
+    oriented = spark.createDataFrame([], "graph_id bigint, u bigint, v bigint, d_u bigint, rank_v struct<d: bigint, id: bigint>")
+    plan = triangles.closing_sets_oriented(oriented)._jdf.queryExecution().executedPlan().toString()
+    # once to the lower end, and once with the lists to the higher one
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2
+
+
+def test_degrees_and_triangles_of_vertices_with_repeated_edges(spark):
+    pairs = random_pairs(6) + [(0, i) for i in range(1, 60)]
+    found = triangles.vertex_triangle_counts(graph.edge_pairs(edges_df(spark, pairs * 2)), limits=TINY_LIMITS).collect()
+    around = {}
+    for u, v in pairs:
+        if u != v and None not in (u, v):
+            around.setdefault(u, set()).add(v)
+            around.setdefault(v, set()).add(u)
+    closed = {v: sum(b in around[a] for a, b in itertools.combinations(near, 2)) for v, near in around.items()}
+    assert {r["vertex"]: (r["triangles"], r["degree"]) for r in found} == {v: (closed[v], len(around[v])) for v in around}

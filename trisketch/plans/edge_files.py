@@ -148,7 +148,7 @@ def edge_text_triangles(spark: SparkSession, path: str, colors: int = COLORS, re
 
     runs = [(colors, j, d) for j, d in enumerate(draws)]
     whole = spark.range(1).select(F.col("id").alias("graph_id"))
-    found = estimates.triangle_estimates(graph.canonical_edges(edges), whole, runs, colors, True, seed)
+    found = estimates.triangle_estimates(graph.edge_pairs(edges), whole, runs, colors, True, seed)
 
     def of(method: str) -> Column:
         return F.max(F.when(F.col("method") == method, F.col("estimate")))
