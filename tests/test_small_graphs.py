@@ -245,3 +245,22 @@ def test_degrees_and_triangles_of_vertices_with_repeated_edges(spark):
             around.setdefault(v, set()).add(u)
     closed = {v: sum(b in around[a] for a, b in itertools.combinations(near, 2)) for v, near in around.items()}
     assert {r["vertex"]: (r["triangles"], r["degree"]) for r in found} == {v: (closed[v], len(around[v])) for v in around}
+
+
+def test_forward_lists_travel_once_to_each_block(spark):
+    pairs = graph.edge_pairs(edges_df(spark, random_pairs(4)))
+    oriented = triangles.orient_edges_by_hubs(pairs)
+    lists = triangles.forward_lists(oriented).count()
+    for edges, most in ((1 << 20, lists), (30, lists * 8)):
+        limits = triangles.SkewLimits(block_edges=edges, block_share=1)
+        blocks = triangles.vertex_blocks(pairs, limits=limits)
+        assert lists <= triangles.dealt_lists(oriented, limits=limits, blocks=blocks).count() <= most
+        assert total(triangles.count_triangles(pairs, limits=limits)) == brute_force(random_pairs(4))
+
+
+def test_edge_parts_are_shuffled_once(spark):
+    canon = graph.edge_pairs(edges_df(spark, random_pairs(3)))
+    df = estimates.triangle_estimates(canon, canon.select("graph_id").distinct(), parts=2)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # edges by their lower end, and lists by block
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "label#" in line]) == 2
