@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, edge_part
 from trisketch.operators.graph import GRAPH
-from trisketch.operators.triangles import count_triangles
+from trisketch.operators.triangles import count_triangles, vertex_blocks
 
 
 def partitioned_edges(canon: DataFrame, parts: int = 4, seed: int = DEFAULT_PARTITION_SEED, by: Sequence[str] = GRAPH) -> DataFrame:
@@ -25,7 +25,7 @@ def partitioned_edges(canon: DataFrame, parts: int = 4, seed: int = DEFAULT_PART
 def triangles_per_partition(canon: DataFrame, parts: int = 4, seed: int = DEFAULT_PARTITION_SEED, by: Sequence[str] = GRAPH) -> DataFrame:
     """Triangles lying wholly inside each part: ``by…, part, triangles`` for
     every part holding an edge (0 allowed)."""
-    return count_triangles(partitioned_edges(canon, parts, seed, by), [*by, "part"])
+    return count_triangles(partitioned_edges(canon, parts, seed, by), [*by, "part"], blocks=vertex_blocks(canon, by, parts))
 
 
 def approx_triangles_by_partition(canon: DataFrame, graphs: DataFrame, parts: int = 4, seed: int = DEFAULT_PARTITION_SEED, by: Sequence[str] = GRAPH) -> DataFrame:
