@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PARTITION_SEED, DEFAULT_PRIME, HashDraw, column_hash, edge_part, mod_hash
+from trisketch.functions.parsing import evaluate_once
 from trisketch.operators.coloring import run_table
 from trisketch.operators.graph import GRAPH
-from trisketch.operators.triangles import closing_sets, closing_sets_oriented, count_triangles, orient_edges_by_hubs
+from trisketch.operators.triangles import closing_sets, closing_sets_oriented, count_triangles, orient_edges_by_hubs, vertex_blocks
 
 
 def labelled_edges(
@@ -55,7 +56,10 @@ def labelled_edges(
         pieces.append(expanded.where(cu == cv).select(*by, "term", cu.alias("label"), "u", "v", "d_u", "rank_v"))
     if parts is not None:
         part = edge_part(F.least("u", "v"), F.greatest("u", "v"), parts, seed)
-        pieces.append(oriented.select(*by, F.lit(len(runs)).alias("term"), part.alias("label"), "u", "v", "d_u", "rank_v"))
+        # a plain literal would drop out of some shuffles' keys and not of others, so
+        # that the same edges would be shuffled again and again
+        labelled = evaluate_once(oriented, term=F.lit(len(runs)), label=part)
+        pieces.append(labelled.select(*by, "term", "label", "u", "v", "d_u", "rank_v"))
     if not pieces:
         raise ValueError("no triangle method chosen")
     out = pieces[0]
@@ -90,7 +94,8 @@ def triangle_estimates(
     if exact:
         sums, on = _counts_on_exact_pass(canon, runs, parts, seed, by, p), ["method", "run", "colors"]
     else:
-        sets = closing_sets_oriented(labelled_edges(canon, runs, parts, seed, by, p), [*by, "term", "label"])
+        fewest = min([c * c for c, _, _ in runs] + ([] if parts is None else [parts]))
+        sets = closing_sets_oriented(labelled_edges(canon, runs, parts, seed, by, p), [*by, "term", "label"], blocks=vertex_blocks(canon, by, fewest))
         # joined by the number: a filter on looked-up names would reach one use of
         # the forward lists only, and these would be computed twice
         sums, on = sets.groupBy(*by, "term").agg(F.sum(F.size("common")).alias("t")), ["term"]
