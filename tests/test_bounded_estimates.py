@@ -4,13 +4,17 @@ made-up graphs and streams."""
 from collections import Counter
 from itertools import combinations
 from math import sqrt
+from pathlib import Path
 from random import Random
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph import canonical_edges
 from trisketch.operators.wedges import drawn_wedges, sampled_triangles
+from trisketch.plans import graphs
+from trisketch.plans.output import job_dir
 from trisketch.sources.item_lines import table_source
 from trisketch.sources.tables import GRAPH_EDGES
 from trisketch.streaming.edge_sample import sample_edges_stream, triangle_estimates
@@ -106,3 +110,15 @@ def test_frequent_items_of_periods(spark, tmp_path):
 
     check(frequent_by_period(spark, out, 0.06, 0.02, 50), lambda p: p)
     check(frequent_by_period(spark, out, 0.06, 0.02, 50, F.floor(F.col("period") / 2)), lambda p: p // 2)
+
+
+def test_edge_streams_take_a_bounded_number_of_batches(spark, tmp_path, monkeypatch):
+    """Each batch writes the whole sample, however many files the table has."""
+    rows = [(1, u, v) for u in range(6) for v in range(u)]
+    spark.createDataFrame(rows, GRAPH_EDGES).repartition(9).write.parquet(str(tmp_path / "graph_edges.parquet"))
+    monkeypatch.setattr(graphs, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(graphs, "BATCHES", 3)
+    run = uuid4().hex
+    assert [tuple(r) for r in graphs.edge_stream_triangles(spark, str(tmp_path), run).collect()] == [(1, 20.0)]
+    batches = list((Path(job_dir(spark, "edge_stream_triangles", run)) / "checkpoint" / "commits").glob("[0-9]*"))
+    assert 1 < len(batches) <= 3

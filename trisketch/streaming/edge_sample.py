@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trisketch.operators.graph import canonical_edges
+from trisketch.operators.graph import edge_pairs
 from trisketch.operators.triangles import count_triangles
 from trisketch.streaming.ingest import EPOCH
 from trisketch.streaming.runner import run_until_done
@@ -40,18 +40,22 @@ def sample_edges_stream(spark: SparkSession, edges: DataFrame, out_dir: str, che
     def process(batch: DataFrame, epoch_id: int) -> None:
         before = latest_epoch(spark.read.schema(STATE).parquet(out_dir).where(F.col(EPOCH) < epoch_id))
         is_edge = F.col("src").isNotNull()
-        arrived = batch.select("graph_id", F.lit(0).alias("least"))
-        least = before.where(~is_edge).select("graph_id", F.col("level").alias("least")).unionByName(arrived).groupBy("graph_id").agg(F.max("least").alias("least"))
-        new = canonical_edges(batch).withColumn("level", edge_level(seed)).join(least, "graph_id").where(F.col("level") >= F.col("least")).drop("least")
-        held = before.where(is_edge).unionByName(new).distinct().persist()
+        arrived = batch.select("graph_id", F.lit(0).alias("level"))
+        least = before.where(~is_edge).select("graph_id", "level").unionByName(arrived).groupBy("graph_id").agg(F.max("level").alias("least"))
+        # only graphs that once had more than ``size`` edges have a least level above 0
+        known = F.broadcast(before.where(~is_edge & (F.col("level") > 0)).select("graph_id", F.col("level").alias("least")))
+        new = edge_pairs(batch).withColumn("level", edge_level(seed)).join(known, "graph_id", "left").where(F.col("level") >= F.coalesce("least", F.lit(0))).drop("least")
+        # dealt out once; levels are counted and edges kept from the same shuffle
+        held = before.where(is_edge).unionByName(new).repartition("graph_id", "src", "dst").distinct().persist()
         try:
             larger = F.sum("n").over(Window.partitionBy("graph_id").orderBy(F.desc("level")))
             levels = held.groupBy("graph_id", "level").agg(F.count(F.lit(1)).alias("n")).withColumn("up_to", larger)
-            full = levels.where(F.col("up_to") > size).groupBy("graph_id").agg((F.max("level") + 1).alias("raised"))
-            raised = least.join(full, "graph_id", "left").select("graph_id", F.greatest("least", F.coalesce("raised", F.lit(0))).alias("least"))
-            kept = held.join(raised, "graph_id").where(F.col("level") >= F.col("least")).drop("least")
+            full = F.broadcast(levels.where(F.col("up_to") > size).groupBy("graph_id").agg((F.max("level") + 1).alias("raised")))
+            kept = held.join(full, "graph_id", "left").where(F.col("level") >= F.coalesce("raised", F.lit(0))).drop("raised")
             none = F.lit(None).cast("bigint")
-            write_state(kept.unionByName(raised.select("graph_id", none.alias("src"), none.alias("dst"), F.col("least").alias("level"))), out_dir, epoch_id)
+            raised = least.join(full, "graph_id", "left").select("graph_id", none.alias("src"), none.alias("dst"), F.greatest("least", F.coalesce("raised", F.lit(0))).alias("level"))
+            # edges of one graph together take less space
+            write_state(kept.unionByName(raised).sortWithinPartitions("graph_id", "src"), out_dir, epoch_id)
         finally:
             held.unpersist()
 
